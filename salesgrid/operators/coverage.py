@@ -19,6 +19,7 @@ from salesgrid.functions import day_key, is_text, month_key_of, norm, safe_div,
 from salesgrid.functions.text import NON_PRODUCTIVE, SRC_PLANNED, SRC_UNPLANNED_FAILED, SRC_UNPLANNED_SALE, UNPLANNED_ROUTE
 from salesgrid.operators.dimensions import bookers
 from salesgrid.operators.sales import is_productive
+from salesgrid.operators.slicing import full_join
 
 COVERAGE_COLUMNS = ("distribution_id", "order_booker_id", "customer_id", "visit_date", "src")
 BOOKER_MONTH = ("distribution_id", "order_booker_id", "year", "month")
@@ -114,23 +115,6 @@ def productive_outlets_and_calls(lines: DataFrame, by: Sequence[str], extra: Col
     )
 
 
-def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Outer join of two aggregates on their grouping keys (NULL-safe).
-
-    The right side's keys are renamed first, so aggregates that share
-    lineage (two measures over the same lines) join without ambiguity.
-    """
-    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, "full_outer")
-    key_cols = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys]
-    others = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
-    return joined.select(*key_cols, *others)
-
-
 def productivity_rates(lines: DataFrame, coverage: DataFrame, brand: str | None = None) -> DataFrame:
     """Productive outlets over unique assigned shops, and calls over
     scheduled shops, per booker and month; 0 when the denominator is 0 or

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
 from salesgrid.operators.conform import conform, parse_schema
+from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources, scan_window
 from salesgrid.sources.tables import as_date
 
-# Default window: the whole recorded history of the sources.
-HISTORY_START = "2024-12-01"
-HISTORY_END = "2026-07-31"
 
 
 def _in_window(col: str, lo, hi):
