@@ -67,11 +67,12 @@ def hierarchy_rollup(df: DataFrame, levels: Sequence[str], measures: Sequence[Co
     counts are recomputed rather than summed.  ``level`` tells subtotal rows
     apart from real NULL members.
     """
-    gid = F.grouping_id(*levels)
     n = len(levels)
+    gid = F.col("_gid")
     # grouping_id sets one bit per rolled-up column, the last level lowest.
     level = F.lit(n)
     for i in range(n):
         bits = (1 << (i + 1)) - 1
         level = F.when(gid == bits, F.lit(n - 1 - i)).otherwise(level)
-    return df.rollup(*levels).agg(*measures, gid.alias("_gid")).withColumn("level", level).drop("_gid")
+    rolled = df.rollup(*levels).agg(*measures, F.grouping_id(*levels).alias("_gid"))
+    return rolled.withColumn("level", level).drop("_gid")

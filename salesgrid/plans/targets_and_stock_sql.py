@@ -153,12 +153,12 @@ def _valuation_sums(prefix: str, day_col: str) -> str:
 STOCK_VALUATION = f"""
 WITH {CALENDAR},{STOCK_ROWS},
 dimb AS ({DIM_BATCH_REFRESH}),
-prices AS (SELECT product_id, lower(trim(batch_code_name)) AS code,
-             arg_min(invoice_price, tax_id) AS invoice_price,
-             arg_min(invoice_price_without_tax, tax_id) AS invoice_price_without_tax,
-             arg_min(trade_price, tax_id) AS trade_price, arg_min(retail_price, tax_id) AS retail_price,
-             arg_min(tax, tax_id) AS tax
+prices0 AS (SELECT product_id, lower(trim(batch_code_name)) AS code,
+             arg_min(struct_pack(ip := invoice_price, ipx := invoice_price_without_tax, tp := trade_price,
+                                 rp := retail_price, tx := tax), tax_id) AS a
            FROM dimb GROUP BY ALL),
+prices AS (SELECT product_id, code, a.ip AS invoice_price, a.ipx AS invoice_price_without_tax, a.tp AS trade_price,
+             a.rp AS retail_price, a.tx AS tax FROM prices0),
 {_valuation_sums("opening", "opening_day")},
 {_valuation_sums("closing", "closing_day")}
 SELECT d.distribution_id, b.year, b.month,
