@@ -28,18 +28,30 @@ def _in_window(col: str, lo, hi):
     return (F.col(col) >= F.lit(as_date(lo))) & (F.col(col) <= F.lit(as_date(hi)))
 
 
-def load_sales_window(
-    spark: SparkSession, source_dir: str, target: str, lo, hi, loaded_at: dt.datetime | None = None
+def write_sales_window(
+    sales_dump: DataFrame,
+    product_master: DataFrame,
+    target: str,
+    lo,
+    hi,
+    loaded_at: dt.datetime | None = None,
 ) -> None:
     """Append the window's invoice lines to the sales fact at ``target``,
     partitioned by delivery date, skipping invoice-product keys already
     loaded in those days."""
-    src = Sources(spark, source_dir)
-    window_rows = scan_window(src.sales_dump, "delivery_date", lo, hi)
-    fact = conform(FX.secondary_sales_fact(window_rows, src.product_master), FX.SALES_FACT_COLUMNS)
+    window_rows = scan_window(sales_dump, "delivery_date", lo, hi)
+    fact = conform(FX.secondary_sales_fact(window_rows, product_master), FX.SALES_FACT_COLUMNS)
     L.load_new_keys(fact, target, "delivery_date", FX.SALES_FACT_KEY, _in_window("delivery_date", lo, hi), loaded_at)
 
 
+def load_sales_window(
+    spark: SparkSession, source_dir: str, target: str, lo, hi, loaded_at: dt.datetime | None = None
+) -> None:
+    """Load the window's invoice lines from the source folder."""
+    src = Sources(spark, source_dir)
+    write_sales_window(src.sales_dump, src.product_master, target, lo, hi, loaded_at)
+
+
 def secondary_sales_daily_load(
     spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END, target: str | None = None
 ) -> DataFrame:
