@@ -47,8 +47,9 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
     files) named like the table, so new uploads dropped beside it arrive as new
     micro-batches.
     """
-    schema = read_source(spark, source_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    pattern = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)
