@@ -33,10 +33,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    """Read a written table; with a schema, a table that received no rows
+    yet reads as empty."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not table_exists(spark, path):
+        try:
+            return spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def full_refresh(df: DataFrame, path: str) -> DataFrame:

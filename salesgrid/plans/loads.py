@@ -58,7 +58,7 @@ def secondary_sales_daily_load(
     """Rolling-window load of invoice lines into the sales fact."""
     target = target or work_dir(spark, "fact_secondary_sales")
     load_sales_window(spark, source_dir, target, lo, hi)
-    loaded = L.read_table(spark, target).where(_in_window("delivery_date", lo, hi))
+    loaded = L.read_table(spark, target, parse_schema(FX.SALES_FACT_COLUMNS)).where(_in_window("delivery_date", lo, hi))
     return conform(loaded, FX.SALES_FACT_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def primary_orders_daily_load(
     window_rows = scan_window(src.primary_lines, "created_on", lo, hi)
     ledger = conform(FX.primary_ledger(window_rows, src.product_master), FX.PRIMARY_COLUMNS)
     L.load_new_keys(ledger, target, "created_date", PRIMARY_KEY, _in_window("created_date", lo, hi))
-    loaded = L.read_table(spark, target).where(_in_window("created_date", lo, hi))
+    loaded = L.read_table(spark, target, parse_schema(FX.PRIMARY_COLUMNS)).where(_in_window("created_date", lo, hi))
     return conform(loaded, FX.PRIMARY_COLUMNS)
 
 
@@ -99,7 +99,7 @@ def stock_snapshot_daily_load(
     )
     fact = conform(FX.stock_fact(rows, src.product_master), FX.STOCK_COLUMNS)
     L.overwrite_partitions(fact, target, ["snapshot_date"])
-    loaded = L.read_table(spark, target).where(F.col("snapshot_date") >= F.lit(start))
+    loaded = L.read_table(spark, target, parse_schema(FX.STOCK_COLUMNS)).where(F.col("snapshot_date") >= F.lit(start))
     return conform(loaded, FX.STOCK_COLUMNS)
 
 
@@ -162,7 +162,7 @@ def route_plan_daily_load(
     src = Sources(spark, source_dir)
     rows = FX.route_plan_fact(scan_window(src.route_plans, "created_on", lo, hi))
     L.load_new_keys(rows, target, "created_date", ["customers_route_id"], _in_window("created_date", lo, hi))
-    loaded = L.read_table(spark, target).where(_in_window("created_date", lo, hi))
+    loaded = L.read_table(spark, target, parse_schema(FX.ROUTE_PLAN_COLUMNS + ", created_date date")).where(_in_window("created_date", lo, hi))
     return conform(loaded, FX.ROUTE_PLAN_COLUMNS)
 
 
@@ -176,5 +176,5 @@ def failed_visits_daily_load(
     visits = FX.failed_visit_rows(scan_window(src.visit_log, "visited_at", lo, hi))
     rows = FX.failed_visit_fact(visits)
     L.load_new_keys(rows, target, "created_date", ["visit_id"], _in_window("created_date", lo, hi))
-    loaded = L.read_table(spark, target).where(_in_window("created_date", lo, hi))
+    loaded = L.read_table(spark, target, parse_schema(FX.FAILED_VISIT_COLUMNS + ", created_date date")).where(_in_window("created_date", lo, hi))
     return conform(loaded, FX.FAILED_VISIT_COLUMNS)
