@@ -126,8 +126,9 @@ def replace_partition(
     df: DataFrame, path: str, schema: StructType, spec: dict[str, object]
 ) -> None:
     """Replace one partition (``spec`` fixes every partition column) with the
-    rows of ``df``.  With no rows the partition is removed, so a rerun that
-    finds nothing leaves no stale month or day behind."""
+    rows of ``df``.  With no rows the partition's data files are removed, so a
+    rerun that finds nothing leaves no stale month or day behind (Spark may
+    keep the emptied folder, which readers see as no partition at all)."""
     spark = df.sparkSession
     part_cols = list(spec)
     name = _register_table(spark, path, schema, part_cols)
@@ -135,7 +136,14 @@ def replace_partition(
     try:
         _ordered_for_insert(df, schema, part_cols).createOrReplaceTempView(view)
         spec_sql = ", ".join(f"`{k}` = {_partition_literal(v)}" for k, v in spec.items())
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec_sql}) SELECT * FROM {view}")
+        # A fully specified partition is replaced statically: its folder is
+        # removed first, so an empty result leaves no partition behind.
+        mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        try:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec_sql}) SELECT * FROM {view}")
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     finally:
         spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -83,7 +83,12 @@ def merge_changes(
     """Upsert change rows into the fact on (invoice_code, product_id): every
     loaded row of a changed key is replaced by that key's change rows.  Only
     the day partitions holding touched keys are rewritten.  Returns the whole
-    fact read back."""
+    fact read back.
+
+    ``changes`` is staged first; change rows computed from the fact itself
+    (as ``detect_changes`` does) describe its files before the merge, so a
+    caller that merges the same rows again must stage them too.
+    """
     ensure_checkpoint_dir(spark)
     keys = list(FX.SALES_FACT_KEY)
     fact = L.read_table(spark, fact_path)
