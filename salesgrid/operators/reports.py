@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions import norm, safe_div
 from salesgrid.operators.coverage import z
+from salesgrid.operators.ranking import ranked_running_sum
 from salesgrid.operators.sales import is_productive
 from salesgrid.operators.slicing import drill_across, hierarchy_rollup
 from salesgrid.sources.tables import as_date
@@ -32,28 +33,22 @@ def outlet_pareto(lines: DataFrame, cut: float = 0.8) -> DataFrame:
     with the cumulative share; an outlet is core while the share before it is
     under ``cut``.  Outlets without positive value are left out.
 
-    The window runs over one distributor's outlet totals, already reduced
-    from lines to one row per outlet.
+    Lines are first reduced to one row per outlet; ranks and running sums
+    come from a range-partitioned prefix sum, so one distributor's outlets
+    never have to fit in a single task.
     """
     per_outlet = settled_value(lines, ["distribution_id", "customer_id"]).where(F.col("value") > 0)
-    order = Window.partitionBy("distribution_id").orderBy(F.col("value").desc(), F.col("customer_id"))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy("distribution_id")
-    ranked = per_outlet.withColumns(
-        {
-            "rank": F.row_number().over(order),
-            "_run": F.sum("value").over(running),
-            "_total": F.sum("value").over(total),
-        }
+    ranked = ranked_running_sum(
+        per_outlet, ["distribution_id"], [F.col("value").desc(), F.col("customer_id").asc()], "value"
     )
-    before = F.col("_run") - F.col("value")
+    before = F.col("running") - F.col("value")
     return ranked.select(
         "distribution_id",
         "customer_id",
         "value",
         "rank",
-        (F.col("_run").cast("double") / F.col("_total").cast("double")).alias("cum_share"),
-        (before < F.lit(Decimal(str(cut))) * F.col("_total")).alias("is_core"),
+        (F.col("running").cast("double") / F.col("group_total").cast("double")).alias("cum_share"),
+        (before < F.lit(Decimal(str(cut))) * F.col("group_total")).alias("is_core"),
     )
 
 
