@@ -119,18 +119,28 @@ def booker_activity_grid(bookers: DataFrame, lines: DataFrame, lo, hi) -> DataFr
 
 def sales_by_dimension_slice(lines: DataFrame, distributors: DataFrame, vans: DataFrame, outlets: DataFrame) -> DataFrame:
     """Settled sales of active distributors by van vehicle type and outlet
-    channel; unmatched vans or outlets stay under a NULL label."""
+    channel; unmatched vans or outlets stay under a NULL label.
+
+    Lines are summed per (van, outlet) before the dimension lookups, so the
+    joins see one row per pair instead of every line, and a hot or NULL van
+    key costs one partial row per task.
+    """
     active = distributors.where(F.col("active_flag") == 1).select("distribution_id")
-    labelled = (
+    pairs = (
         lines.where(F.col("is_settled"))
         .join(active, "distribution_id", "left_semi")
-        .join(vans.select("van_id", "vehicle_type"), "van_id", "left")
-        .join(outlets.select("customer_id", "channel"), "customer_id", "left")
+        .groupBy("van_id", "customer_id")
+        .agg(
+            F.sum("net_amount").alias("value"),
+            F.sum("total_pieces_delivered").alias("pieces"),
+            F.count("*").alias("lines"),
+        )
+    )
+    labelled = pairs.join(vans.select("van_id", "vehicle_type"), "van_id", "left").join(
+        outlets.select("customer_id", "channel"), "customer_id", "left"
     )
     return labelled.groupBy("vehicle_type", "channel").agg(
-        F.sum("net_amount").alias("value"),
-        F.sum("total_pieces_delivered").alias("pieces"),
-        F.count("*").alias("lines"),
+        F.sum("value").alias("value"), F.sum("pieces").alias("pieces"), F.sum("lines").alias("lines")
     )
 
 
@@ -164,18 +174,31 @@ def sales_by_batch_expiry(lines: DataFrame, batch_prices: DataFrame) -> DataFram
 
 
 def rollup_measures(distinct_col: str, alias: str):
-    """Settled value and a distinct count over settled Sales lines."""
+    """Settled value and a distinct count over settled Sales lines, applied
+    to rows pre-aggregated per distinct value (``_value``, ``_productive``)."""
     return [
-        F.sum("net_amount").alias("value"),
-        F.count_distinct(F.when(F.col("is_sales"), F.col(distinct_col))).alias(alias),
+        F.sum("_value").alias("value"),
+        F.count_distinct(F.when(F.col("_productive"), F.col(distinct_col))).alias(alias),
     ]
 
 
+def pre_aggregate(settled: DataFrame, keys: Sequence[str], distinct_col: str) -> DataFrame:
+    """Settled lines reduced to one row per hierarchy path and distinct value,
+    with their value and whether any of them is a Sales line.  The rollup's
+    expansion (one copy per level) then applies to this much smaller table."""
+    return settled.groupBy(*keys, distinct_col).agg(
+        F.sum("net_amount").alias("_value"), F.bool_or("is_sales").alias("_productive")
+    )
+
+
 def sales_hierarchy_rollup(lines: DataFrame) -> DataFrame:
     """Settled value and productive outlets with subtotals by category,
     brand and product, and a grand total."""
+    levels = ["category", "brand", "product_id"]
     settled = lines.where(F.col("is_settled")).withColumnsRenamed({"category_title": "category", "brand_title": "brand"})
-    return hierarchy_rollup(settled, ["category", "brand", "product_id"], rollup_measures("customer_id", "productive_outlets"))
+    return hierarchy_rollup(
+        pre_aggregate(settled, levels, "customer_id"), levels, rollup_measures("customer_id", "productive_outlets")
+    )
 
 
 def territory_sales_rollup(lines: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -187,9 +210,10 @@ def territory_sales_rollup(lines: DataFrame, distributors: DataFrame) -> DataFra
         F.col("level2_name").alias("level2"),
         F.col("level3_name").alias("level3"),
     )
-    settled = lines.where(F.col("is_settled")).join(levels, "distribution_id", "left")
+    per_outlet = pre_aggregate(lines.where(F.col("is_settled")), ["distribution_id"], "customer_id")
+    named = per_outlet.join(levels, "distribution_id", "left")
     return hierarchy_rollup(
-        settled, ["level1", "level2", "level3", "distribution_id"], rollup_measures("customer_id", "productive_outlets")
+        named, ["level1", "level2", "level3", "distribution_id"], rollup_measures("customer_id", "productive_outlets")
     )
 
 
@@ -199,8 +223,9 @@ def calendar_sales_rollup(lines: DataFrame) -> DataFrame:
     settled = lines.where(F.col("is_settled")).withColumns(
         {"quarter": F.quarter("delivery_date"), "date": F.col("delivery_date")}
     )
+    levels = ["year", "quarter", "month", "date"]
     return hierarchy_rollup(
-        settled, ["year", "quarter", "month", "date"], rollup_measures("invoice_code", "productive_calls")
+        pre_aggregate(settled, levels, "invoice_code"), levels, rollup_measures("invoice_code", "productive_calls")
     )
 
 
