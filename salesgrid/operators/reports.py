@@ -255,7 +255,6 @@ def booker_scorecard(
     lines: DataFrame,
     coverage: DataFrame,
     visits_flags: DataFrame,
-    visit_months: DataFrame,
     booker_targets: DataFrame,
     product_master: DataFrame,
     weights: Sequence[float] = (0.35, 0.30, 0.20, 0.15),
@@ -265,17 +264,15 @@ def booker_scorecard(
     and 0 when missing, ranked within distributor and month.
 
     ``visits_flags`` holds the compliance-flag rows (booker, date, visits,
-    compliant_visits); ``visit_months`` the (booker, year, month) pairs with
-    any visit.
+    compliant_visits).  A booker-month is scored when it has any sales line,
+    coverage row or visit; each source is aggregated once to that grain.
     """
     key = ["order_booker_id", "year", "month"]
-    tons = lines.where(F.col("is_settled")).groupBy(*key).agg(F.sum("line_tons").alias("_tons"))
-    target = (
-        booker_targets.groupBy(
-            "order_booker_id", F.col("target_year").alias("year"), F.col("target_month").alias("month")
-        ).agg(F.sum("target_tonnage").alias("_target"))
+    sales = lines.groupBy(*key).agg(
+        F.sum(F.when(F.col("is_settled"), F.col("line_tons"))).alias("_tons"),
+        F.count_distinct(F.when(is_productive(), F.col("invoice_code"))).alias("_calls"),
+        F.count_distinct(F.when(is_productive(), F.col("brand_title"))).alias("_brands"),
     )
-    calls = lines.groupBy(*key).agg(F.count_distinct(F.when(is_productive(), F.col("invoice_code"))).alias("_calls"))
     sched = coverage.withColumns({"year": F.year("visit_date"), "month": F.month("visit_date")}).groupBy(*key).agg(
         F.count("customer_id").alias("_sched")
     )
@@ -284,18 +281,13 @@ def booker_scorecard(
         .groupBy(*key)
         .agg(F.sum("compliant_visits").alias("_ok"), F.sum("visits").alias("_visits"))
     )
-    brands = lines.groupBy(*key).agg(F.count_distinct(F.when(is_productive(), F.col("brand_title"))).alias("_brands"))
+    target = booker_targets.groupBy(
+        "order_booker_id", F.col("target_year").alias("year"), F.col("target_month").alias("month")
+    ).agg(F.sum("target_tonnage").alias("_target"))
     all_brands = product_master.select(F.count_distinct("brand_title")).scalar()
-    present = (
-        lines.select(*key)
-        .unionByName(coverage.select("order_booker_id", F.year("visit_date").alias("year"), F.month("visit_date").alias("month")))
-        .unionByName(visit_months.select(*key))
-        .distinct()
-    )
     staff = bookers.select(F.col("staff_id").alias("order_booker_id"), "distribution_id")
-    base = present.join(staff, "order_booker_id", "inner")
-    parts = drill_across([tons, target, calls, sched, compliance, brands], key)
-    scored = base.join(parts, key, "left").select(
+    present = drill_across([sales, sched, compliance], key).join(staff, "order_booker_id", "inner")
+    scored = present.join(target, key, "left").select(
         "distribution_id",
         *key,
         clamp01(safe_div(F.col("_tons"), F.col("_target"))).alias("sales"),
@@ -305,9 +297,8 @@ def booker_scorecard(
     )
     w = [float(x) for x in weights]
     score = F.col("sales") * w[0] + F.col("route") * w[1] + F.col("time_gps") * w[2] + F.col("mix") * w[3]
-    ranked = scored.withColumn("score", score)
     order = Window.partitionBy("distribution_id", "year", "month").orderBy(F.col("score").desc())
-    return ranked.withColumn("rank", F.dense_rank().over(order))
+    return scored.withColumn("score", score).withColumn("rank", F.dense_rank().over(order))
 
 
 def booker_month_performance(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesgrid.operators import dimensions as D
 from salesgrid.operators import facts as FX
@@ -134,12 +133,9 @@ def booker_scorecard(
     src = Sources(spark, source_dir)
     visits = V.unique_visits(src.visit_log)
     flags = V.compliance_flags(V.with_distance(visits, src.outlets))
-    visit_months = visits.select(
-        "order_booker_id", F.year("visited_at").alias("year"), F.month("visited_at").alias("month")
-    )
     targets = FX.booker_targets(src.monthly_targets, src.product_master, src.batch_prices)
     out = R.booker_scorecard(
-        D.bookers(src.field_staff), _lines(src), coverage_of(src), flags, visit_months, targets, src.product_master, weights
+        D.bookers(src.field_staff), _lines(src), coverage_of(src), flags, targets, src.product_master, weights
     )
     return conform(
         out,
