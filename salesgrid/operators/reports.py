@@ -333,3 +333,32 @@ def booker_month_performance(
         safe_div(z("productive_calls"), F.col("_sched")).alias("scheduled_productivity"),
         safe_div(F.col("_kg"), z("unique_productive_outlets")).alias("drop_size_kg"),
     )
+
+
+def salesman_van_delivery(lines: DataFrame) -> DataFrame:
+    """Settled deliveries per salesman and van each month: value, pieces,
+    drops (distinct outlets delivered to) and the value of returns taken
+    back.  Lines without a salesman or van stay under a NULL key."""
+    key = ["distribution_id", "salesman_id", "van_id", "year", "month"]
+    settled = lines.where(F.col("is_settled"))
+    is_return = ~F.col("is_sales")
+    return settled.groupBy(*key).agg(
+        F.sum("net_amount").alias("delivered_value"),
+        F.sum("total_pieces_delivered").alias("delivered_pieces"),
+        F.count_distinct(F.when(F.col("is_sales"), F.col("customer_id"))).alias("drops"),
+        F.sum(F.when(is_return, F.col("net_amount"))).alias("return_value"),
+    )
+
+
+def return_rate_by_outlet(lines: DataFrame) -> DataFrame:
+    """Settled return value against settled sales value per outlet and
+    month; the rate is the returned share (0 when nothing was sold)."""
+    key = ["distribution_id", "customer_id", "year", "month"]
+    settled = lines.where(F.col("is_settled"))
+    sums = settled.groupBy(*key).agg(
+        F.sum(F.when(F.col("is_sales"), F.col("net_amount"))).alias("sales_value"),
+        F.sum(F.when(~F.col("is_sales"), F.col("net_amount"))).alias("return_value"),
+    )
+    return sums.withColumn(
+        "return_rate", safe_div(F.abs(F.coalesce("return_value", F.lit(0))), F.col("sales_value"))
+    )

@@ -154,3 +154,23 @@ def booker_month_performance(spark: SparkSession, source_dir: str) -> DataFrame:
         "target_tons double, achievement double, productive_calls bigint, unique_productive_outlets bigint, "
         "assigned_unique bigint, unique_productivity double, scheduled_productivity double, drop_size_kg double",
     )
+
+
+def salesman_van_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly deliveries, drops and returns per salesman and van."""
+    src = Sources(spark, source_dir)
+    return conform(
+        R.salesman_van_delivery(_lines(src)),
+        "distribution_id bigint, salesman_id bigint, van_id bigint, year int, month int, "
+        "delivered_value decimal(38,4), delivered_pieces bigint, drops bigint, return_value decimal(38,4)",
+    )
+
+
+def return_rate_by_outlet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly settled sales and returns per outlet with the returned share."""
+    src = Sources(spark, source_dir)
+    return conform(
+        R.return_rate_by_outlet(_lines(src)),
+        "distribution_id bigint, customer_id bigint, year int, month int, sales_value decimal(38,4), "
+        "return_value decimal(38,4), return_rate double",
+    )

@@ -187,3 +187,27 @@ LEFT JOIN s ON s.distribution_id IS NOT DISTINCT FROM k.distribution_id AND s.or
 LEFT JOIN t ON t.distribution_id IS NOT DISTINCT FROM k.distribution_id AND t.order_booker_id IS NOT DISTINCT FROM k.order_booker_id AND t.year IS NOT DISTINCT FROM k.year AND t.month IS NOT DISTINCT FROM k.month
 LEFT JOIN a ON a.distribution_id IS NOT DISTINCT FROM k.distribution_id AND a.order_booker_id IS NOT DISTINCT FROM k.order_booker_id AND a.year IS NOT DISTINCT FROM k.year AND a.month IS NOT DISTINCT FROM k.month
 """
+
+SALESMAN_VAN_DELIVERY = f"""
+WITH {SALES_LINES}
+SELECT distribution_id, salesman_id, van_id, year, month,
+  CAST(SUM(net_amount) AS DECIMAL(38,4)) AS delivered_value,
+  CAST(SUM(total_pieces_delivered) AS BIGINT) AS delivered_pieces,
+  COUNT(DISTINCT CASE WHEN is_sales THEN customer_id END) AS drops,
+  CAST(SUM(CASE WHEN NOT is_sales THEN net_amount END) AS DECIMAL(38,4)) AS return_value
+FROM lines WHERE is_settled
+GROUP BY distribution_id, salesman_id, van_id, year, month
+"""
+
+RETURN_RATE_BY_OUTLET = f"""
+WITH {SALES_LINES},
+s AS (SELECT distribution_id, customer_id, year, month,
+        SUM(CASE WHEN is_sales THEN net_amount END) AS sales_value,
+        SUM(CASE WHEN NOT is_sales THEN net_amount END) AS return_value
+      FROM lines WHERE is_settled GROUP BY ALL)
+SELECT distribution_id, customer_id, year, month, CAST(sales_value AS DECIMAL(38,4)) AS sales_value,
+  CAST(return_value AS DECIMAL(38,4)) AS return_value,
+  CASE WHEN sales_value IS NULL OR sales_value = 0 THEN 0.0
+       ELSE CAST(abs(coalesce(return_value, 0)) AS DOUBLE) / CAST(sales_value AS DOUBLE) END AS return_rate
+FROM s
+"""

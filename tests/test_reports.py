@@ -18,6 +18,8 @@ CASES = [
     (jobs.total_outlets, sql.TOTAL_OUTLETS),
     (jobs.booker_scorecard, sql.BOOKER_SCORECARD),
     (jobs.booker_month_performance, sql.BOOKER_MONTH_PERFORMANCE),
+    (jobs.salesman_van_delivery, sql.SALESMAN_VAN_DELIVERY),
+    (jobs.return_rate_by_outlet, sql.RETURN_RATE_BY_OUTLET),
 ]
 
 
