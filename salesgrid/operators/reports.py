@@ -362,3 +362,55 @@ def return_rate_by_outlet(lines: DataFrame) -> DataFrame:
     return sums.withColumn(
         "return_rate", safe_div(F.abs(F.coalesce("return_value", F.lit(0))), F.col("sales_value"))
     )
+
+
+def booker_daily_scorecard(
+    bookers: DataFrame,
+    lines: DataFrame,
+    coverage: DataFrame,
+    visits_flags: DataFrame,
+    booker_targets: DataFrame,
+    product_master: DataFrame,
+    lo,
+    hi,
+    weights: Sequence[float] = (0.35, 0.30, 0.20, 0.15),
+) -> DataFrame:
+    """The daily tracker: every booker on every day of [lo, hi], idle days at
+    zero, scored on the same four components as the monthly scorecard at day
+    grain: delivered tons against the day's share of the monthly target,
+    calls against scheduled shops, compliant visits against visits, and
+    brands sold against all brands.  Ranked within distributor and day."""
+    key = ["order_booker_id", "date"]
+    sales = lines.groupBy("order_booker_id", F.col("delivery_date").alias("date")).agg(
+        F.sum(F.when(F.col("is_settled"), F.col("line_tons"))).alias("_tons"),
+        F.count_distinct(F.when(is_productive(), F.col("invoice_code"))).alias("_calls"),
+        F.count_distinct(F.when(is_productive(), F.col("brand_title"))).alias("_brands"),
+    )
+    sched = coverage.groupBy("order_booker_id", F.col("visit_date").alias("date")).agg(
+        F.count("customer_id").alias("_sched")
+    )
+    compliance = visits_flags.select(*key, F.col("compliant_visits").alias("_ok"), F.col("visits").alias("_visits"))
+    monthly = booker_targets.groupBy(
+        "order_booker_id", F.col("target_year").alias("year"), F.col("target_month").alias("month")
+    ).agg(F.sum("target_tonnage").alias("_month_target"))
+    all_brands = product_master.select(F.count_distinct("brand_title")).scalar()
+    grid = booker_days(bookers, lo, hi).withColumns({"year": F.year("date"), "month": F.month("date")})
+    joined = (
+        grid.join(sales, key, "left")
+        .join(sched, key, "left")
+        .join(compliance, key, "left")
+        .join(monthly, ["order_booker_id", "year", "month"], "left")
+    )
+    day_target = F.col("_month_target") / F.dayofmonth(F.last_day("date")).cast("double")
+    scored = joined.select(
+        "distribution_id",
+        *key,
+        clamp01(safe_div(F.col("_tons"), day_target)).alias("sales"),
+        clamp01(safe_div(F.coalesce("_calls", F.lit(0)), F.col("_sched"))).alias("route"),
+        clamp01(safe_div(F.col("_ok"), F.col("_visits"))).alias("time_gps"),
+        clamp01(safe_div(F.coalesce("_brands", F.lit(0)), all_brands)).alias("mix"),
+    )
+    w = [float(x) for x in weights]
+    score = F.col("sales") * w[0] + F.col("route") * w[1] + F.col("time_gps") * w[2] + F.col("mix") * w[3]
+    order = Window.partitionBy("distribution_id", "date").orderBy(F.col("score").desc())
+    return scored.withColumn("score", score).withColumn("rank", F.dense_rank().over(order))

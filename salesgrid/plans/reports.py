@@ -174,3 +174,25 @@ def return_rate_by_outlet(spark: SparkSession, source_dir: str) -> DataFrame:
         "distribution_id bigint, customer_id bigint, year int, month int, sales_value decimal(38,4), "
         "return_value decimal(38,4), return_rate double",
     )
+
+
+def booker_daily_scorecard(
+    spark: SparkSession,
+    source_dir: str,
+    lo=HISTORY_START,
+    hi=HISTORY_END,
+    weights: tuple[float, float, float, float] = (0.35, 0.30, 0.20, 0.15),
+) -> DataFrame:
+    """Every booker on every day of the period, scored and ranked daily."""
+    src = Sources(spark, source_dir)
+    visits = V.unique_visits(src.visit_log)
+    flags = V.compliance_flags(V.with_distance(visits, src.outlets))
+    targets = FX.booker_targets(src.monthly_targets, src.product_master, src.batch_prices)
+    out = R.booker_daily_scorecard(
+        D.bookers(src.field_staff), _lines(src), coverage_of(src), flags, targets, src.product_master, lo, hi, weights
+    )
+    return conform(
+        out,
+        "distribution_id bigint, order_booker_id bigint, date date, sales double, route double, time_gps double, "
+        "mix double, score double, rank int",
+    )

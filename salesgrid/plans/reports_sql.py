@@ -211,3 +211,36 @@ SELECT distribution_id, customer_id, year, month, CAST(sales_value AS DECIMAL(38
        ELSE CAST(abs(coalesce(return_value, 0)) AS DOUBLE) / CAST(sales_value AS DOUBLE) END AS return_rate
 FROM s
 """
+
+BOOKER_DAILY_SCORECARD = f"""
+WITH {COVERAGE},{BOOKERS},{BOOKER_TARGETS},{VISITS},{COORDS},
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-12-01', DATE '2026-08-01', INTERVAL 1 DAY) t(d)),
+fl AS (SELECT order_booker_id, date, COUNT(*) AS visits,
+         COUNT(*) FILTER (WHERE NOT coalesce(distance_m > 100.0, false) AND NOT (clock_s < 32400.0 OR clock_s >= 64800.0)) AS ok
+       FROM dist GROUP BY ALL),
+s AS (SELECT order_booker_id, delivery_date AS date, SUM(CASE WHEN is_settled THEN line_tons END) AS tons,
+        COUNT(DISTINCT CASE WHEN is_settled AND is_sales THEN invoice_code END) AS calls,
+        COUNT(DISTINCT CASE WHEN is_settled AND is_sales THEN brand_title END) AS nb
+      FROM lines GROUP BY ALL),
+sc AS (SELECT order_booker_id, visit_date AS date, COUNT(customer_id) AS n FROM coverage GROUP BY ALL),
+tg AS (SELECT order_booker_id, target_year AS year, target_month AS month, SUM(target_tonnage) AS t FROM bt GROUP BY ALL),
+allb AS (SELECT COUNT(DISTINCT brand_title) AS nb FROM product_master),
+g AS (SELECT bk.order_booker_id, bk.distribution_id, days.date FROM bk CROSS JOIN days),
+raw AS (
+  SELECT g.distribution_id, g.order_booker_id, g.date,
+    CASE WHEN tg.t IS NULL OR tg.t = 0 THEN 0.0 ELSE s.tons / (tg.t / day(last_day(g.date))) END AS s1,
+    CASE WHEN coalesce(sc.n, 0) = 0 THEN 0.0 ELSE coalesce(s.calls, 0) / sc.n END AS s2,
+    CASE WHEN coalesce(fl.visits, 0) = 0 THEN 0.0 ELSE fl.ok / fl.visits END AS s3,
+    CASE WHEN allb.nb = 0 THEN 0.0 ELSE coalesce(s.nb, 0) / allb.nb END AS s4
+  FROM g CROSS JOIN allb
+  LEFT JOIN s ON s.order_booker_id = g.order_booker_id AND s.date = g.date
+  LEFT JOIN sc ON sc.order_booker_id = g.order_booker_id AND sc.date = g.date
+  LEFT JOIN fl ON fl.order_booker_id = g.order_booker_id AND fl.date = g.date
+  LEFT JOIN tg ON tg.order_booker_id = g.order_booker_id AND tg.year = year(g.date) AND tg.month = month(g.date)),
+c AS (SELECT distribution_id, order_booker_id, date,
+        greatest(0.0, least(1.0, coalesce(s1, 0.0))) AS sales, greatest(0.0, least(1.0, coalesce(s2, 0.0))) AS route,
+        greatest(0.0, least(1.0, coalesce(s3, 0.0))) AS time_gps, greatest(0.0, least(1.0, coalesce(s4, 0.0))) AS mix
+      FROM raw),
+x AS (SELECT *, sales * 0.35 + route * 0.3 + time_gps * 0.2 + mix * 0.15 AS score FROM c)
+SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY distribution_id, date ORDER BY score DESC) AS INTEGER) AS rank FROM x
+"""

@@ -20,6 +20,7 @@ CASES = [
     (jobs.booker_month_performance, sql.BOOKER_MONTH_PERFORMANCE),
     (jobs.salesman_van_delivery, sql.SALESMAN_VAN_DELIVERY),
     (jobs.return_rate_by_outlet, sql.RETURN_RATE_BY_OUTLET),
+    (jobs.booker_daily_scorecard, sql.BOOKER_DAILY_SCORECARD),
 ]
 
 
