@@ -176,25 +176,58 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
-def last_row_id(spark: SparkSession, path: str, id_col: str = "row_id") -> int:
-    if not table_exists(spark, path):
+LOAD_LOG = "loaded_at timestamp_ntz, first_id bigint, last_id bigint"
+
+
+def _load_log(path: str) -> str:
+    # Inside the table folder; names starting with "_" are hidden from readers.
+    return f"{path.rstrip('/')}/_load_log"
+
+
+def last_row_id(spark: SparkSession, path: str) -> int:
+    """The highest row id handed out so far, from the table's small load
+    log (never a scan of the table itself)."""
+    log = _load_log(path)
+    if not table_exists(spark, log):
         return 0
-    v = spark.read.parquet(path).agg(F.max(id_col)).collect()[0][0]
+    v = spark.read.parquet(log).agg(F.max("last_id")).collect()[0][0]
     return int(v or 0)
 
 
-def stamp_rows(df: DataFrame, last_id: int, loaded_at: dt.datetime | None = None) -> DataFrame:
+def load_timestamp(loaded_at: dt.datetime | None) -> dt.datetime:
+    return loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def stamp_rows(df: DataFrame, last_id: int, loaded_at: dt.datetime) -> DataFrame:
     """Give new rows an increasing id above ``last_id`` and a load timestamp.
 
     Ids come from ``monotonically_increasing_id``: unique and increasing
     across partitions without moving rows into one ordered task.
     """
-    ts = F.lit(loaded_at).cast("timestamp_ntz") if loaded_at else F.current_timestamp().cast("timestamp_ntz")
+    ts = F.lit(loaded_at).cast("timestamp_ntz")
     return df.withColumns(
         {"row_id": F.lit(last_id + 1) + F.monotonically_increasing_id(), "loaded_at": ts}
     )
 
 
+def record_load(spark: SparkSession, path: str, first_id: int, loaded_at: dt.datetime, written: Column) -> None:
+    """Append this load's id range to the table's load log.  ``written``
+    selects the partitions the load wrote, so finding its highest id reads
+    only those."""
+    if not table_exists(spark, path):
+        return
+    new_max = (
+        spark.read.parquet(path)
+        .where(written & (F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")))
+        .agg(F.max("row_id"))
+        .collect()[0][0]
+    )
+    if new_max is not None:
+        spark.createDataFrame([(loaded_at, first_id, int(new_max))], LOAD_LOG).write.mode("append").parquet(
+            _load_log(path)
+        )
+
+
 def load_new_keys(
     df: DataFrame,
     path: str,
@@ -217,10 +250,13 @@ def load_new_keys(
             existing = existing.where(window)
         existing_keys = existing.select(*keys).distinct()
         df = df.join(existing_keys, null_safe_on(df, existing_keys, keys), "left_anti")
-    stamped = stamp_rows(df, last_row_id(spark, path), loaded_at)
+    ts = load_timestamp(loaded_at)
+    first_id = last_row_id(spark, path) + 1
+    stamped = stamp_rows(df, first_id - 1, ts)
     (
         stamped.hint("rebalance", partition_col)
         .write.mode("append")
         .partitionBy(partition_col)
         .parquet(path)
     )
+    record_load(spark, path, first_id, ts, window if window is not None else F.lit(True))

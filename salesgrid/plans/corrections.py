@@ -62,9 +62,12 @@ def reload_range(
     old_days = _days(fact.where(_window(lo, hi)))
     fresh = source_fact_rows(spark, source_dir, lo, hi)
     new_days = _days(fresh)
-    stamped = L.stamp_rows(fresh, L.last_row_id(spark, fact_path), loaded_at).select(*schema.fieldNames())
+    ts = L.load_timestamp(loaded_at)
+    first_id = L.last_row_id(spark, fact_path) + 1
+    stamped = L.stamp_rows(fresh, first_id - 1, ts).select(*schema.fieldNames())
     if new_days:
         L.overwrite_partitions(stamped, fact_path, ["delivery_date"])
+        L.record_load(spark, fact_path, first_id, ts, _window(lo, hi))
     L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(old_days - new_days))
     return conform(L.read_table(spark, fact_path), FX.SALES_FACT_COLUMNS)
 
@@ -101,11 +104,14 @@ def merge_changes(
         return conform(fact, FX.SALES_FACT_COLUMNS)
     in_days = F.col("delivery_date").isin(sorted(days))
     kept = fact.where(in_days).join(changed_keys, L.null_safe_on(fact, changed_keys, keys), "left_anti")
-    added = L.stamp_rows(changes, L.last_row_id(spark, fact_path), loaded_at).select(*schema.fieldNames())
+    ts = L.load_timestamp(loaded_at)
+    first_id = L.last_row_id(spark, fact_path) + 1
+    added = L.stamp_rows(changes, first_id - 1, ts).select(*schema.fieldNames())
     staged = kept.select(*schema.fieldNames()).unionByName(added).checkpoint()
     filled = _days(staged)
     if filled:
         L.overwrite_partitions(staged, fact_path, ["delivery_date"])
+        L.record_load(spark, fact_path, first_id, ts, in_days)
     L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(days - filled))
     return conform(L.read_table(spark, fact_path), FX.SALES_FACT_COLUMNS)
 

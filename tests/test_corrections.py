@@ -72,3 +72,13 @@ def test_layout_rewrite_keeps_every_row(spark, tmp_path):
     fact, _ = _loaded(spark, tmp_path)
     out = C.rewrite_layout(spark, fact, str(tmp_path / "laid_out"))
     assert _state(out) == _state(spark.read.parquet(fact))
+
+
+def test_row_ids_increase_across_loads(spark, tmp_path):
+    fact, new = _loaded(spark, tmp_path)
+    first = {r.invoice_code: r.row_id for r in spark.read.parquet(fact).collect()}
+    load_sales_window(spark, new, fact, FEB1, FEB2)
+    later = {r.invoice_code: r.row_id for r in spark.read.parquet(fact).collect()}
+    assert len(set(later.values())) == len(later)
+    assert later["I3"] > max(first.values())
+    assert {k: later[k] for k in first} == first
