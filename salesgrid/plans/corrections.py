@@ -81,13 +81,24 @@ def detect_changes(spark: SparkSession, source_dir: str, fact_path: str, lo, hi)
 
 
 def merge_changes(
-    spark: SparkSession, fact_path: str, changes: DataFrame, loaded_at: dt.datetime | None = None
+    spark: SparkSession,
+    fact_path: str,
+    changes: DataFrame,
+    loaded_at: dt.datetime | None = None,
+    search_lo=None,
+    search_hi=None,
 ) -> DataFrame:
     """Upsert change rows into the fact on (invoice_code, product_id): every
     loaded row of a changed key is replaced by that key's change rows.  Only
     the day partitions holding touched keys are rewritten.  Returns the whole
     fact read back.
 
+    Finding the days that hold a changed key reads the fact's key and date
+    columns; ``search_lo``/``search_hi`` bound that search to a delivery-date
+    range (and its partitions) when the caller knows loaded rows of changed
+    keys lie in it.  Without them the search covers the whole fact, which is
+    exact.
+
     ``changes`` is staged first; change rows computed from the fact itself
     (as ``detect_changes`` does) describe its files before the merge, so a
     caller that merges the same rows again must stage them too.
@@ -98,7 +109,10 @@ def merge_changes(
     schema = fact.schema
     changes = conform(changes, FX.SALES_FACT_COLUMNS).checkpoint()
     changed_keys = changes.select(*keys).distinct()
-    touched = fact.join(changed_keys, L.null_safe_on(fact, changed_keys, keys), "left_semi")
+    searched = fact
+    if search_lo is not None and search_hi is not None:
+        searched = fact.where(_window(search_lo, search_hi))
+    touched = searched.join(changed_keys, L.null_safe_on(searched, changed_keys, keys), "left_semi")
     days = _days(touched) | _days(changes)
     if not days:
         return conform(fact, FX.SALES_FACT_COLUMNS)
