@@ -142,3 +142,46 @@ def stock_valuation(rows: DataFrame, dim_batch: DataFrame, lo, hi) -> DataFrame:
         ).agg(*[F.sum(F.col("_pieces").cast("decimal(18,0)") * F.col(f)).cast("double").alias(f"{prefix}_{n}") for f, n in VALUATION_FIGURES])
         out = out.join(sums, ["distribution_id", "year", "month"], "left")
     return out
+
+
+def stock_cover_days(rows: DataFrame, lines: DataFrame, lo, hi, trailing_days: int = 30) -> DataFrame:
+    """Days of stock on hand per distributor, product and month: closing
+    pieces over the average daily settled pieces delivered in the
+    ``trailing_days`` ending on the closing day.  NULL when nothing sold.
+
+    Each sales day can fall in the trailing window of at most two closing
+    days (its own month's and the next month's), so days are mapped to those
+    candidates and summed with an equi-join; there is no range join.
+    """
+    lo_d, hi_d = as_date(lo), as_date(hi)
+    by = ("distribution_id", "product_id")
+    closing = sums_by(rows_on_closing_days(rows, lo, hi), by, "c").select(
+        *by, "year", "month", F.col("c_pieces").alias("closing_pieces")
+    ).where(F.col("closing_pieces").isNotNull())
+    d = F.col("delivery_date")
+    this_close = closing_day(d, lo, hi)
+    next_close = closing_day(F.add_months(F.trunc(d, "MM"), 1), lo, hi)
+    daily = (
+        lines.where(F.col("is_settled"))
+        .groupBy(*by, "delivery_date")
+        .agg(F.sum("total_pieces_delivered").alias("_pieces"))
+        .withColumn("_close", F.explode(F.array_distinct(F.array(this_close, next_close))))
+        .where(
+            (F.col("_close") >= d)
+            & (F.col("_close") <= F.date_add(d, trailing_days - 1))
+            & (F.col("_close") >= F.lit(lo_d))
+            & (F.col("_close") <= F.lit(hi_d))
+        )
+        .groupBy(*by, F.year("_close").alias("year"), F.month("_close").alias("month"))
+        .agg(F.sum("_pieces").alias("trailing_pieces"))
+    )
+    out = closing.join(daily, [*by, "year", "month"], "left")
+    avg = F.col("trailing_pieces").cast("double") / F.lit(float(trailing_days))
+    return out.select(
+        *by,
+        "year",
+        "month",
+        "closing_pieces",
+        avg.alias("avg_daily_pieces"),
+        F.when(avg > 0, F.col("closing_pieces").cast("double") / avg).alias("cover_days"),
+    )

@@ -217,3 +217,15 @@ def primary_secondary_drift(spark: SparkSession, source_dir: str, lo=HISTORY_STA
         "distribution_id bigint, product_id bigint, year int, month int, primary_in bigint, secondary_out bigint, "
         "opening bigint, closing bigint, stock_change bigint, drift bigint",
     )
+
+
+def stock_cover_days(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+    """Days of stock on hand per distributor, product and month."""
+    src = Sources(spark, source_dir)
+    rows = ST.stock_rows(src.stock_snapshots, src.product_master)
+    lines = S.sales_lines(src.sales_dump, src.product_master)
+    return conform(
+        ST.stock_cover_days(rows, lines, lo, hi),
+        "distribution_id bigint, product_id bigint, year int, month int, closing_pieces bigint, "
+        "avg_daily_pieces double, cover_days double",
+    )

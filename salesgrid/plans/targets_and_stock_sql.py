@@ -219,3 +219,17 @@ LEFT JOIN sout USING (distribution_id, product_id, year, month)
 LEFT JOIN op USING (distribution_id, product_id, year, month)
 LEFT JOIN cl USING (distribution_id, product_id, year, month)
 """
+
+STOCK_COVER_DAYS = f"""
+WITH {SALES_LINES},{CALENDAR},{STOCK_ROWS},
+cl AS (SELECT r.distribution_id, r.product_id, b.year, b.month, b.closing_day, SUM(pcs) AS p
+       FROM srows r JOIN bounds b ON r.sd = b.closing_day GROUP BY ALL),
+sold AS (SELECT c.distribution_id, c.product_id, c.year, c.month, SUM(l.total_pieces_delivered) AS t
+         FROM cl c JOIN lines l ON l.distribution_id = c.distribution_id AND l.product_id = c.product_id
+           AND l.is_settled AND l.delivery_date BETWEEN c.closing_day - 29 AND c.closing_day
+         GROUP BY ALL)
+SELECT cl.distribution_id, cl.product_id, cl.year, cl.month, CAST(cl.p AS BIGINT) AS closing_pieces,
+  CAST(sold.t AS DOUBLE) / 30.0 AS avg_daily_pieces,
+  CASE WHEN CAST(sold.t AS DOUBLE) / 30.0 > 0 THEN CAST(cl.p AS DOUBLE) / (CAST(sold.t AS DOUBLE) / 30.0) END AS cover_days
+FROM cl LEFT JOIN sold USING (distribution_id, product_id, year, month)
+"""

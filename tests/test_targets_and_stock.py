@@ -17,6 +17,7 @@ CASES = [
     (jobs.stock_valuation, sql.STOCK_VALUATION),
     (jobs.distributor_month_drill_across, sql.DISTRIBUTOR_MONTH_DRILL_ACROSS),
     (jobs.primary_secondary_drift, sql.PRIMARY_SECONDARY_DRIFT),
+    (jobs.stock_cover_days, sql.STOCK_COVER_DAYS),
 ]
 
 
