@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesgrid.sources.tables import wall_clock
+
 
 class KeyCheckError(ValueError):
     """A load found NULL or duplicate keys where they must be unique."""
@@ -204,7 +206,7 @@ def stamp_rows(df: DataFrame, last_id: int, loaded_at: dt.datetime) -> DataFrame
     Ids come from ``monotonically_increasing_id``: unique and increasing
     across partitions without moving rows into one ordered task.
     """
-    ts = F.lit(loaded_at).cast("timestamp_ntz")
+    ts = wall_clock(loaded_at)
     return df.withColumns(
         {"row_id": F.lit(last_id + 1) + F.monotonically_increasing_id(), "loaded_at": ts}
     )
@@ -218,7 +220,7 @@ def record_load(spark: SparkSession, path: str, first_id: int, loaded_at: dt.dat
         return
     new_max = (
         spark.read.parquet(path)
-        .where(written & (F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")))
+        .where(written & (F.col("loaded_at") == wall_clock(loaded_at)))
         .agg(F.max("row_id"))
         .collect()[0][0]
     )

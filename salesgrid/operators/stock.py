@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesgrid.functions import cases, kilograms, loose_pieces, norm, tons
-from salesgrid.sources.tables import as_date
+from salesgrid.sources.tables import as_date, wall_clock
 
 STOCK_MEASURES = ("pieces", "kg", "tons", "cases", "loose")
 
@@ -41,7 +41,7 @@ def stock_rows(stock_snapshots: DataFrame, product_master: DataFrame) -> DataFra
 
 
 def _ts(d: dt.date) -> Column:
-    return F.lit(dt.datetime.combine(d, dt.time())).cast("timestamp_ntz")
+    return wall_clock(d)
 
 
 def closing_day(date: Column, lo, hi) -> Column:

@@ -20,7 +20,7 @@ from salesgrid.operators.conform import conform, parse_schema
 from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources, scan_window
-from salesgrid.sources.tables import as_date
+from salesgrid.sources.tables import as_date, wall_clock
 
 
 
@@ -95,7 +95,7 @@ def stock_snapshot_daily_load(
     src = Sources(spark, source_dir)
     start = as_date(as_of) - dt.timedelta(days=1)
     rows = src.stock_snapshots.where(
-        F.col("snapshot_at") >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+        F.col("snapshot_at") >= wall_clock(start)
     )
     fact = conform(FX.stock_fact(rows, src.product_master), FX.STOCK_COLUMNS)
     L.overwrite_partitions(fact, target, ["snapshot_date"])

@@ -59,6 +59,14 @@ def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def wall_clock(value: dt.datetime | dt.date, type_name: str = "timestamp_ntz") -> Column:
+    """A timestamp literal read as wall-clock text, so its value never
+    depends on the session or machine time zone."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast(type_name)
+
+
 def scan_window(df: DataFrame, col: str, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
     """Rows whose date (timestamps cut to the day) lies in [lo, hi].
 
@@ -68,8 +76,8 @@ def scan_window(df: DataFrame, col: str, lo: str | dt.date, hi: str | dt.date) -
     lo_d, hi_d = as_date(lo), as_date(hi) + dt.timedelta(days=1)
     c: Column = F.col(col)
     if dict(df.dtypes)[col].startswith("timestamp"):
-        lo_v = F.lit(dt.datetime.combine(lo_d, dt.time())).cast(dict(df.dtypes)[col])
-        hi_v = F.lit(dt.datetime.combine(hi_d, dt.time())).cast(dict(df.dtypes)[col])
+        lo_v = wall_clock(lo_d, dict(df.dtypes)[col])
+        hi_v = wall_clock(hi_d, dict(df.dtypes)[col])
     else:
         lo_v, hi_v = F.lit(lo_d), F.lit(hi_d)
     return df.where((c >= lo_v) & (c < hi_v))
