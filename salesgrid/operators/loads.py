@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,8 @@ class KeyCheckError(ValueError):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path`` (infers its schema, so
+    meant for small tables; use ``read_if_exists`` with a schema for facts)."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -34,17 +37,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path`` read with a known schema (no inference, only
+    the listed columns are read), or None when nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a written table; with a schema, a table that received no rows
     yet reads as empty."""
     if schema is None:
         return spark.read.parquet(path)
-    if not table_exists(spark, path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    found = read_if_exists(spark, path, schema)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
+def schema_of(df: DataFrame, columns: Sequence[str]) -> StructType:
+    return StructType([df.schema[c] for c in columns])
 
 
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
@@ -92,8 +104,9 @@ def append_new_members(df: DataFrame, path: str, keys: Sequence[str]) -> DataFra
     """Append rows whose key is not yet in the table; existing rows stay
     untouched.  Running twice equals running once."""
     spark = df.sparkSession
-    if table_exists(spark, path):
-        existing = read_table(spark, path, df.schema).select(*keys).distinct()
+    existing = read_if_exists(spark, path, schema_of(df, keys))
+    if existing is not None:
+        existing = existing.distinct()
         new = df.join(existing, null_safe_on(df, existing, keys), "left_anti")
         new.write.mode("append").parquet(path)
     else:
@@ -200,32 +213,45 @@ def load_timestamp(loaded_at: dt.datetime | None) -> dt.datetime:
     return loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def stamp_rows(df: DataFrame, last_id: int, loaded_at: dt.datetime) -> DataFrame:
+def stamp_rows(df: DataFrame, last_id: int, loaded_at: dt.datetime) -> tuple[DataFrame, Observation]:
     """Give new rows an increasing id above ``last_id`` and a load timestamp.
 
     Ids come from ``monotonically_increasing_id``: unique and increasing
-    across partitions without moving rows into one ordered task.
+    across partitions without moving rows into one ordered task.  The
+    returned observation collects the highest id while the rows are written,
+    so recording the load needs no second pass.
     """
-    ts = wall_clock(loaded_at)
-    return df.withColumns(
-        {"row_id": F.lit(last_id + 1) + F.monotonically_increasing_id(), "loaded_at": ts}
-    )
+    obs = Observation(f"load_{uuid.uuid4().hex}")
+    stamped = df.withColumns(
+        {"row_id": F.lit(last_id + 1) + F.monotonically_increasing_id(), "loaded_at": wall_clock(loaded_at)}
+    ).observe(obs, F.max("row_id").alias("max_id"), F.count(F.lit(1)).alias("rows"))
+    return stamped, obs
+
+
+def observed_max_id(spark: SparkSession, path: str, loaded_at: dt.datetime, obs: Observation, written: Column) -> int | None:
+    """The highest id this load wrote.  Normally taken from the write's
+    observation; when the optimiser removed the observed step (a load that
+    turned out empty), the load's own rows in the partitions it covers are
+    read instead."""
+    try:
+        return obs.get.get("max_id")
+    except Exception:
+        rows = spark.read.parquet(path).where(written & (F.col("loaded_at") == wall_clock(loaded_at)))
+        return rows.agg(F.max("row_id")).collect()[0][0]
 
 
-def record_load(spark: SparkSession, path: str, first_id: int, loaded_at: dt.datetime, written: Column) -> None:
-    """Append this load's id range to the table's load log.  ``written``
-    selects the partitions the load wrote, so finding its highest id reads
-    only those."""
-    if not table_exists(spark, path):
-        return
-    new_max = (
-        spark.read.parquet(path)
-        .where(written & (F.col("loaded_at") == wall_clock(loaded_at)))
-        .agg(F.max("row_id"))
-        .collect()[0][0]
-    )
-    if new_max is not None:
-        spark.createDataFrame([(loaded_at, first_id, int(new_max))], LOAD_LOG).write.mode("append").parquet(
+def record_load(
+    spark: SparkSession,
+    path: str,
+    first_id: int,
+    loaded_at: dt.datetime,
+    obs: Observation,
+    written: Column | None = None,
+) -> None:
+    """Append this load's id range to the table's load log."""
+    max_id = observed_max_id(spark, path, loaded_at, obs, written if written is not None else F.lit(True))
+    if max_id is not None:
+        spark.createDataFrame([(loaded_at, first_id, int(max_id))], LOAD_LOG).write.mode("append").parquet(
             _load_log(path)
         )
 
@@ -246,19 +272,19 @@ def load_new_keys(
     and restarts after a stop add nothing twice.
     """
     spark = df.sparkSession
-    if table_exists(spark, path):
-        existing = read_table(spark, path)
+    existing = read_if_exists(spark, path, schema_of(df, [*dict.fromkeys([*keys, partition_col])]))
+    if existing is not None:
         if window is not None:
             existing = existing.where(window)
         existing_keys = existing.select(*keys).distinct()
         df = df.join(existing_keys, null_safe_on(df, existing_keys, keys), "left_anti")
     ts = load_timestamp(loaded_at)
     first_id = last_row_id(spark, path) + 1
-    stamped = stamp_rows(df, first_id - 1, ts)
+    stamped, obs = stamp_rows(df, first_id - 1, ts)
     (
         stamped.hint("rebalance", partition_col)
         .write.mode("append")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    record_load(spark, path, first_id, ts, window if window is not None else F.lit(True))
+    record_load(spark, path, first_id, ts, obs, window)

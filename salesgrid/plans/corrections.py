@@ -64,10 +64,10 @@ def reload_range(
     new_days = _days(fresh)
     ts = L.load_timestamp(loaded_at)
     first_id = L.last_row_id(spark, fact_path) + 1
-    stamped = L.stamp_rows(fresh, first_id - 1, ts).select(*schema.fieldNames())
+    stamped, obs = L.stamp_rows(fresh, first_id - 1, ts)
     if new_days:
-        L.overwrite_partitions(stamped, fact_path, ["delivery_date"])
-        L.record_load(spark, fact_path, first_id, ts, _window(lo, hi))
+        L.overwrite_partitions(stamped.select(*schema.fieldNames()), fact_path, ["delivery_date"])
+        L.record_load(spark, fact_path, first_id, ts, obs, _window(lo, hi))
     L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(old_days - new_days))
     return conform(L.read_table(spark, fact_path), FX.SALES_FACT_COLUMNS)
 
@@ -120,12 +120,12 @@ def merge_changes(
     kept = fact.where(in_days).join(changed_keys, L.null_safe_on(fact, changed_keys, keys), "left_anti")
     ts = L.load_timestamp(loaded_at)
     first_id = L.last_row_id(spark, fact_path) + 1
-    added = L.stamp_rows(changes, first_id - 1, ts).select(*schema.fieldNames())
-    staged = kept.select(*schema.fieldNames()).unionByName(added).checkpoint()
+    added, obs = L.stamp_rows(changes, first_id - 1, ts)
+    staged = kept.select(*schema.fieldNames()).unionByName(added.select(*schema.fieldNames())).checkpoint()
     filled = _days(staged)
     if filled:
         L.overwrite_partitions(staged, fact_path, ["delivery_date"])
-        L.record_load(spark, fact_path, first_id, ts, in_days)
+        L.record_load(spark, fact_path, first_id, ts, obs, in_days)
     L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(days - filled))
     return conform(L.read_table(spark, fact_path), FX.SALES_FACT_COLUMNS)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgrid.operators import loads as L
-from salesgrid.operators.conform import conform
+from salesgrid.operators.conform import conform, parse_schema
 from salesgrid.session import work_dir
 from salesgrid.streaming import jobs as J
 
@@ -36,6 +36,5 @@ def failed_visits_stream_load(spark: SparkSession, source_dir: str, target: str
     """The failed-visit fact appended from the visit upload stream."""
     target = target or work_dir(spark, "fact_failed_visits_stream")
     J.start_failed_visits_load(spark, source_dir, target).awaitTermination()
-    if not L.table_exists(spark, target):
-        return spark.createDataFrame([], FAILED_VISITS_STREAM)
-    return conform(L.read_table(spark, target), FAILED_VISITS_STREAM)
+    written = L.read_table(spark, target, parse_schema(FAILED_VISITS_STREAM + ", created_date date"))
+    return conform(written, FAILED_VISITS_STREAM)

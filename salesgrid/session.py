@@ -38,6 +38,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        # On one machine, listing partition folders from the driver is faster
+        # than a distributed listing job; clusters keep Spark's default.
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
