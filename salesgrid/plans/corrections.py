@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from salesgrid.operators import dimensions as D
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
-from salesgrid.operators.conform import conform
+from salesgrid.operators.conform import conform, parse_schema
 from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
 from salesgrid.plans.loads import load_sales_window
 from salesgrid.session import ensure_checkpoint_dir, work_dir
@@ -32,6 +32,11 @@ from salesgrid.sources import Sources, scan_window
 from salesgrid.sources.tables import as_date
 
 
+def stored_fact():
+    """The sales fact as stored: its columns plus the row id and load time."""
+    return parse_schema(FX.SALES_FACT_COLUMNS + ", row_id bigint, loaded_at timestamp_ntz")
+
+
 def _window(lo, hi):
     return (F.col("delivery_date") >= F.lit(as_date(lo))) & (F.col("delivery_date") <= F.lit(as_date(hi)))
 
@@ -57,7 +62,7 @@ def reload_range(
     Days that receive rows are replaced by dynamic partition overwrite; days
     of the range that the source no longer fills are removed.
     """
-    fact = L.read_table(spark, fact_path)
+    fact = L.read_table(spark, fact_path, stored_fact())
     schema = fact.schema
     old_days = _days(fact.where(_window(lo, hi)))
     fresh = source_fact_rows(spark, source_dir, lo, hi)
@@ -69,14 +74,14 @@ def reload_range(
         L.overwrite_partitions(stamped.select(*schema.fieldNames()), fact_path, ["delivery_date"])
         L.record_load(spark, fact_path, first_id, ts, obs, _window(lo, hi))
     L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(old_days - new_days))
-    return conform(L.read_table(spark, fact_path), FX.SALES_FACT_COLUMNS)
+    return conform(L.read_table(spark, fact_path, stored_fact()), FX.SALES_FACT_COLUMNS)
 
 
 def detect_changes(spark: SparkSession, source_dir: str, fact_path: str, lo, hi) -> DataFrame:
     """Distinct source rows for [lo, hi] with no equal row in the loaded
     fact (NULLs compare equal): new and amended lines.  Deleted lines are not
     reported."""
-    loaded = conform(L.read_table(spark, fact_path).where(_window(lo, hi)), FX.SALES_FACT_COLUMNS)
+    loaded = conform(L.read_table(spark, fact_path, stored_fact()).where(_window(lo, hi)), FX.SALES_FACT_COLUMNS)
     return source_fact_rows(spark, source_dir, lo, hi).subtract(loaded)
 
 
@@ -105,7 +110,7 @@ def merge_changes(
     """
     ensure_checkpoint_dir(spark)
     keys = list(FX.SALES_FACT_KEY)
-    fact = L.read_table(spark, fact_path)
+    fact = L.read_table(spark, fact_path, stored_fact())
     schema = fact.schema
     changes = conform(changes, FX.SALES_FACT_COLUMNS).checkpoint()
     changed_keys = changes.select(*keys).distinct()
@@ -127,7 +132,7 @@ def merge_changes(
         L.overwrite_partitions(staged, fact_path, ["delivery_date"])
         L.record_load(spark, fact_path, first_id, ts, obs, in_days)
     L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(days - filled))
-    return conform(L.read_table(spark, fact_path), FX.SALES_FACT_COLUMNS)
+    return conform(L.read_table(spark, fact_path, stored_fact()), FX.SALES_FACT_COLUMNS)
 
 
 def rewrite_layout(spark: SparkSession, fact_path: str, target: str, max_rows_per_file: int = 5_000_000) -> DataFrame:
@@ -139,7 +144,7 @@ def rewrite_layout(spark: SparkSession, fact_path: str, target: str, max_rows_pe
     hot day is split by adaptive execution, and ``max_rows_per_file`` caps file
     size.  Every row is kept.
     """
-    fact = L.read_table(spark, fact_path)
+    fact = L.read_table(spark, fact_path, stored_fact())
     (
         fact.hint("rebalance", "delivery_date")
         .sortWithinPartitions("delivery_date", "status", "type", "distribution_id")
@@ -148,7 +153,7 @@ def rewrite_layout(spark: SparkSession, fact_path: str, target: str, max_rows_pe
         .partitionBy("delivery_date")
         .parquet(target)
     )
-    return L.read_table(spark, target)
+    return L.read_table(spark, target, stored_fact())
 
 
 def sales_fact_layout_rewrite(
