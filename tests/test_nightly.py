@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from salesgrid.plans import nightly
@@ -7,7 +9,7 @@ from salesgrid.plans import loads as L
 def test_refresh_resumes_and_reruns_change_nothing(spark, small_dir, tmp_path):
     wh = str(tmp_path / "wh")
     log = nightly.run_refresh(spark, small_dir, wh, "2026-07-01", lookback_days=None)
-    steps = [s for s, _ in nightly.refresh_steps(__import__("datetime").date(2026, 7, 1), __import__("datetime").date(2024, 12, 1))]
+    steps = [s for s, _ in nightly.refresh_steps(dt.date(2026, 7, 1), dt.date(2024, 12, 1))]
     assert sorted(r.step for r in log.collect()) == sorted(steps)
     sales_before = spark.read.parquet(f"{wh}/fact_secondary_sales").count()
     # A second run for the same date finds every step finished.
