@@ -236,7 +236,10 @@ def observed_max_id(spark: SparkSession, path: str, loaded_at: dt.datetime, obs:
     try:
         return obs.get.get("max_id")
     except Exception:
-        rows = spark.read.parquet(path).where(written & (F.col("loaded_at") == wall_clock(loaded_at)))
+        try:
+            rows = spark.read.parquet(path).where(written & (F.col("loaded_at") == wall_clock(loaded_at)))
+        except AnalysisException:
+            return None  # nothing has been written to the table yet
         return rows.agg(F.max("row_id")).collect()[0][0]
 
 

@@ -82,3 +82,12 @@ def test_row_ids_increase_across_loads(spark, tmp_path):
     assert len(set(later.values())) == len(later)
     assert later["I3"] > max(first.values())
     assert {k: later[k] for k in first} == first
+
+
+def test_empty_first_load_then_real_load(spark, tmp_path):
+    empty = _source(spark, str(tmp_path / "empty"), [sale("I9", 1, 1, "Settled", "Sales", "R", 5, day=JAN31)])
+    fact = str(tmp_path / "fact")
+    load_sales_window(spark, empty, fact, FEB1, FEB2)  # no line in the window
+    _, new = _loaded(spark, tmp_path / "second")
+    load_sales_window(spark, new, fact, FEB1, FEB2)
+    assert _state(spark.read.parquet(fact)) == [("I1", "Settled"), ("I3", "Settled")]
