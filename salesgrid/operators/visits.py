@@ -108,3 +108,23 @@ def approx_visit_time_quantiles(visits: DataFrame, accuracy: int = 10_000) -> Da
         F.col("_q")[1].alias("p50_s"),
         F.col("_q")[2].alias("p90_s"),
     )
+
+
+def booker_day_travel(visits: DataFrame) -> DataFrame:
+    """Per booker and day: metres travelled between consecutive visits (in
+    visit order; a hop with an invalid point on either end counts nothing),
+    the number of visits and the share made at planned outlets (visits that
+    carry a route id)."""
+    w = Window.partitionBy(*BOOKER_DAY).orderBy("visited_at", "visit_id")
+    lat, lon = coordinate("latitude", 90.0), coordinate("longitude", 180.0)
+    pts = visits.withColumns({"_lat": lat, "_lon": lon})
+    hop = haversine_m(F.lag("_lat").over(w), F.lag("_lon").over(w), F.col("_lat"), F.col("_lon"))
+    return (
+        pts.withColumn("_hop", hop)
+        .groupBy(*BOOKER_DAY)
+        .agg(
+            F.coalesce(F.sum("_hop"), F.lit(0.0)).alias("travel_m"),
+            F.count("*").alias("visits"),
+            (F.count_if(F.col("customers_route_id").isNotNull()) / F.count("*")).alias("planned_share"),
+        )
+    )

@@ -58,3 +58,13 @@ def approx_visit_time_quantiles(spark: SparkSession, source_dir: str) -> DataFra
         V.approx_visit_time_quantiles(V.unique_visits(src.visit_log)),
         "order_booker_id bigint, year int, month int, visits bigint, p10_s double, p50_s double, p90_s double",
     )
+
+
+def booker_day_travel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metres travelled between visits, visits and planned share per booker
+    and day."""
+    src = Sources(spark, source_dir)
+    return conform(
+        V.booker_day_travel(V.unique_visits(src.visit_log)),
+        "order_booker_id bigint, date date, travel_m double, visits bigint, planned_share double",
+    )

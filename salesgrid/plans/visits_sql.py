@@ -55,3 +55,23 @@ SELECT order_booker_id, date, COUNT(*) AS visits, COUNT(*) FILTER (WHERE NOT far
   bool_or(far) AS distance_breach, bool_or(off) AS time_breach, bool_or(far) OR bool_or(off) AS flagged
 FROM f GROUP BY order_booker_id, date
 """
+
+BOOKER_DAY_TRAVEL = f"""
+WITH {VISITS},
+p AS (SELECT *,
+        CASE WHEN isfinite(TRY_CAST(trim(latitude) AS DOUBLE)) AND TRY_CAST(trim(latitude) AS DOUBLE) BETWEEN -90 AND 90
+             THEN TRY_CAST(trim(latitude) AS DOUBLE) END AS la,
+        CASE WHEN isfinite(TRY_CAST(trim(longitude) AS DOUBLE)) AND TRY_CAST(trim(longitude) AS DOUBLE) BETWEEN -180 AND 180
+             THEN TRY_CAST(trim(longitude) AS DOUBLE) END AS lo
+      FROM v),
+h AS (SELECT *,
+        lag(la) OVER (PARTITION BY order_booker_id, date ORDER BY visited_at, visit_id) AS pla,
+        lag(lo) OVER (PARTITION BY order_booker_id, date ORDER BY visited_at, visit_id) AS plo
+      FROM p),
+k AS (SELECT *, pow(sin((radians(la) - radians(pla)) / 2), 2)
+          + cos(radians(pla)) * cos(radians(la)) * pow(sin((radians(lo) - radians(plo)) / 2), 2) AS hav FROM h)
+SELECT order_booker_id, date,
+  coalesce(SUM(2 * 6371000.0 * asin(sqrt(CASE WHEN hav > 1.0 THEN 1.0 ELSE hav END))), 0.0) AS travel_m,
+  COUNT(*) AS visits, COUNT(*) FILTER (WHERE customers_route_id IS NOT NULL) / COUNT(*) AS planned_share
+FROM k GROUP BY order_booker_id, date
+"""

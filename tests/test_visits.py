@@ -13,6 +13,7 @@ CASES = [
     (jobs.idle_time, sql.IDLE_TIME),
     (jobs.gps_distance, sql.GPS_DISTANCE),
     (jobs.compliance_flags, sql.COMPLIANCE_FLAGS),
+    (jobs.booker_day_travel, sql.BOOKER_DAY_TRAVEL),
 ]
 
 
@@ -78,3 +79,20 @@ def test_approx_quantiles_stay_within_rank_error(spark, mid_dir):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks, (key, q, got)
             assert min(abs(r - exact_rank) for r in ranks) <= slack, (key, q)
+
+
+def test_travel_between_consecutive_visits(spark):
+    schema = (
+        "visit_id long, order_booker_id long, customer_id long, customers_route_id long, visited_at timestamp_ntz, "
+        "latitude string, longitude string"
+    )
+    day = dt.datetime(2026, 2, 3)
+    rows = [
+        (1, 1, 10, 5, day.replace(hour=9), "0", "0"),
+        (2, 1, 11, None, day.replace(hour=10), "0", "0.001"),
+        (3, 1, 12, None, day.replace(hour=11), "NaN", "0"),  # an invalid point adds no distance
+        (2, 1, 11, None, day.replace(hour=10), "0", "0.001"),  # a resent copy
+    ]
+    got = V.booker_day_travel(V.unique_visits(spark.createDataFrame(rows, schema))).first()
+    assert got.travel_m == pytest.approx(111.195, abs=1e-3)
+    assert (got.visits, got.planned_share) == (3, pytest.approx(1 / 3))
