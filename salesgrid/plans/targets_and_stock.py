@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesgrid.functions import safe_div
 from salesgrid.operators import calendar as CAL
 from salesgrid.operators import dimensions as D
 from salesgrid.operators import facts as FX
@@ -229,3 +230,37 @@ def stock_cover_days(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=
         "distribution_id bigint, product_id bigint, year int, month int, closing_pieces bigint, "
         "avg_daily_pieces double, cover_days double",
     )
+
+
+def primary_fill_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per distributor, product and month: primary pieces received (both
+    movement types, by invoice month) against the distributor target pieces
+    and against settled secondary pieces sold (by delivery month).  Each
+    side is aggregated within its own fact first; a rate is 0 when its
+    denominator is 0 or missing."""
+    src = Sources(spark, source_dir)
+    keys = ("distribution_id", "product_id", "year", "month")
+    ledger = primary_ledger_all(spark, source_dir)
+    received = ledger.groupBy(
+        "distribution_id", "product_id", F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
+    ).agg(F.sum("total_pieces").alias("received_pieces"))
+    target = (
+        _distributor_targets(src)
+        .groupBy("distribution_id", "product_id", F.col("target_year").alias("year"), F.col("target_month").alias("month"))
+        .agg(F.sum("target_pieces").alias("target_pieces"))
+    )
+    lines = S.sales_lines(src.sales_dump, src.product_master)
+    sold = lines.where(F.col("is_settled")).groupBy(*keys).agg(F.sum("total_pieces_delivered").alias("sold_pieces"))
+    out = drill_across([received, target, sold], keys).select(
+        *keys,
+        "received_pieces",
+        "target_pieces",
+        "sold_pieces",
+        safe_div(F.col("received_pieces"), F.col("target_pieces")).alias("fill_vs_target"),
+        safe_div(F.col("received_pieces"), F.col("sold_pieces")).alias("fill_vs_sales"),
+    )
+    return conform(
+        out,
+        "distribution_id bigint, product_id bigint, year int, month int, received_pieces bigint, target_pieces bigint, "
+        "sold_pieces bigint, fill_vs_target double, fill_vs_sales double",
+    )

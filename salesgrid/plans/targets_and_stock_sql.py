@@ -233,3 +233,27 @@ SELECT cl.distribution_id, cl.product_id, cl.year, cl.month, CAST(cl.p AS BIGINT
   CASE WHEN CAST(sold.t AS DOUBLE) / 30.0 > 0 THEN CAST(cl.p AS DOUBLE) / (CAST(sold.t AS DOUBLE) / 30.0) END AS cover_days
 FROM cl LEFT JOIN sold USING (distribution_id, product_id, year, month)
 """
+
+PRIMARY_FILL_RATE = f"""
+WITH {SALES_LINES},{LEDGER},{DISTRIBUTOR_TARGETS},
+r AS (SELECT distribution_id, product_id, CAST(year(invoice_date) AS INTEGER) AS year,
+        CAST(month(invoice_date) AS INTEGER) AS month, SUM(total_pieces) AS v FROM ledger GROUP BY ALL),
+t AS (SELECT distribution_id, product_id, target_year AS year, target_month AS month, SUM(target_pieces) AS v
+      FROM dt GROUP BY ALL),
+s AS (SELECT distribution_id, product_id, year, month, SUM(total_pieces_delivered) AS v
+      FROM lines WHERE is_settled GROUP BY ALL),
+k AS (SELECT distribution_id, product_id, year, month FROM r
+      UNION SELECT distribution_id, product_id, year, month FROM t
+      UNION SELECT distribution_id, product_id, year, month FROM s)
+SELECT k.distribution_id, k.product_id, k.year, k.month, CAST(r.v AS BIGINT) AS received_pieces,
+  CAST(t.v AS BIGINT) AS target_pieces, CAST(s.v AS BIGINT) AS sold_pieces,
+  CASE WHEN t.v IS NULL OR t.v = 0 THEN 0.0 ELSE CAST(r.v AS DOUBLE) / CAST(t.v AS DOUBLE) END AS fill_vs_target,
+  CASE WHEN s.v IS NULL OR s.v = 0 THEN 0.0 ELSE CAST(r.v AS DOUBLE) / CAST(s.v AS DOUBLE) END AS fill_vs_sales
+FROM k
+LEFT JOIN r ON r.distribution_id IS NOT DISTINCT FROM k.distribution_id AND r.product_id IS NOT DISTINCT FROM k.product_id
+  AND r.year IS NOT DISTINCT FROM k.year AND r.month IS NOT DISTINCT FROM k.month
+LEFT JOIN t ON t.distribution_id IS NOT DISTINCT FROM k.distribution_id AND t.product_id IS NOT DISTINCT FROM k.product_id
+  AND t.year IS NOT DISTINCT FROM k.year AND t.month IS NOT DISTINCT FROM k.month
+LEFT JOIN s ON s.distribution_id IS NOT DISTINCT FROM k.distribution_id AND s.product_id IS NOT DISTINCT FROM k.product_id
+  AND s.year IS NOT DISTINCT FROM k.year AND s.month IS NOT DISTINCT FROM k.month
+"""

@@ -18,6 +18,7 @@ CASES = [
     (jobs.distributor_month_drill_across, sql.DISTRIBUTOR_MONTH_DRILL_ACROSS),
     (jobs.primary_secondary_drift, sql.PRIMARY_SECONDARY_DRIFT),
     (jobs.stock_cover_days, sql.STOCK_COVER_DAYS),
+    (jobs.primary_fill_rate, sql.PRIMARY_FILL_RATE),
 ]
 
 
