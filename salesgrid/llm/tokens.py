@@ -22,7 +22,7 @@ def default_tokenizer() -> str:
 # Byte-level vocabularies write printable Latin-1 bytes as themselves and the
 # others, in order, as the characters from U+0100.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_LEVEL = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(0x100, 0x200)))
+BYTE_LEVEL = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(0x100, 0x200)))
 
 
 def _letters(word: bytes) -> str | None:
@@ -31,7 +31,7 @@ def _letters(word: bytes) -> str | None:
         return word.lower().decode()
     text = unicodedata.normalize("NFC", word.decode()).lower()
     if text.isalpha() and max(text) < "\u0250":
-        return text.encode().decode("latin-1").translate(_BYTE_LEVEL)
+        return text.encode().decode("latin-1").translate(BYTE_LEVEL)
     return None
 
 
