@@ -7,7 +7,8 @@ the number of tables.  Documents that meet in a table are compared on their
 full shingle sets, so every reported link is exact.
 
 Identical sets are collapsed first; a text with a million copies costs as much
-as one.  Tables are worked through in two passes: the second looks only at
+as one.  A partial key that no second document has can't lead to a table key, so
+it is dropped before keys are combined.  Tables are worked through in two passes: the second looks only at
 groups whose members the first has not already joined.  Groups above a block
 size are compared block against block, each pair of blocks in its own task.
 """
@@ -114,7 +115,7 @@ def _confirmed(members: DataFrame, texts: DataFrame, words: int, similarity: flo
         members.withColumn("blocks", size)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "row_key", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
+        .select("node", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
     )
     paired = materialise(paired, "near-duplicate-groups")
     tasks = max(1, paired.count() // TASK_DOCUMENTS)
@@ -134,18 +135,44 @@ def _confirmed(members: DataFrame, texts: DataFrame, words: int, similarity: flo
         return pd.DataFrame(edges, columns=["a", "b"])
 
     return (
-        paired.join(texts, "row_key")
+        paired.join(texts.hint("merge"), "node")
         .withColumn("task", F.pmod("unit", F.lit(tasks)))
         .groupBy("task")
         .applyInPandas(compare, "a bigint, b bigint")
     )
 
 
-def _open_groups(classes: DataFrame, keys: DataFrame, joined: DataFrame | None) -> DataFrame:
+def _table_members(classes: DataFrame, tables: int) -> DataFrame:
+    """``key``, ``node`` and whether the table is an ``early`` one, for every table
+    key that at least two documents have."""
+    partial = classes.select("node", F.posexplode("keys").alias("slot", "half"))
+    shared = partial.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
+    # Sizes of exploded keys are underestimated before they are shuffled, so no broadcast is planned for them.
+    left = (
+        partial.hint("merge")
+        .join(shared, "half")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("slot", "half")).alias("halves"))
+    )
+    left = materialise(left, "near-duplicate-keys")
+    first = F.explode(F.filter("halves", lambda h: h["slot"] < tables)).alias("x")
+    second = F.explode(F.filter("halves", lambda h: h["slot"] >= tables)).alias("y")
+    keys = (
+        left.select("node", "halves", first)
+        .select("node", "x", second)
+        .select(
+            F.xxhash64("x.half", "y.half").alias("key"), "node", (F.col("x.slot") + tables == F.col("y.slot")).alias("early")
+        )
+    )
+    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    return materialise(keys.hint("merge").join(several, "key"), "near-duplicate-tables")
+
+
+def _open_groups(members: DataFrame, joined: DataFrame | None) -> DataFrame:
     """Members of the table groups that hold documents not yet joined with each
     other.  Of several groups with the same members one is kept."""
     state = F.col("node") if joined is None else F.coalesce("component", "node")
-    tagged = keys if joined is None else keys.hint("merge").join(joined, "node", "left")
+    tagged = members if joined is None else members.join(joined, "node", "left")
     groups = (
         tagged.groupBy("key")
         .agg(
@@ -160,8 +187,7 @@ def _open_groups(classes: DataFrame, keys: DataFrame, joined: DataFrame | None)
         .agg(F.min("key").alias("key"))
         .select("key", "n")
     )
-    # The size of exploded keys is underestimated before they are shuffled, so no broadcast is planned for them.
-    return keys.hint("merge").join(groups, "key").join(classes.select("node", "row_key"), "node")
+    return members.join(groups, "key").select("key", "node", "n")
 
 
 def document_links(
@@ -186,18 +212,18 @@ def document_links(
         .withColumn("node", F.monotonically_increasing_id()),
         "near-duplicate-classes",
     )
-    halves = classes.select(
-        "node",
-        F.posexplode(F.slice("keys", 1, tables)).alias("i", "x"),
-        F.slice("keys", tables + 1, tables).alias("others"),
-    ).select("node", "i", "x", F.posexplode("others").alias("j", "y"))
-    keys = halves.select("node", F.xxhash64("x", "y").alias("key"), (F.col("i") == F.col("j")).alias("early"))
-    texts = docs.select("row_key", "body")
-
-    early = _open_groups(classes, keys.where("early").drop("early"), None)
+    members = _table_members(classes, tables)
+    candidates = members.select("node").distinct().join(classes.select("node", "row_key"), "node")
+    # The one step that moves texts; planned alike at every size.
+    texts = materialise(
+        docs.select("row_key", "body").hint("merge").join(candidates, "row_key").select("node", "body"),
+        "near-duplicate-texts",
+    )
+
+    early = _open_groups(members.where("early"), None)
     links = materialise(_confirmed(early, texts, words, similarity), "near-duplicate-links")
     joined = connected_components(links)
-    late = _open_groups(classes, keys.where("not early").drop("early"), joined)
+    late = _open_groups(members.where("not early"), joined)
     more = materialise(_confirmed(late, texts, words, similarity), "near-duplicate-links")
     joined = connected_components(
         more.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b")))
