@@ -131,6 +131,10 @@ def mixed_documents(
     plan = materialise(weights.join(ends, "origin", "left").drop("tokens", "exponent"), "mixing-plan")
 
     order = unit_hash(F.lit(seed), "pass", "row")
+    # The documents of a partial pass share the stretch that is left after the full ones.
+    place = F.when(F.col("pass") < last, F.col("order")).otherwise(
+        F.col("order") / F.col("last_order") * (F.col("repetitions") - last) * (1 - 1e-9)
+    )
     return (
         docs.select(F.struct("*").alias("document"), origin.alias("origin"), row_hash.alias("row"))
         .join(plan, "origin")
@@ -142,7 +146,7 @@ def mixed_documents(
             F.col("weight").alias("source_weight"),
             "repetitions",
             "pass",
-            ((F.col("pass") + F.col("order")) / F.col("repetitions")).alias("position"),
+            ((F.col("pass") + place) / F.col("repetitions")).alias("position"),
         )
     )
 

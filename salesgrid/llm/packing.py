@@ -100,6 +100,7 @@ def packed_sequences(
 
     return (
         pieces.withColumn("group", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(groups)))
+        .repartition(groups, "group")
         .groupBy("group")
         .applyInPandas(
             place,

@@ -21,10 +21,6 @@ _STEP = np.uint64(0x100000001B3)
 _CELLS = 2_000_000  # bytes of words handled at once
 
 
-def _extended(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
-    return (hashes ^ (column.astype(np.uint64) + np.uint64(1))) * _STEP
-
-
 @dataclass
 class Pieces:
     """Subwords by hash, with the natural logarithm of their probabilities.
@@ -48,8 +44,8 @@ class Pieces:
             data = bytes(to_byte.get(c, ord(c) & 0xFF) for c in text)
             value = np.zeros(1, np.uint64)
             for byte in data:
-                value = _extended(value, np.array([byte]))
-            hashes.append(cls._final(value, last)[0])
+                value = cls.extended(value, np.array([byte]))
+            hashes.append(cls.final(value, last)[0])
             weights.append(1 / (rank + 100))
             longest = max(longest, len(data))
         hashes, first = np.unique(np.array(hashes, np.uint64), return_index=True)
@@ -57,7 +53,12 @@ class Pieces:
         return cls(hashes, np.log(weights / weights.sum()), longest)
 
     @staticmethod
-    def _final(values: np.ndarray, last: bool) -> np.ndarray:
+    def extended(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The hashes of byte strings that grow by one byte each."""
+        return (hashes ^ (column.astype(np.uint64) + np.uint64(1))) * _STEP
+
+    @staticmethod
+    def final(values: np.ndarray, last: bool) -> np.ndarray:
         return (mix(values) & ~np.uint64(1)) | np.uint64(last)
 
     def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -66,8 +67,8 @@ class Pieces:
         for start in range(length):
             value = np.zeros(len(words), np.uint64)
             for end in range(start + 1, min(length, start + self.longest) + 1):
-                value = _extended(value, words[:, end - 1])
-                wanted = self._final(value, end == length)
+                value = self.extended(value, words[:, end - 1])
+                wanted = self.final(value, end == length)
                 place = np.searchsorted(self.hashes, wanted).clip(max=len(self.hashes) - 1)
                 rows = np.flatnonzero(self.hashes[place] == wanted)
                 if len(rows):
