@@ -64,7 +64,7 @@ def source_weights(
     """
     shares = F.transform("all", lambda t: t / F.aggregate("all", F.lit(0.0), lambda a, x: a + x))
     if target_entropy is not None:
-        exponent = _bisected(F.col("shares"), lambda s, e: _entropy(s, e) < target_entropy, rising=False)
+        exponent = _bisected(F.col("shares"), lambda s, e: _entropy(s, e) >= target_entropy, rising=False)
     else:
         spread = F.log(F.array_max("shares") / F.array_min("shares"))
         exponent = _bisected(F.col("shares"), lambda s, e: (1 - e) * spread <= F.log(F.lit(float(max_repetitions))), True)
