@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesgrid.functions import coordinate, haversine_m, is_text, norm
+from salesgrid.functions import is_text, norm
 from salesgrid.functions.text import NON_PRODUCTIVE, SETTLED
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
+from salesgrid.operators import visits as V
 from salesgrid.operators.conform import conform, parse_schema
-from salesgrid.operators.visits import seconds_of_day
 from salesgrid.sources import read_source, stream_source
 from salesgrid.streaming import update_log
 
@@ -64,13 +64,31 @@ def read_sales_daily_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return conform(cur, SALES_TOTALS)
 
 
-COMPLIANCE_KEYS = ("order_booker_id", "date")
 COMPLIANCE = (
     "order_booker_id bigint, date date, visits bigint, compliant_visits bigint, distance_breach boolean, "
     "time_breach boolean, flagged boolean"
 )
-# Uploads arrive up to three weeks late; state is kept a week beyond that.
-VISIT_LATENESS = "28 days"
+VISIT = (
+    "visit_id bigint, order_booker_id bigint, customer_id bigint, latitude string, longitude string, "
+    "visited_at timestamp_ntz"
+)
+
+
+def _add_visits(batch: DataFrame, outlets: DataFrame, out_dir: str, max_m: float, hours: tuple[int, int]) -> None:
+    """Store the visits of a micro-batch that are new, and recompute the flags
+    of the days they belong to.  A batch that runs again changes nothing."""
+    visits, flags = f"{out_dir}/visits", f"{out_dir}/flags"
+    rows = conform(batch, VISIT).withColumn("visit_date", F.to_date("visited_at")).dropDuplicates(["visit_id"])
+    days = [r[0] for r in rows.select("visit_date").distinct().collect()]  # the days of one upload
+    if not days:
+        return
+    touched = F.col("visit_date").isin([d for d in days if d is not None])
+    if None in days:
+        touched |= F.col("visit_date").isNull()
+    L.load_new_keys(rows, visits, "visit_date", ["visit_id"], touched)
+    stored = L.read_table(batch.sparkSession, visits, rows.schema).where(touched)
+    current = V.compliance_flags(V.with_distance(V.unique_visits(stored.drop("visit_date")), outlets), max_m, hours)
+    L.overwrite_partitions(conform(current, COMPLIANCE), flags, ["date"])
 
 
 def start_visit_compliance(
@@ -85,56 +103,24 @@ def start_visit_compliance(
     """Flag booker days with a visit too far from its outlet or outside
     working hours, continuously from visit uploads.
 
-    Resent visit ids are dropped across batches within the lateness bound,
-    late visits update their day's flags, and both the deduplication and the
-    per-day state are evicted once the watermark passes the day.
+    Visits are kept in a table partitioned by day, each once, and an upload
+    recomputes the days it touches.  There is no lateness limit: a visit from last
+    year still updates its day, and one from a handheld whose clock runs ahead
+    costs no other visit.
     """
-    outlets = read_source(spark, source_dir, "outlets").select(
-        "customer_id", coordinate("latitude", 90.0).alias("_olat"), coordinate("longitude", 180.0).alias("_olon")
-    )
-    visits = (
-        stream_source(spark, source_dir, "visit_log", max_files)
-        .withColumn("day_ts", F.to_date("visited_at").cast("timestamp"))
-        .withWatermark("day_ts", VISIT_LATENESS)
-        .dropDuplicatesWithinWatermark(["visit_id"])
-        .join(outlets, "customer_id", "left")
-    )
-    distance = haversine_m(coordinate("latitude", 90.0), coordinate("longitude", 180.0), F.col("_olat"), F.col("_olon"))
-    clock = seconds_of_day("visited_at")
-    far = F.coalesce(distance > F.lit(float(max_m)), F.lit(False))
-    off = (clock < F.lit(hours[0] * 3600.0)) | (clock >= F.lit(hours[1] * 3600.0))
-    flags = (
-        visits.withColumns({"_far": far, "_off": off})
-        .groupBy("order_booker_id", "day_ts")
-        .agg(
-            F.count("*").alias("visits"),
-            F.count_if(~F.col("_far") & ~F.col("_off")).alias("compliant_visits"),
-            F.bool_or("_far").alias("distance_breach"),
-            F.bool_or("_off").alias("time_breach"),
-        )
-        .select(
-            "order_booker_id",
-            F.to_date("day_ts").alias("date"),
-            "visits",
-            "compliant_visits",
-            "distance_breach",
-            "time_breach",
-            (F.col("distance_breach") | F.col("time_breach")).alias("flagged"),
-        )
-    )
-    log_dir = f"{out_dir.rstrip('/')}/updates"
+    outlets = read_source(spark, source_dir, "outlets")
+    out_dir = out_dir.rstrip("/")
     return (
-        flags.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: update_log.write_batch(batch, batch_id, log_dir))
-        .option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
+        stream_source(spark, source_dir, "visit_log", max_files)
+        .writeStream.foreachBatch(lambda batch, _batch_id: _add_visits(batch, outlets, out_dir, max_m, hours))
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
     )
 
 
 def read_visit_compliance(spark: SparkSession, out_dir: str) -> DataFrame:
-    cur = update_log.read_current(spark, f"{out_dir.rstrip('/')}/updates", COMPLIANCE_KEYS, parse_schema(COMPLIANCE))
-    return conform(cur, COMPLIANCE)
+    return conform(L.read_table(spark, f"{out_dir.rstrip('/')}/flags", parse_schema(COMPLIANCE)), COMPLIANCE)
 
 
 def _append_failed_visits(batch: DataFrame, target: str) -> None:
