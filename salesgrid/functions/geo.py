@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 # Mean Earth radius in metres used for haversine distances.
 EARTH_RADIUS_M = 6_371_000.0
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def coordinate(text: Column | str, limit: float) -> Column:
     """Parse coordinate text; NULL unless finite and within [-limit, limit]."""
     t = F.col(text) if isinstance(text, str) else text
-    v = F.trim(t).try_cast("double")
+    # A cast alone would also read Java's number suffixes, as in "24.8d".
+    v = F.when(F.trim(t).rlike(DECIMAL), F.trim(t).try_cast("double"))
     ok = v.isNotNull() & ~F.isnan(v) & (v >= -limit) & (v <= limit)
     return F.when(ok, v)
 

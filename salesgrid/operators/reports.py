@@ -352,16 +352,16 @@ def salesman_van_delivery(lines: DataFrame) -> DataFrame:
 
 def return_rate_by_outlet(lines: DataFrame) -> DataFrame:
     """Settled return value against settled sales value per outlet and
-    month; the rate is the returned share (0 when nothing was sold)."""
+    month; the rate is the returned share, NULL where returns meet no sales."""
     key = ["distribution_id", "customer_id", "year", "month"]
     settled = lines.where(F.col("is_settled"))
     sums = settled.groupBy(*key).agg(
         F.sum(F.when(F.col("is_sales"), F.col("net_amount"))).alias("sales_value"),
         F.sum(F.when(~F.col("is_sales"), F.col("net_amount"))).alias("return_value"),
     )
-    return sums.withColumn(
-        "return_rate", safe_div(F.abs(F.coalesce("return_value", F.lit(0))), F.col("sales_value"))
-    )
+    returned = F.abs(F.coalesce("return_value", F.lit(0)))
+    unmatched = (returned > 0) & (F.coalesce("sales_value", F.lit(0)) == 0)
+    return sums.withColumn("return_rate", F.when(~unmatched, safe_div(returned, F.col("sales_value"))))
 
 
 def booker_daily_scorecard(

@@ -149,9 +149,10 @@ def stock_cover_days(rows: DataFrame, lines: DataFrame, lo, hi, trailing_days: i
     pieces over the average daily settled pieces delivered in the
     ``trailing_days`` ending on the closing day.  NULL when nothing sold.
 
-    Each sales day can fall in the trailing window of at most two closing
-    days (its own month's and the next month's), so days are mapped to those
-    candidates and summed with an equi-join; there is no range join.
+    A sales day falls in the trailing window of the closing days of its own
+    month and of every later month that begins within ``trailing_days``.  Days are
+    mapped to those closing days and summed with an equi-join; there is no range
+    join.
     """
     lo_d, hi_d = as_date(lo), as_date(hi)
     by = ("distribution_id", "product_id")
@@ -159,13 +160,15 @@ def stock_cover_days(rows: DataFrame, lines: DataFrame, lo, hi, trailing_days: i
         *by, "year", "month", F.col("c_pieces").alias("closing_pieces")
     ).where(F.col("closing_pieces").isNotNull())
     d = F.col("delivery_date")
-    this_close = closing_day(d, lo, hi)
-    next_close = closing_day(F.add_months(F.trunc(d, "MM"), 1), lo, hi)
+    months = F.sequence(
+        F.trunc(d, "MM"), F.trunc(F.date_add(d, trailing_days - 1), "MM"), F.expr("INTERVAL 1 MONTH")
+    )
+    closes = F.array_distinct(F.transform(months, lambda m: closing_day(m, lo, hi)))
     daily = (
         lines.where(F.col("is_settled"))
         .groupBy(*by, "delivery_date")
         .agg(F.sum("total_pieces_delivered").alias("_pieces"))
-        .withColumn("_close", F.explode(F.array_distinct(F.array(this_close, next_close))))
+        .withColumn("_close", F.explode(closes))
         .where(
             (F.col("_close") >= d)
             & (F.col("_close") <= F.date_add(d, trailing_days - 1))

@@ -207,7 +207,8 @@ s AS (SELECT distribution_id, customer_id, year, month,
       FROM lines WHERE is_settled GROUP BY ALL)
 SELECT distribution_id, customer_id, year, month, CAST(sales_value AS DECIMAL(38,4)) AS sales_value,
   CAST(return_value AS DECIMAL(38,4)) AS return_value,
-  CASE WHEN sales_value IS NULL OR sales_value = 0 THEN 0.0
+  CASE WHEN coalesce(sales_value, 0) = 0 AND coalesce(return_value, 0) <> 0 THEN NULL
+       WHEN coalesce(sales_value, 0) = 0 THEN 0.0
        ELSE CAST(abs(coalesce(return_value, 0)) AS DOUBLE) / CAST(sales_value AS DOUBLE) END AS return_rate
 FROM s
 """

@@ -8,6 +8,7 @@ folder set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -49,12 +50,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only if unset."""
+    """The session's checkpoint folder.  Where none is set, a session on one
+    machine gets a fresh local one; a cluster must name a shared one."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir
     if not current:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="salesgrid-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
