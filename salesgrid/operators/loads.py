@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesgrid.operators.conform import parse_schema
+from salesgrid.session import work_dir
 from salesgrid.sources.tables import wall_clock
 
 
@@ -291,3 +292,66 @@ def load_new_keys(
         .parquet(path)
     )
     record_load(spark, path, first_id, ts, obs, window)
+
+
+def _numbered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row with a hash of its columns and its number among equal rows."""
+    line = F.xxhash64(*[F.col(c).isNull() for c in columns], *columns)
+    df = df.withColumn("_line", line)
+    return df.withColumn("_repeat", F.row_number().over(Window.partitionBy("_line").orderBy(F.lit(1))))
+
+
+def load_changed_days(
+    df: DataFrame, path: str, day_col: str, window: Column, loaded_at: dt.datetime | None = None
+) -> None:
+    """Make the days of ``window`` hold exactly the rows of ``df``, repeats counted.
+
+    Days that already agree are left alone.  A day with late, amended or
+    withdrawn rows is rewritten; its unchanged rows keep their id and load time.
+    So a repeated load gives the table that a fresh load would.  The new version
+    of all such days is staged in full, and its ids are logged, before any of them
+    is replaced: a load that stops in between hands out no id twice.
+    """
+    spark, columns = df.sparkSession, df.columns
+    schema = StructType([*df.schema.fields, *parse_schema("row_id bigint, loaded_at timestamp_ntz").fields])
+    existing = read_if_exists(spark, path, schema)
+    ts, first_id = load_timestamp(loaded_at), last_row_id(spark, path) + 1
+    if existing is None:
+        stamped, obs = stamp_rows(df, first_id - 1, ts)
+        stamped.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(path)
+        record_load(spark, path, first_id, ts, obs, window)
+        return
+    keys = [day_col, "_line", "_repeat"]
+    source = _numbered(df, columns)
+    loaded = _numbered(existing.where(window), columns).select(*keys, "row_id", "loaded_at")
+    differing = (
+        source.select(*keys, F.lit(True).alias("_there"))
+        .join(loaded, keys, "full")
+        .where(F.col("_there").isNull() | F.col("row_id").isNull())
+        .groupBy(day_col)
+        .agg(F.count("_there").alias("_added"))
+    )
+    days = [r[day_col] for r in differing.select(day_col).collect()]  # one for each changed day
+    if not days:
+        return
+    rows = source.where(F.col(day_col).isin(days)).join(loaded, keys, "left")
+    staged_path = work_dir(spark, "staged_days")
+    rows.select(
+        *columns,
+        F.coalesce("row_id", F.lit(first_id) + F.monotonically_increasing_id()).alias("row_id"),
+        F.coalesce("loaded_at", wall_clock(ts)).alias("loaded_at"),
+    ).write.parquet(staged_path)
+    staged = read_table(spark, staged_path, schema)
+    last = staged.agg(F.max("row_id")).first()[0]
+    if last is not None and last >= first_id:
+        spark.createDataFrame([(ts, first_id, last)], LOAD_LOG).write.mode("append").parquet(_load_log(path))
+    overwrite_partitions(staged, path, [day_col])
+    present = {r[0] for r in staged.select(day_col).distinct().collect()}
+    drop_partitions(spark, path, schema, day_col, [d for d in days if d not in present])
+
+
+def drop_withdrawn_days(df: DataFrame, path: str, day_col: str, window: Column) -> None:
+    """Remove the loaded days of ``window`` that ``df`` has no rows for."""
+    loaded = read_table(df.sparkSession, path, df.schema).where(window).select(day_col).distinct()
+    gone = [r[0] for r in loaded.join(df.select(day_col).distinct(), day_col, "left_anti").collect()]
+    drop_partitions(df.sparkSession, path, df.schema, day_col, gone)

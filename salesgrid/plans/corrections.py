@@ -25,7 +25,6 @@ from salesgrid.operators import dimensions as D
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
 from salesgrid.operators.conform import conform, parse_schema
-from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
 from salesgrid.plans.loads import load_sales_window
 from salesgrid.session import ensure_checkpoint_dir, work_dir
 from salesgrid.sources import Sources, scan_window
@@ -163,7 +162,7 @@ def sales_fact_layout_rewrite(
     the fact is first loaded from the source over the whole history."""
     if fact_path is None:
         fact_path = work_dir(spark, "fact_secondary_sales")
-        load_sales_window(spark, source_dir, fact_path, HISTORY_START, HISTORY_END)
+        load_sales_window(spark, source_dir, fact_path, None, None)
     out = rewrite_layout(spark, fact_path, target or work_dir(spark, "fact_secondary_sales_layout"))
     return conform(out, FX.SALES_FACT_COLUMNS)
 

@@ -1,7 +1,9 @@
 """Fact load jobs.
 
-Windowed loads append rows whose key is not yet in the target's window
-partitions, so reruns and restarts after a stop add nothing twice.  Snapshot
+Without ``lo`` and ``hi`` a load covers every dated row of its source.  Sales and
+primary loads rewrite the days that differ from the source, so late and amended
+lines arrive and reruns change nothing.  Plans and visits have ids of their own;
+their loads append those not yet in the window.  Snapshot
 and monthly loads replace whole partitions.  Each job writes to ``target``
 (a fresh folder under the session's checkpoint folder when none is given) and
 returns the loaded window read back.
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
 from salesgrid.operators.conform import conform, parse_schema
-from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources, scan_window
 from salesgrid.sources.tables import as_date, wall_clock
@@ -25,7 +26,12 @@ from salesgrid.sources.tables import as_date, wall_clock
 
 
 def _in_window(col: str, lo, hi):
-    return (F.col(col) >= F.lit(as_date(lo))) & (F.col(col) <= F.lit(as_date(hi)))
+    inside = F.col(col).isNotNull()
+    if lo is not None:
+        inside &= F.col(col) >= F.lit(as_date(lo))
+    if hi is not None:
+        inside &= F.col(col) <= F.lit(as_date(hi))
+    return inside
 
 
 def write_sales_window(
@@ -36,12 +42,11 @@ def write_sales_window(
     hi,
     loaded_at: dt.datetime | None = None,
 ) -> None:
-    """Append the window's invoice lines to the sales fact at ``target``,
-    partitioned by delivery date, skipping invoice-product keys already
-    loaded in those days."""
+    """Bring the sales fact at ``target``, partitioned by delivery date, in line
+    with the window's invoice lines; lines already loaded are skipped."""
     window_rows = scan_window(sales_dump, "delivery_date", lo, hi)
     fact = conform(FX.secondary_sales_fact(window_rows, product_master), FX.SALES_FACT_COLUMNS)
-    L.load_new_keys(fact, target, "delivery_date", FX.SALES_FACT_KEY, _in_window("delivery_date", lo, hi), loaded_at)
+    L.load_changed_days(fact, target, "delivery_date", _in_window("delivery_date", lo, hi), loaded_at)
 
 
 def load_sales_window(
@@ -53,7 +58,7 @@ def load_sales_window(
 
 
 def secondary_sales_daily_load(
-    spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END, target: str | None = None
+    spark: SparkSession, source_dir: str, lo=None, hi=None, target: str | None = None
 ) -> DataFrame:
     """Rolling-window load of invoice lines into the sales fact."""
     target = target or work_dir(spark, "fact_secondary_sales")
@@ -62,12 +67,8 @@ def secondary_sales_daily_load(
     return conform(loaded, FX.SALES_FACT_COLUMNS)
 
 
-# Descriptive columns of the primary ledger: with type they identify a row.
-PRIMARY_KEY = FX.PRIMARY_GROUP
-
-
 def primary_orders_daily_load(
-    spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END, target: str | None = None
+    spark: SparkSession, source_dir: str, lo=None, hi=None, target: str | None = None
 ) -> DataFrame:
     """Load orders and returns created in [lo, hi] into the signed primary
     ledger, partitioned by creation date."""
@@ -75,7 +76,7 @@ def primary_orders_daily_load(
     src = Sources(spark, source_dir)
     window_rows = scan_window(src.primary_lines, "created_on", lo, hi)
     ledger = conform(FX.primary_ledger(window_rows, src.product_master), FX.PRIMARY_COLUMNS)
-    L.load_new_keys(ledger, target, "created_date", PRIMARY_KEY, _in_window("created_date", lo, hi))
+    L.load_changed_days(ledger, target, "created_date", _in_window("created_date", lo, hi))
     loaded = L.read_table(spark, target, parse_schema(FX.PRIMARY_COLUMNS)).where(_in_window("created_date", lo, hi))
     return conform(loaded, FX.PRIMARY_COLUMNS)
 
@@ -99,6 +100,7 @@ def stock_snapshot_daily_load(
     )
     fact = conform(FX.stock_fact(rows, src.product_master), FX.STOCK_COLUMNS)
     L.overwrite_partitions(fact, target, ["snapshot_date"])
+    L.drop_withdrawn_days(fact, target, "snapshot_date", F.col("snapshot_date") >= F.lit(start))
     loaded = L.read_table(spark, target, parse_schema(FX.STOCK_COLUMNS)).where(F.col("snapshot_date") >= F.lit(start))
     return conform(loaded, FX.STOCK_COLUMNS)
 
@@ -153,7 +155,7 @@ def primary_targets_monthly_load(
 
 
 def route_plan_daily_load(
-    spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END, target: str | None = None
+    spark: SparkSession, source_dir: str, lo=None, hi=None, target: str | None = None
 ) -> DataFrame:
     """Load plans created in [lo, hi] into the route-plan fact, partitioned
     by creation date and keyed on visit date; route ids already loaded are
@@ -167,7 +169,7 @@ def route_plan_daily_load(
 
 
 def failed_visits_daily_load(
-    spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END, target: str | None = None
+    spark: SparkSession, source_dir: str, lo=None, hi=None, target: str | None = None
 ) -> DataFrame:
     """Load no-sale visits recorded in [lo, hi] into the failed-visit fact,
     partitioned by creation date; visit ids already loaded are skipped."""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from salesgrid.operators import loads as L
 from salesgrid.plans import coverage, dimensions, loads
-from salesgrid.plans.defaults import HISTORY_START
 from salesgrid.session import work_dir
 from salesgrid.sources.tables import as_date
 
@@ -59,7 +58,7 @@ def run_refresh(
     window.
     """
     as_of_d = as_date(as_of)
-    lo = as_date(HISTORY_START) if lookback_days is None else as_of_d - dt.timedelta(days=lookback_days)
+    lo = None if lookback_days is None else as_of_d - dt.timedelta(days=lookback_days)
     base = warehouse.rstrip("/")
     log_path = f"{base}/_run_log"
     done = set()
@@ -74,7 +73,7 @@ def run_refresh(
         table = f"{base}/{step}"
         rows = job(spark, source_dir, table).count()
         entry = spark.createDataFrame(
-            [(as_of_d, step, table, rows, dt.datetime.now().replace(microsecond=0))], RUN_LOG
+            [(as_of_d, step, table, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))], RUN_LOG
         )
         entry.write.mode("append").parquet(log_path)
     return L.read_table(spark, log_path).where(F.col("run_date") == F.lit(as_of_d))

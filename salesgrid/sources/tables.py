@@ -67,20 +67,25 @@ def wall_clock(value: dt.datetime | dt.date, type_name: str = "timestamp_ntz") -
     return F.lit(value.isoformat(sep=" ")).cast(type_name)
 
 
-def scan_window(df: DataFrame, col: str, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
-    """Rows whose date (timestamps cut to the day) lies in [lo, hi].
+def scan_window(df: DataFrame, col: str, lo: str | dt.date | None, hi: str | dt.date | None) -> DataFrame:
+    """Rows whose date (timestamps cut to the day) lies in [lo, hi]; a bound
+    that is None does not limit, but rows without a date never qualify.
 
     The filter is a half-open range on the bare column, so Parquet row-group
     statistics and partition pruning both apply.
     """
-    lo_d, hi_d = as_date(lo), as_date(hi) + dt.timedelta(days=1)
     c: Column = F.col(col)
-    if dict(df.dtypes)[col].startswith("timestamp"):
-        lo_v = wall_clock(lo_d, dict(df.dtypes)[col])
-        hi_v = wall_clock(hi_d, dict(df.dtypes)[col])
-    else:
-        lo_v, hi_v = F.lit(lo_d), F.lit(hi_d)
-    return df.where((c >= lo_v) & (c < hi_v))
+    kind = dict(df.dtypes)[col]
+
+    def bound(day: dt.date) -> Column:
+        return wall_clock(day, kind) if kind.startswith("timestamp") else F.lit(day)
+
+    df = df.where(c.isNotNull())
+    if lo is not None:
+        df = df.where(c >= bound(as_date(lo)))
+    if hi is not None:
+        df = df.where(c < bound(as_date(hi) + dt.timedelta(days=1)))
+    return df
 
 
 class Sources:

@@ -39,11 +39,17 @@ def _state(df):
     return sorted((r.invoice_code, r.status) for r in df.collect())
 
 
-def test_window_load_skips_loaded_keys(spark, tmp_path):
+def test_repeated_load_equals_a_fresh_one(spark, tmp_path):
     fact, new = _loaded(spark, tmp_path)
-    load_sales_window(spark, new, fact, FEB1, FEB2)
-    got = _state(spark.read.parquet(fact))
-    assert got == [("I0", "Settled"), ("I1", "Pending"), ("I2", "Settled"), ("I3", "Settled")]
+    before = {r.invoice_code: r.row_id for r in spark.read.parquet(fact).collect()}
+    load_sales_window(spark, new, fact, None, None)
+    rows = spark.read.parquet(fact)
+    assert _state(rows) == [("I0", "Settled"), ("I1", "Settled"), ("I3", "Settled")]
+    after = {r.invoice_code: r.row_id for r in rows.collect()}
+    assert after["I0"] == before["I0"]
+    assert len({*before.values(), *after.values()}) == 5  # amended and new lines have ids of their own
+    load_sales_window(spark, new, fact, None, None)
+    assert {r.invoice_code: r.row_id for r in spark.read.parquet(fact).collect()} == after
 
 
 def test_detect_and_merge(spark, tmp_path):
@@ -80,8 +86,8 @@ def test_row_ids_increase_across_loads(spark, tmp_path):
     load_sales_window(spark, new, fact, FEB1, FEB2)
     later = {r.invoice_code: r.row_id for r in spark.read.parquet(fact).collect()}
     assert len(set(later.values())) == len(later)
-    assert later["I3"] > max(first.values())
-    assert {k: later[k] for k in first} == first
+    assert min(later["I1"], later["I3"]) > max(first.values())  # an amended and a new line
+    assert later["I0"] == first["I0"]
 
 
 def test_empty_first_load_then_real_load(spark, tmp_path):
