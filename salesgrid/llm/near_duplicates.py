@@ -135,7 +135,7 @@ def _confirmed(members: DataFrame, texts: DataFrame, words: int, similarity: flo
         return pd.DataFrame(edges, columns=["a", "b"])
 
     return (
-        paired.join(texts.hint("merge"), "node")
+        paired.join(texts, "node")
         .withColumn("task", F.pmod("unit", F.lit(tasks)))
         .groupBy("task")
         .applyInPandas(compare, "a bigint, b bigint")
@@ -214,9 +214,9 @@ def document_links(
     )
     members = _table_members(classes, tables)
     candidates = members.select("node").distinct().join(classes.select("node", "row_key"), "node")
-    # The one step that moves texts; planned alike at every size.
+    # The one step that moves texts.
     texts = materialise(
-        docs.select("row_key", "body").hint("merge").join(candidates, "row_key").select("node", "body"),
+        docs.select("row_key", "body").join(candidates, "row_key").select("node", "body"),
         "near-duplicate-texts",
     )
 
