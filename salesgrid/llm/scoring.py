@@ -66,13 +66,13 @@ def _refitted(pieces: Pieces, words: DataFrame) -> Pieces:
     """One pass of expectation maximisation over all training words."""
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        used = np.zeros(len(pieces.hashes))
+        used = np.zeros(len(pieces.log_p))
         for batch in batches:
             used += pieces.expected_counts(batch["word"].tolist(), np.ones(len(batch)))
         yield pd.DataFrame({"piece": np.arange(len(used)), "used": used})
 
     rows = words.where("uses > 0").select("word").mapInPandas(expect, "piece int, used double")
-    total = np.zeros(len(pieces.hashes))
+    total = np.zeros(len(pieces.log_p))
     for row in rows.groupBy("piece").agg(F.sum("used").alias("used")).collect():  # one for each piece
         total[row["piece"]] = row["used"]
     return pieces.refitted(total)

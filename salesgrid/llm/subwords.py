@@ -9,70 +9,84 @@ are worked through together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from salesgrid.llm.tokens import BYTE_LEVEL
-from salesgrid.llm.words import mix
 
-_STEP = np.uint64(0x100000001B3)
+_STEP = 0x100000001B3
+_MASK = 0xFFFFFFFFFFFFFFFF
 _CELLS = 2_000_000  # bytes of words handled at once
 
 
+def _extended(value, byte):
+    """The hash of a byte string that grows by one byte, for numbers and arrays."""
+    return ((value ^ (byte + 1)) * _STEP) & _MASK
+
+
 @dataclass
 class Pieces:
-    """Subwords by hash, with the natural logarithm of their probabilities.
-    ``last`` is the hash's lowest bit: whether the piece ends a word."""
+    """Subwords with the natural logarithm of their probabilities.
+
+    ``prefixes`` holds the hashes of all their beginnings, sorted; ``inner`` and
+    ``last`` say which piece each of them is within a word and at its end, or -1.
+    """
 
-    hashes: np.ndarray
     log_p: np.ndarray
-    longest: int
+    prefixes: np.ndarray
+    inner: np.ndarray
+    last: np.ndarray
 
     @classmethod
     def of_vocabulary(cls, path: str) -> Pieces:
         """The pieces of a byte-level vocabulary with word ends.  Lower ids were
         merged earlier; they start out as the likelier ones, by Zipf's law."""
         to_byte = {chr(c): b for b, c in BYTE_LEVEL.items()}
-        hashes, weights, longest = [], [], 1
-        for piece, rank in Tokenizer.from_file(path).get_vocab(with_added_tokens=True).items():
-            last = piece.endswith("</w>")
+        weights: dict[tuple[bytes, bool], float] = {}
+        vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
+        for piece, rank in sorted(vocabulary.items(), key=lambda item: item[1]):
             text = piece.removesuffix("</w>")
-            if text.startswith("<|") and len(text) > 4:
+            if not text or text.startswith("<|") and len(text) > 4:
                 continue  # special tokens are no text
             data = bytes(to_byte.get(c, ord(c) & 0xFF) for c in text)
-            value = np.zeros(1, np.uint64)
+            weights.setdefault((data, piece.endswith("</w>")), 1 / (rank + 100))
+        return cls.of_weights(weights)
+
+    @classmethod
+    def of_weights(cls, weights: dict[tuple[bytes, bool], float]) -> Pieces:
+        """Pieces by their bytes and whether they end a word."""
+        found: dict[int, list[int]] = {}
+        for number, (data, last) in enumerate(weights):
+            value = 0
             for byte in data:
-                value = cls.extended(value, np.array([byte]))
-            hashes.append(cls.final(value, last)[0])
-            weights.append(1 / (rank + 100))
-            longest = max(longest, len(data))
-        hashes, first = np.unique(np.array(hashes, np.uint64), return_index=True)
-        weights = np.array(weights)[first]
-        return cls(hashes, np.log(weights / weights.sum()), longest)
-
-    @staticmethod
-    def extended(hashes: np.ndarray, column: np.ndarray) -> np.ndarray:
-        """The hashes of byte strings that grow by one byte each."""
-        return (hashes ^ (column.astype(np.uint64) + np.uint64(1))) * _STEP
-
-    @staticmethod
-    def final(values: np.ndarray, last: bool) -> np.ndarray:
-        return (mix(values) & ~np.uint64(1)) | np.uint64(last)
+                value = _extended(value, byte)
+                found.setdefault(value, [-1, -1])
+            found[value][last] = number
+        prefixes = np.array(sorted(found), np.uint64)
+        inner, last = np.array([found[p] for p in prefixes.tolist()]).T
+        likely = np.array(list(weights.values()))
+        return cls(np.log(likely / likely.sum()), prefixes, inner.copy(), last.copy())
 
     def _edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """Start, end, rows and pieces of every lattice edge, by start."""
-        length = words.shape[1]
+        """Start, end, rows and pieces of every lattice edge, by start.  A row is
+        followed only as long as some piece begins with its bytes."""
+        columns = words.T.astype(np.uint64)
+        length = len(columns)
         for start in range(length):
-            value = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(length, start + self.longest) + 1):
-                value = self.extended(value, words[:, end - 1])
-                wanted = self.final(value, end == length)
-                place = np.searchsorted(self.hashes, wanted).clip(max=len(self.hashes) - 1)
-                rows = np.flatnonzero(self.hashes[place] == wanted)
-                if len(rows):
-                    yield start, end, rows, place[rows]
+            rows, value = np.arange(len(words)), np.zeros(len(words), np.uint64)
+            for end in range(start + 1, length + 1):
+                value = _extended(value, columns[end - 1][rows])
+                place = np.searchsorted(self.prefixes, value).clip(max=len(self.prefixes) - 1)
+                begun = self.prefixes[place] == value
+                rows, value, place = rows[begun], value[begun], place[begun]
+                if not len(rows):
+                    break
+                pieces = (self.last if end == length else self.inner)[place]
+                whole = pieces >= 0
+                if whole.any():
+                    yield start, end, rows[whole], pieces[whole]
 
     def _forward(self, words: np.ndarray, edges) -> np.ndarray:
         reach = np.full((words.shape[1] + 1, len(words)), -np.inf)
@@ -90,7 +104,7 @@ class Pieces:
 
     def expected_counts(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in the words, over all segmentations."""
-        used = np.zeros(len(self.hashes))
+        used = np.zeros(len(self.log_p))
         for members, block in _by_length(words):
             edges = list(self._edges(block))
             forward = self._forward(block, edges)
@@ -108,7 +122,7 @@ class Pieces:
         """The pieces with probabilities in proportion to their use.  The
         smoothing keeps every byte, and so every word, possible."""
         weights = used + smoothing
-        return Pieces(self.hashes, np.log(weights / weights.sum()), self.longest)
+        return replace(self, log_p=np.log(weights / weights.sum()))
 
 
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -79,14 +79,7 @@ def test_line_index_finds_members_only():
 
 def test_lattice_sums_over_all_segmentations():
     vocabulary = {(b"a", False): 0.2, (b"b", False): 0.1, (b"ab", False): 0.2, (b"a", True): 0.1, (b"b", True): 0.2, (b"ab", True): 0.2}
-    hashes = []
-    for (text, last) in vocabulary:
-        value = np.zeros(1, np.uint64)
-        for byte in text:
-            value = Pieces.extended(value, np.array([byte]))
-        hashes.append(Pieces.final(value, last)[0])
-    order = np.argsort(hashes)
-    pieces = Pieces(np.array(hashes)[order], np.log(np.array(list(vocabulary.values())))[order], 2)
+    pieces = Pieces.of_weights(vocabulary)
 
     def brute(word):
         whole = vocabulary.get((word, True), 0)
