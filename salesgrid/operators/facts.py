@@ -79,33 +79,61 @@ PRIMARY_COLUMNS = (
 )
 
 
-def primary_ledger(primary_lines: DataFrame, product_master: DataFrame) -> DataFrame:
-    """One signed movement ledger of manufacturer orders and returns.
+def counted_primary_lines(primary_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order and return lines that count, of known products, with ``invoice_date``,
+    ``type`` and ``_sign`` (-1 for returns).
 
     Orders count when auto-dispatched and neither Rejected nor InTransit, or
-    when manual and still PO; a NULL flag or status drops the line.  Returns
-    all count, with every sum negated and the invoice date falling back to
-    the return date.  Lines are summed per distinct combination of the
-    descriptive columns.
+    when manual and still PO; a NULL flag or status drops the line.  Returns all
+    count; their invoice date falls back to the return date.
     """
-    product = product_master.select("product_id", "unit_per_carton", "unit_weight", "tonnage_factor")
     status = norm("stock_status")
-    is_order = F.col("doc_kind") == "Order"
     is_return = F.col("doc_kind") == "Return"
     auto = F.col("is_auto_da")
-    keep_order = is_order & (
+    keep_order = (F.col("doc_kind") == "Order") & (
         (auto & ~status.isin("rejected", "intransit")) | (~auto & (status == "po"))
     )
-    lines = primary_lines.where(F.coalesce(keep_order, F.lit(False)) | is_return).join(product, "product_id", "inner")
+    lines = primary_lines.where(F.coalesce(keep_order, F.lit(False)) | is_return).join(products, "product_id", "inner")
+    return lines.withColumns(
+        {
+            "invoice_date": F.when(is_return, F.coalesce("manufacturer_invoice_date", "return_date")).otherwise(
+                F.col("manufacturer_invoice_date")
+            ),
+            "type": F.when(is_return, F.lit("Return")).otherwise(F.lit("Sales")),
+            "_sign": F.when(is_return, F.lit(-1)).otherwise(F.lit(1)),
+        }
+    )
+
+
+PRIMARY_AMOUNTS = ("value_without_tax", "gst_value", "total_tax", "total_value_with_tax")
+
+
+def primary_tax_and_value(primary_lines: DataFrame, product_master: DataFrame) -> DataFrame:
+    """Value and tax sums of the counted lines per distributor, invoice month and
+    movement type, returns negated."""
+    lines = counted_primary_lines(primary_lines, product_master.select("product_id"))
+    return lines.groupBy(
+        "distribution_id", F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month"), "type"
+    ).agg(
+        *[F.sum(F.col(c) * F.col("_sign")).alias(c) for c in PRIMARY_AMOUNTS],
+        F.sum(F.coalesce("to_percentage_value", F.lit(0)) * F.col("_sign")).alias("to_percentage_value"),
+    )
+
+
+def primary_ledger(primary_lines: DataFrame, product_master: DataFrame) -> DataFrame:
+    """One signed movement ledger of manufacturer orders and returns.
+
+    Returns have every sum negated.  Lines are summed per distinct combination
+    of the descriptive columns.
+    """
+    product = product_master.select("product_id", "unit_per_carton", "unit_weight", "tonnage_factor")
+    lines = counted_primary_lines(primary_lines, product)
     pack0 = F.coalesce(F.col("unit_per_carton"), F.lit(0))
     pieces = F.coalesce(F.col("cartons"), F.lit(0)) * pack0 + F.coalesce(F.col("pieces"), F.lit(0))
     kg = pieces.cast("double") * F.coalesce(F.col("unit_weight"), F.lit(0)).cast("double") / F.lit(1000.0)
-    sign = F.when(is_return, F.lit(-1)).otherwise(F.lit(1))
     shaped = lines.select(
         "distribution_id",
-        F.when(is_return, F.coalesce("manufacturer_invoice_date", "return_date"))
-        .otherwise(F.col("manufacturer_invoice_date"))
-        .alias("invoice_date"),
+        "invoice_date",
         "return_date",
         "stock_type",
         "stock_status",
@@ -119,8 +147,8 @@ def primary_ledger(primary_lines: DataFrame, product_master: DataFrame) -> DataF
         "invoice_price_case",
         "retail_price_case",
         "consumer_price_case",
-        F.when(is_return, F.lit("Return")).otherwise(F.lit("Sales")).alias("type"),
-        sign.alias("_sign"),
+        "type",
+        "_sign",
         pieces.cast("long").alias("_pieces"),
         cases(pieces, "unit_per_carton").alias("_cases"),
         kg.alias("_kg"),
