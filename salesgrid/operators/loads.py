@@ -3,9 +3,9 @@ idempotent fact loads, partition replacement and key checks.
 
 Tables are Parquet folders, facts partitioned by a date so that windowed
 loads, corrections and queries touch only their days.  Every load is safe to
-rerun: appends skip keys already present, replacements rewrite whole
-partitions, and Spark's commit protocol publishes a job's files only when the
-job succeeds, so a stopped run leaves nothing half-visible.
+rerun: appends skip keys already present, and Spark publishes a job's files only
+when the job succeeds.  Replacements rewrite whole tables or partitions from a
+staged copy; one that is stopped while it copies must run again.
 """
 
 from __future__ import annotations
@@ -60,9 +60,22 @@ def schema_of(df: DataFrame, columns: Sequence[str]) -> StructType:
     return StructType([df.schema[c] for c in columns])
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written in full to the shared work folder and read back.  Rows that
+    fail to compute stop a load here, before it touches its table."""
+    path = work_dir(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
-    """Replace the whole table at ``path`` with ``df`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the whole table at ``path`` with ``df`` and read it back.
+
+    The new version is complete in the work folder before the old one goes, so a
+    refresh that fails leaves the table as it was.  Only the copy into place is
+    not atomic: a session that ends during it must refresh again.
+    """
+    staged(df).write.mode("overwrite").parquet(path)
     return read_table(df.sparkSession, path, df.schema)
 
 
@@ -200,14 +213,37 @@ def _load_log(path: str) -> str:
     return f"{path.rstrip('/')}/_load_log"
 
 
+def _log_ids(spark: SparkSession, path: str, loaded_at: dt.datetime, first_id: int, last_id: int | None) -> None:
+    spark.createDataFrame([(loaded_at, first_id, last_id)], LOAD_LOG).write.mode("append").parquet(_load_log(path))
+
+
 def last_row_id(spark: SparkSession, path: str) -> int:
-    """The highest row id handed out so far, from the table's small load
-    log (never a scan of the table itself)."""
+    """The highest row id handed out so far, from the table's small load log.
+
+    Only after a load that stopped before it logged its last id are the table's
+    rows from that load's first id on searched, once.
+    """
     log = _load_log(path)
     if not table_exists(spark, log):
         return 0
-    v = spark.read.parquet(log).agg(F.max("last_id")).collect()[0][0]
-    return int(v or 0)
+    loads = spark.read.parquet(log).groupBy("first_id").agg(
+        F.max("last_id").alias("last_id"), (F.count(F.lit(1)) > 2 * F.count("last_id")).alias("open")
+    )
+    last, first_open = loads.agg(F.max("last_id"), F.min(F.when(F.col("open"), F.col("first_id")))).first()
+    if first_open is not None:
+        rows = read_table(spark, path, parse_schema("row_id bigint")).where(F.col("row_id") >= first_open)
+        found = rows.agg(F.max("row_id")).first()[0] or first_open - 1
+        _log_ids(spark, path, load_timestamp(None), first_open, found)
+        last = max(last or 0, found)
+    return int(last or 0)
+
+
+def reserve_ids(spark: SparkSession, path: str, loaded_at: dt.datetime) -> int:
+    """The first id of a load that is about to write.  The log holds it without
+    a last id until ``record_load`` adds that."""
+    first_id = last_row_id(spark, path) + 1
+    _log_ids(spark, path, loaded_at, first_id, None)
+    return first_id
 
 
 def load_timestamp(loaded_at: dt.datetime | None) -> dt.datetime:
@@ -252,12 +288,10 @@ def record_load(
     obs: Observation,
     written: Column | None = None,
 ) -> None:
-    """Append this load's id range to the table's load log."""
+    """Append this load's id range to the table's load log; it closes the
+    reservation of ``reserve_ids``."""
     max_id = observed_max_id(spark, path, loaded_at, obs, written if written is not None else F.lit(True))
-    if max_id is not None:
-        spark.createDataFrame([(loaded_at, first_id, int(max_id))], LOAD_LOG).write.mode("append").parquet(
-            _load_log(path)
-        )
+    _log_ids(spark, path, loaded_at, first_id, first_id - 1 if max_id is None else int(max_id))
 
 
 def load_new_keys(
@@ -283,7 +317,7 @@ def load_new_keys(
         existing_keys = existing.select(*keys).distinct()
         df = df.join(existing_keys, null_safe_on(df, existing_keys, keys), "left_anti")
     ts = load_timestamp(loaded_at)
-    first_id = last_row_id(spark, path) + 1
+    first_id = reserve_ids(spark, path, ts)
     stamped, obs = stamp_rows(df, first_id - 1, ts)
     (
         stamped.hint("rebalance", partition_col)
@@ -315,8 +349,9 @@ def load_changed_days(
     spark, columns = df.sparkSession, df.columns
     schema = StructType([*df.schema.fields, *parse_schema("row_id bigint, loaded_at timestamp_ntz").fields])
     existing = read_if_exists(spark, path, schema)
-    ts, first_id = load_timestamp(loaded_at), last_row_id(spark, path) + 1
+    ts = load_timestamp(loaded_at)
     if existing is None:
+        first_id = reserve_ids(spark, path, ts)
         stamped, obs = stamp_rows(df, first_id - 1, ts)
         stamped.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(path)
         record_load(spark, path, first_id, ts, obs, window)
@@ -334,6 +369,7 @@ def load_changed_days(
     days = [r[day_col] for r in differing.select(day_col).collect()]  # one for each changed day
     if not days:
         return
+    first_id = reserve_ids(spark, path, ts)
     rows = source.where(F.col(day_col).isin(days)).join(loaded, keys, "left")
     staged_path = work_dir(spark, "staged_days")
     rows.select(
@@ -341,12 +377,11 @@ def load_changed_days(
         F.coalesce("row_id", F.lit(first_id) + F.monotonically_increasing_id()).alias("row_id"),
         F.coalesce("loaded_at", wall_clock(ts)).alias("loaded_at"),
     ).write.parquet(staged_path)
-    staged = read_table(spark, staged_path, schema)
-    last = staged.agg(F.max("row_id")).first()[0]
-    if last is not None and last >= first_id:
-        spark.createDataFrame([(ts, first_id, last)], LOAD_LOG).write.mode("append").parquet(_load_log(path))
-    overwrite_partitions(staged, path, [day_col])
-    present = {r[0] for r in staged.select(day_col).distinct().collect()}
+    changed = read_table(spark, staged_path, schema)
+    last = changed.agg(F.max("row_id")).first()[0]
+    _log_ids(spark, path, ts, first_id, max(last or 0, first_id - 1))
+    overwrite_partitions(changed, path, [day_col])
+    present = {r[0] for r in changed.select(day_col).distinct().collect()}
     drop_partitions(spark, path, schema, day_col, [d for d in days if d not in present])
 
 

@@ -67,7 +67,7 @@ def reload_range(
     fresh = source_fact_rows(spark, source_dir, lo, hi)
     new_days = _days(fresh)
     ts = L.load_timestamp(loaded_at)
-    first_id = L.last_row_id(spark, fact_path) + 1
+    first_id = L.reserve_ids(spark, fact_path, ts)
     stamped, obs = L.stamp_rows(fresh, first_id - 1, ts)
     if new_days:
         L.overwrite_partitions(stamped.select(*schema.fieldNames()), fact_path, ["delivery_date"])
@@ -123,7 +123,7 @@ def merge_changes(
     in_days = F.col("delivery_date").isin(sorted(days))
     kept = fact.where(in_days).join(changed_keys, L.null_safe_on(fact, changed_keys, keys), "left_anti")
     ts = L.load_timestamp(loaded_at)
-    first_id = L.last_row_id(spark, fact_path) + 1
+    first_id = L.reserve_ids(spark, fact_path, ts)
     added, obs = L.stamp_rows(changes, first_id - 1, ts)
     staged = kept.select(*schema.fieldNames()).unionByName(added.select(*schema.fieldNames())).checkpoint()
     filled = _days(staged)

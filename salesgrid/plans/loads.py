@@ -133,7 +133,7 @@ def booker_targets_monthly_load(
     rows = FX.booker_targets(_month_filter(src.monthly_targets, year, month), src.product_master, src.batch_prices)
     fact = conform(FX.booker_target_fact(rows, src.product_master), FX.BOOKER_TARGET_COLUMNS)
     schema = parse_schema(FX.BOOKER_TARGET_COLUMNS)
-    L.replace_partition(fact, target, schema, {"target_year": year, "target_month": month})
+    L.replace_partition(L.staged(fact), target, schema, {"target_year": year, "target_month": month})
     loaded = _month_filter(L.read_table(spark, target, schema), year, month)
     return conform(loaded, FX.BOOKER_TARGET_COLUMNS)
 
@@ -149,7 +149,7 @@ def primary_targets_monthly_load(
     rows = FX.distributor_targets(_month_filter(src.monthly_targets, year, month), src.product_master)
     fact = conform(FX.primary_target_fact(rows, src.product_master), FX.PRIMARY_TARGET_COLUMNS)
     schema = parse_schema(FX.PRIMARY_TARGET_COLUMNS)
-    L.replace_partition(fact, target, schema, {"target_year": year, "target_month": month})
+    L.replace_partition(L.staged(fact), target, schema, {"target_year": year, "target_month": month})
     loaded = _month_filter(L.read_table(spark, target, schema), year, month)
     return conform(loaded, FX.PRIMARY_TARGET_COLUMNS)
 
