@@ -159,18 +159,25 @@ def batch_attributes(batch_prices: DataFrame) -> DataFrame:
 
 
 def sales_by_batch_expiry(lines: DataFrame, batch_prices: DataFrame) -> DataFrame:
-    """Settled sales by the expiry month and tax type of the batch sold."""
-    attrs = batch_attributes(batch_prices)
-    matched = (
+    """Settled sales by the expiry month and tax type of the batch sold.
+
+    Lines are summed per product and batch code before the batch lookup, so lines
+    without a code don't pile up on one join key.
+    """
+    sold = (
         lines.where(F.col("is_settled"))
-        .withColumn("_code", norm("batch_code"))
-        .join(attrs, ["product_id", "_code"], "left")
-    )
-    return matched.groupBy(
-        F.year("expiry_date").alias("expiry_year"),
-        F.month("expiry_date").alias("expiry_month"),
-        F.upper(F.trim("tax_description")).alias("tax_description"),
-    ).agg(F.sum("net_amount").alias("value"), F.sum("total_pieces_delivered").alias("pieces"))
+        .groupBy("product_id", norm("batch_code").alias("_code"))
+        .agg(F.sum("net_amount").alias("value"), F.sum("total_pieces_delivered").alias("pieces"))
+    )
+    return (
+        sold.join(batch_attributes(batch_prices), ["product_id", "_code"], "left")
+        .groupBy(
+            F.year("expiry_date").alias("expiry_year"),
+            F.month("expiry_date").alias("expiry_month"),
+            F.upper(F.trim("tax_description")).alias("tax_description"),
+        )
+        .agg(F.sum("value").alias("value"), F.sum("pieces").alias("pieces"))
+    )
 
 
 def rollup_measures(distinct_col: str, alias: str):
