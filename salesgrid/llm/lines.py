@@ -1,17 +1,21 @@
 """Removing lines that many documents share.
 
 Every line has a key: its text without white space at the ends and with A-Z in
-lower case.  The keys' hashes are counted over all documents.  Those of two or
-more documents go into sharded minimal perfect hash tables, which place each
+lower case.  The keys' hashes are counted over all documents.  Those found in
+enough documents go into sharded minimal perfect hash tables, which place each
 hash in a compact array of fingerprints and one of counts, about 13 bytes a
-line in all.  Documents probe these arrays with their lines' hashes, packed by
-shard; no line text is shuffled or joined.  A shard with a very common line
-gets many probes, which are spread over several copies of its arrays.
+line in all.  Documents probe these arrays; no line text is shuffled or joined.
+
+As long as the tables are small, every task holds all of them and texts stay
+where they are read.  Beyond that, the hashes of a document's lines go to the
+shards, packed, and its lines to drop come back to it.  A shard with a very common
+line gets many probes, which are spread over several copies of its arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,8 @@ from salesgrid.sources.tables import read_source
 # Line hashes in one shard, and probes (line uses) that one task answers, about.
 SHARD_LINES = 100_000
 TASK_PROBES = 500_000
+# Shared lines up to which every task holds all tables, 13 MB in all.
+HELD_LINES = 1_000_000
 
 
 class LineIndex:
@@ -41,6 +47,17 @@ class LineIndex:
     def __init__(self, widths: np.ndarray, bits: np.ndarray, fingerprints: np.ndarray, counts: np.ndarray):
         self.widths, self.bits, self.fingerprints, self.counts = widths, bits, fingerprints, counts
 
+    @classmethod
+    def stored(cls, row) -> LineIndex:
+        """The index of a row that ``_line_indexes`` made."""
+        widths = np.frombuffer(row["widths"], np.int64)
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=int(widths.sum())).astype(bool)
+        return cls(widths, bits, np.frombuffer(row["fingerprints"], np.uint64), np.frombuffer(row["counts"], np.uint32))
+
+    @cached_property
+    def _rank(self) -> np.ndarray:
+        return np.cumsum(self.bits) - 1
+
     @staticmethod
     def _place(hashes: np.ndarray, level: int, width: int) -> np.ndarray:
         salt = np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)
@@ -64,12 +81,11 @@ class LineIndex:
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         """The slot of each hash; -1 where no level has one."""
-        rank = np.cumsum(self.bits) - 1
         slots, pending, start = np.full(len(hashes), -1), np.arange(len(hashes)), 0
         for level, width in enumerate(self.widths):
             place = start + self._place(hashes[pending], level, int(width))
             found = self.bits[place]
-            slots[pending[found]] = rank[place[found]]
+            slots[pending[found]] = self._rank[place[found]]
             pending, start = pending[~found], start + int(width)
         return slots
 
@@ -99,8 +115,8 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(hashed, "row_key bigint, lines array<bigint>")
 
 
-def _line_indexes(lines: DataFrame, shards: int) -> DataFrame:
-    """One row of arrays for each shard, and in how many copies to keep it."""
+def _line_indexes(lines: DataFrame) -> DataFrame:
+    """One row of arrays for each shard."""
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("line")
@@ -111,27 +127,17 @@ def _line_indexes(lines: DataFrame, shards: int) -> DataFrame:
             columns=["shard", "widths", "bits", "fingerprints", "counts"],
         )
 
-    arrays = (
-        lines.where("documents > 1")
-        .groupBy("shard")
-        .applyInPandas(build, "shard bigint, widths binary, bits binary, fingerprints binary, counts binary")
+    return lines.groupBy("shard").applyInPandas(
+        build, "shard bigint, widths binary, bits binary, fingerprints binary, counts binary"
     )
-    copies = lines.groupBy("shard").agg((F.floor(F.sum("documents") / TASK_PROBES) + 1).alias("copies"))
-    return arrays.join(copies, "shard")
 
 
-def repeated_lines(docs: DataFrame, min_documents: int) -> DataFrame:
-    """``row_key`` and ``line`` (hash) of every line of ``docs`` whose key is
-    found in at least ``min_documents`` rows.  ``docs`` has ``row_key`` and the
-    text's bytes as ``body``."""
-    hashed = materialise(_hashed_lines(docs), "line-hashes")
-    counted = materialise(
-        hashed.select(F.explode("lines").alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("documents")),
-        "line-counts",
-    )
-    shards = counted.count() // SHARD_LINES + 1
-    counted = counted.withColumn("shard", F.pmod("line", F.lit(shards)))
-    indexes = materialise(_line_indexes(counted, shards), "line-indexes")
+def _found_in_shards(hashed: DataFrame, counted: DataFrame, indexes: DataFrame, shards: int) -> DataFrame:
+    """``row_key`` and ``line`` (hash) of every line that has an entry in the
+    tables.  ``hashed`` has the line hashes of each row, ``counted`` those of all
+    rows with their counts."""
+    copies = counted.groupBy("shard").agg((F.floor(F.sum("documents") / TASK_PROBES) + 1).alias("copies"))
+    indexes = materialise(indexes.join(copies, "shard"), "line-index-copies")
 
     def by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,16 +168,8 @@ def repeated_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     def probe(asked: pd.DataFrame, arrays: pd.DataFrame) -> pd.DataFrame:
         found = {"row_key": np.zeros(0, np.int64), "line": np.zeros(0, np.int64)}
         if len(asked) and len(arrays):
-            stored = arrays.iloc[0]
-            widths = np.frombuffer(stored["widths"], np.int64)
-            index = LineIndex(
-                widths,
-                np.unpackbits(np.frombuffer(stored["bits"], np.uint8), count=int(widths.sum())).astype(bool),
-                np.frombuffer(stored["fingerprints"], np.uint64),
-                np.frombuffer(stored["counts"], np.uint32),
-            )
             line = np.frombuffer(b"".join(asked["lines"]), np.int64)
-            common = index.lookup(line.view(np.uint64)) >= min_documents
+            common = LineIndex.stored(arrays.iloc[0]).lookup(line.view(np.uint64)) > 0
             found = {"row_key": np.frombuffer(b"".join(asked["rows"]), np.int64)[common], "line": line[common]}
         return pd.DataFrame(found)
 
@@ -182,8 +180,21 @@ def repeated_lines(docs: DataFrame, min_documents: int) -> DataFrame:
     )
 
 
+def _cleaned(documents: Iterable[list[bytes]], drops: Iterator[bool]) -> pd.DataFrame:
+    """What is left of each document; ``drops`` has a value for each line of all."""
+    out = []
+    for lines in documents:
+        left = [line for line, drop in zip(lines, drops) if not drop]
+        out.append((b"\n".join(left).decode(), len(lines), len(lines) - len(left)))
+    return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+
+
 def without_repeated_lines(
-    docs: DataFrame, min_documents: int = 10, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    min_documents: int = 10,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    held_lines: int = HELD_LINES,
 ) -> DataFrame:
     """Drop the lines of every document whose key is found in at least
     ``min_documents`` documents.
@@ -194,29 +205,52 @@ def without_repeated_lines(
     ``n_dropped``.  NULL and empty texts have one empty line; what is left of them
     is an empty text.  Repeated rows count as documents of their own.  An empty
     table gives an empty result.
+
+    With more than ``held_lines`` shared lines, tasks hold one shard of them
+    instead of all; the result is the same.
     """
     row_key = F.xxhash64(id_col, text_col)
-    common = repeated_lines(
-        docs.select(row_key.alias("row_key"), F.col(text_col).cast("binary").alias("body")), min_documents
+    hashed = _hashed_lines(docs.select(row_key.alias("row_key"), F.col(text_col).cast("binary").alias("body")))
+    counted = materialise(
+        hashed.select(F.explode("lines").alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("documents")),
+        "line-counts",
     )
-    dropped = materialise(common.groupBy("row_key").agg(F.collect_set("line").alias("dropped")), "line-drops")
-
-    @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
-    def clean(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, drop in zip(texts, drops):
-            lines = (text or b"").split(b"\n")
-            left = lines
-            if drop is not None:
-                gone = set(drop.view(np.uint64).tolist())
-                left = [x for x in lines if line_key(x) not in gone]
-            out.append((b"\n".join(left).decode(), len(lines), len(lines) - len(left)))
-        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
+    common = counted.where(F.col("documents") >= min_documents)
+    n_common = common.count()
+    shards = n_common // SHARD_LINES + 1
+    shard = F.pmod("line", F.lit(shards)).alias("shard")
+    indexes = materialise(_line_indexes(common.select("*", shard)), "line-indexes")
+    kept_type = "text string, n_lines bigint, n_dropped bigint"
+
+    if n_common <= held_lines:
+        tables = [(row["shard"], LineIndex.stored(row)) for row in indexes.collect()]  # at most held_lines lines
+
+        @F.pandas_udf(kept_type)
+        def clean(texts: pd.Series) -> pd.DataFrame:
+            documents = [(text or b"").split(b"\n") for text in texts]
+            keys = np.array([line_key(line) for lines in documents for line in lines], np.uint64)
+            home, drops = keys.view(np.int64) % shards, np.zeros(len(keys), bool)
+            for number, table in tables:
+                here = np.flatnonzero(home == number)
+                drops[here] = table.lookup(keys[here]) > 0
+            return _cleaned(documents, iter(drops.tolist()))
+
+        body = F.col(text_col).cast("binary")
+        return docs.select(F.struct("*").alias("document"), clean(body).alias("cleaned")).select("document", "cleaned.*")
+
+    found = _found_in_shards(hashed, counted.select("*", shard), indexes, shards)
+    dropped = materialise(found.groupBy("row_key").agg(F.collect_set("line").alias("dropped")), "line-drops")
+
+    @F.pandas_udf(kept_type)
+    def clean_by_list(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+        documents = [(text or b"").split(b"\n") for text in texts]
+        gone = [set() if drop is None else set(drop.view(np.uint64).tolist()) for drop in drops]
+        return _cleaned(documents, (line_key(line) in g for lines, g in zip(documents, gone) for line in lines))
 
     return (
         docs.select(row_key.alias("row_key"), F.struct("*").alias("document"))
         .join(dropped, "row_key", "left")
-        .select("document", clean(F.col("document")[text_col].cast("binary"), "dropped").alias("cleaned"))
+        .select("document", clean_by_list(F.col("document")[text_col].cast("binary"), "dropped").alias("cleaned"))
         .select("document", "cleaned.*")
     )
 

@@ -72,14 +72,15 @@ def test_one_document_of_each_group_stays(docs):
     assert ids == [-1, *range(21), 40, 41, 42, 43, 45]
 
 
-def test_repeated_lines(docs, rows):
+@pytest.mark.parametrize("held_lines", [1_000_000, 0])
+def test_repeated_lines(docs, rows, held_lines):
     keys = [[x.strip(b" \t\n\r\v\f").lower() for x in (t or "").encode().split(b"\n")] for _, t, _ in rows]
     count = Counter(k for line in keys for k in set(line))
     expected = Counter()
     for (i, text, _), line in zip(rows, keys):
         left = [x for x, k in zip((text or "").split("\n"), line) if not k or count[k] < 10]
         expected[i, "\n".join(left), len(line), len(line) - len(left)] += 1
-    found = without_repeated_lines(docs).select("document.doc_id", "text", "n_lines", "n_dropped")
+    found = without_repeated_lines(docs, held_lines=held_lines).select("document.doc_id", "text", "n_lines", "n_dropped")
     assert Counter(map(tuple, found.collect())) == expected
 
 
@@ -150,6 +151,7 @@ def test_empty_tables(docs):
         near_duplicates(none),
         without_near_duplicates(none),
         without_repeated_lines(none),
+        without_repeated_lines(none, held_lines=-1),
         stratified_shards(none),
         mixed_documents(none),
         packed_sequences(none),
