@@ -90,7 +90,7 @@ def booker_days(bookers: DataFrame, lo, hi) -> DataFrame:
     """Every booker on every day of [lo, hi], generated per booker row from
     the parameters (the output itself is bookers x days)."""
     days = F.sequence(F.lit(as_date(lo)), F.lit(as_date(hi)))
-    return bookers.select(
+    return bookers.where(F.lit(as_date(lo) <= as_date(hi))).select(
         F.col("staff_id").alias("order_booker_id"), "distribution_id", F.explode(days).alias("date")
     )
 

@@ -11,7 +11,7 @@ from salesgrid.operators import sales as S
 from salesgrid.operators import visits as V
 from salesgrid.operators.conform import conform
 from salesgrid.plans.coverage import coverage_of
-from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
+from salesgrid.plans.defaults import period, sales_days
 from salesgrid.sources import Sources
 
 
@@ -57,9 +57,10 @@ def product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def booker_activity_grid(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def booker_activity_grid(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Every booker on every day of the period with calls and value."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, sales_days(src))
     return conform(
         R.booker_activity_grid(D.bookers(src.field_staff), _lines(src), lo, hi),
         "order_booker_id bigint, distribution_id bigint, date date, productive_calls bigint, value decimal(38,4)",
@@ -179,12 +180,13 @@ def return_rate_by_outlet(spark: SparkSession, source_dir: str) -> DataFrame:
 def booker_daily_scorecard(
     spark: SparkSession,
     source_dir: str,
-    lo=HISTORY_START,
-    hi=HISTORY_END,
+    lo=None,
+    hi=None,
     weights: tuple[float, float, float, float] = (0.35, 0.30, 0.20, 0.15),
 ) -> DataFrame:
     """Every booker on every day of the period, scored and ranked daily."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, sales_days(src))
     visits = V.unique_visits(src.visit_log)
     flags = V.compliance_flags(V.with_distance(visits, src.outlets))
     targets = FX.booker_targets(src.monthly_targets, src.product_master, src.batch_prices)

@@ -2,7 +2,7 @@
 
 from salesgrid.plans.coverage_sql import COVERAGE
 from salesgrid.plans.sales_measures_sql import SALES_LINES
-from salesgrid.plans.targets_and_stock_sql import BOOKER_TARGETS
+from salesgrid.plans.targets_and_stock_sql import BOOKER_TARGETS, SALES_DAYS, days_of
 from salesgrid.plans.visits_sql import COORDS, VISITS
 
 OUTLET_PARETO = f"""
@@ -53,7 +53,7 @@ bk AS (SELECT staff_id AS order_booker_id, distribution_id FROM field_staff
 
 BOOKER_ACTIVITY_GRID = f"""
 WITH {SALES_LINES},{BOOKERS},
-days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-12-01', DATE '2026-08-01', INTERVAL 1 DAY) t(d)),
+days AS ({days_of(SALES_DAYS)}),
 a AS (SELECT order_booker_id, delivery_date AS date,
         COUNT(DISTINCT CASE WHEN is_sales THEN invoice_code END) AS calls, SUM(net_amount) AS value
       FROM lines WHERE is_settled GROUP BY ALL)
@@ -215,7 +215,7 @@ FROM s
 
 BOOKER_DAILY_SCORECARD = f"""
 WITH {COVERAGE},{BOOKERS},{BOOKER_TARGETS},{VISITS},{COORDS},
-days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-12-01', DATE '2026-08-01', INTERVAL 1 DAY) t(d)),
+days AS ({days_of(SALES_DAYS)}),
 fl AS (SELECT order_booker_id, date, COUNT(*) AS visits,
          COUNT(*) FILTER (WHERE NOT coalesce(distance_m > 100.0, false) AND NOT (clock_s < 32400.0 OR clock_s >= 64800.0)) AS ok
        FROM dist GROUP BY ALL),

@@ -14,7 +14,7 @@ from salesgrid.operators import stock as ST
 from salesgrid.operators import targets as T
 from salesgrid.operators.conform import conform
 from salesgrid.operators.slicing import drill_across
-from salesgrid.plans.defaults import HISTORY_END, HISTORY_START
+from salesgrid.plans.defaults import period, sales_days, stock_days, target_days
 from salesgrid.plans.loads import primary_ledger_all
 from salesgrid.sources import Sources
 from salesgrid.sources.tables import as_date
@@ -31,26 +31,29 @@ def _distributor_targets(src: Sources) -> DataFrame:
     return FX.distributor_targets(src.monthly_targets, src.product_master)
 
 
-def booker_target_by_grain(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def booker_target_by_grain(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Booker targets per distributor and day, each month's target spread
     evenly over its days."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, target_days(src))
     out = T.targets_by_day(_booker_targets(src), CAL.dim_date(spark, lo, hi))
     return conform(out, BY_DAY)
 
 
-def primary_target_by_grain(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def primary_target_by_grain(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Distributor targets per day, each month's target spread evenly over
     its days."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, target_days(src))
     out = T.targets_by_day(_distributor_targets(src), CAL.dim_date(spark, lo, hi))
     return conform(out, BY_DAY)
 
 
-def target_for_selected_days(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def target_for_selected_days(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Booker target tons per distributor and month scaled to the selected
     share of the month's days."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, target_days(src))
     out = T.target_for_selected_days(_booker_targets(src), CAL.selected_months(spark, lo, hi))
     return conform(
         out,
@@ -59,10 +62,11 @@ def target_for_selected_days(spark: SparkSession, source_dir: str, lo=HISTORY_ST
     )
 
 
-def targets_for_date_selection(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def targets_for_date_selection(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Booker targets of every month a date selection touches, per
     distributor, each month counted once."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, target_days(src))
     out = T.targets_for_selection(_booker_targets(src), CAL.selected_months(spark, lo, hi))
     return conform(
         out, "distribution_id bigint, months int, target_tons double, target_pieces double, target_value double"
@@ -130,24 +134,27 @@ STOCK_OUT = (
 )
 
 
-def closing_stock(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def closing_stock(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Stock on each month's last selected day per distributor."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, stock_days(src))
     rows = ST.stock_rows(src.stock_snapshots, src.product_master)
     return conform(ST.closing_stock(rows, lo, hi), STOCK_OUT.format(p="closing"))
 
 
-def opening_stock(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def opening_stock(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Stock on the day before each month's first selected day per
     distributor."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, stock_days(src))
     rows = ST.stock_rows(src.stock_snapshots, src.product_master)
     return conform(ST.opening_stock(rows, lo, hi), STOCK_OUT.format(p="opening"))
 
 
-def stock_valuation(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def stock_valuation(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Opening and closing stock valued at the batch unit prices and tax."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, stock_days(src))
     rows = ST.stock_rows(src.stock_snapshots, src.product_master)
     dim_batch = D.dim_batch(src.batch_prices, src.product_master)
     cols = ", ".join(f"{p}_{n} double" for p in ("opening", "closing") for _, n in ST.VALUATION_FIGURES)
@@ -162,11 +169,13 @@ def _in_months(df: DataFrame, lo, hi) -> DataFrame:
 
 
 def distributor_month_drill_across(
-    spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END
+    spark: SparkSession, source_dir: str, lo=None, hi=None
 ) -> DataFrame:
     """Delivered, primary, target and closing tons lined up per distributor
     and month, each aggregated within its own fact first."""
     src = Sources(spark, source_dir)
+    primary_days = primary_ledger_all(spark, source_dir).select("invoice_date")
+    lo, hi = period(lo, hi, sales_days(src), primary_days, target_days(src), stock_days(src))
     rows = ST.stock_rows(src.stock_snapshots, src.product_master)
     parts = [
         _delivered_tons(src),
@@ -183,12 +192,13 @@ def distributor_month_drill_across(
     )
 
 
-def primary_secondary_drift(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def primary_secondary_drift(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Per distributor, product and month: stock received minus stock sold,
     set against the recorded change in stock."""
     src = Sources(spark, source_dir)
     keys = ("distribution_id", "product_id", "year", "month")
     ledger = primary_ledger_all(spark, source_dir)
+    lo, hi = period(lo, hi, sales_days(src), ledger.select("invoice_date"), stock_days(src))
     received = ledger.groupBy(
         "distribution_id", "product_id", F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
     ).agg(F.sum("total_pieces").alias("primary_in"))
@@ -220,9 +230,10 @@ def primary_secondary_drift(spark: SparkSession, source_dir: str, lo=HISTORY_STA
     )
 
 
-def stock_cover_days(spark: SparkSession, source_dir: str, lo=HISTORY_START, hi=HISTORY_END) -> DataFrame:
+def stock_cover_days(spark: SparkSession, source_dir: str, lo=None, hi=None) -> DataFrame:
     """Days of stock on hand per distributor, product and month."""
     src = Sources(spark, source_dir)
+    lo, hi = period(lo, hi, stock_days(src))
     rows = ST.stock_rows(src.stock_snapshots, src.product_master)
     lines = S.sales_lines(src.sales_dump, src.product_master)
     return conform(

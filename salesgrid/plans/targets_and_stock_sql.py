@@ -5,15 +5,25 @@ from salesgrid.plans.dimensions_sql import DIM_BATCH_REFRESH
 from salesgrid.plans.loads_sql import PRIMARY_LEDGER_ALL
 from salesgrid.plans.sales_measures_sql import SALES_LINES
 
-LO, HI = "2024-12-01", "2026-07-31"
-LO_MONTH, HI_MONTH = 2024 * 12 + 12, 2026 * 12 + 7
+SALES_DAYS = "SELECT delivery_date FROM sales_dump"
+STOCK_DAYS = "SELECT CAST(snapshot_at AS DATE) FROM stock_snapshots"
+TARGET_DAYS = "SELECT make_date(target_year, target_month, 1) FROM monthly_targets WHERE target_month BETWEEN 1 AND 12"
+PRIMARY_DAYS = "SELECT CAST(invoice_date AS DATE) FROM ledger"
 
-CALENDAR = f"""
-cal AS (SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month
-        FROM range(DATE '{LO}', DATE '{HI}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+
+def days_of(*recorded: str) -> str:
+    """Every day of the months from the first to the last recorded day."""
+    return f"""SELECT CAST(unnest(generate_series(date_trunc('month', MIN(d)), last_day(MAX(d)), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM ({" UNION ALL ".join(recorded)}) t(d)"""
+
+
+def _calendar(*recorded: str) -> str:
+    return f"""
+cal AS (SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month FROM ({days_of(*recorded)})),
 months AS (SELECT year, month, MIN(date) AS first_day, MAX(date) AS last_day, CAST(COUNT(*) AS INTEGER) AS selected_days,
              CAST(day(last_day(MIN(date))) AS INTEGER) AS days_in_month FROM cal GROUP BY year, month)"""
 
+
 BOOKER_TARGETS = """
 bt AS (SELECT * FROM monthly_targets
        WHERE lower(trim(target_level)) = 'booker'
@@ -27,7 +37,7 @@ dt AS (SELECT * FROM monthly_targets
 
 def _by_day(targets: str, name: str) -> str:
     return f"""
-WITH {targets},{CALENDAR},
+WITH {targets},{_calendar(TARGET_DAYS)},
 ms AS (SELECT distribution_id, target_year AS year, target_month AS month, SUM(target_tonnage) AS tons,
          SUM(target_pieces) AS pieces, SUM(target_value) AS val FROM {name} GROUP BY ALL)
 SELECT ms.distribution_id, cal.date,
@@ -42,7 +52,7 @@ BOOKER_TARGET_BY_GRAIN = _by_day(BOOKER_TARGETS, "bt")
 PRIMARY_TARGET_BY_GRAIN = _by_day(DISTRIBUTOR_TARGETS, "dt")
 
 TARGET_FOR_SELECTED_DAYS = f"""
-WITH {BOOKER_TARGETS},{CALENDAR},
+WITH {BOOKER_TARGETS},{_calendar(TARGET_DAYS)},
 ms AS (SELECT distribution_id, target_year AS year, target_month AS month, SUM(target_tonnage) AS tons
        FROM bt GROUP BY ALL)
 SELECT ms.distribution_id, ms.year, ms.month, m.selected_days, m.days_in_month, ms.tons AS monthly_tons,
@@ -52,7 +62,7 @@ FROM ms JOIN months m ON m.year = ms.year AND m.month = ms.month
 """
 
 TARGETS_FOR_DATE_SELECTION = f"""
-WITH {BOOKER_TARGETS},{CALENDAR},
+WITH {BOOKER_TARGETS},{_calendar(TARGET_DAYS)},
 ms AS (SELECT distribution_id, target_year AS year, target_month AS month, SUM(target_tonnage) AS tons,
          SUM(target_pieces) AS pieces, SUM(target_value) AS val FROM bt GROUP BY ALL)
 SELECT distribution_id, CAST(COUNT(*) AS INTEGER) AS months, CAST(SUM(tons) AS DOUBLE) AS target_tons,
@@ -118,7 +128,7 @@ bounds AS (SELECT year, month, last_day AS closing_day, first_day - 1 AS opening
 
 def _stock(prefix: str, day_col: str) -> str:
     return f"""
-WITH {CALENDAR},{STOCK_ROWS},
+WITH {_calendar(STOCK_DAYS)},{STOCK_ROWS},
 s AS (SELECT r.distribution_id, b.year, b.month, SUM(pcs) AS p, SUM(kg) AS kg, SUM(tons) AS t, SUM(cs) AS c, SUM(loose) AS l
       FROM srows r JOIN bounds b ON r.sd = b.{day_col} GROUP BY ALL)
 SELECT d.distribution_id, b.year, b.month,
@@ -151,7 +161,7 @@ def _valuation_sums(prefix: str, day_col: str) -> str:
 
 
 STOCK_VALUATION = f"""
-WITH {CALENDAR},{STOCK_ROWS},
+WITH {_calendar(STOCK_DAYS)},{STOCK_ROWS},
 dimb AS ({DIM_BATCH_REFRESH}),
 prices0 AS (SELECT product_id, lower(trim(batch_code_name)) AS code,
              arg_min(struct_pack(ip := invoice_price, ipx := invoice_price_without_tax, tp := trade_price,
@@ -169,10 +179,10 @@ LEFT JOIN opening o ON o.distribution_id = d.distribution_id AND o.year = b.year
 LEFT JOIN closing c ON c.distribution_id = d.distribution_id AND c.year = b.year AND c.month = b.month
 """
 
-IN_RANGE = f"year * 12 + month BETWEEN {LO_MONTH} AND {HI_MONTH}"
+IN_RANGE = "year IS NOT NULL AND month IS NOT NULL"
 
 DISTRIBUTOR_MONTH_DRILL_ACROSS = f"""
-WITH {SALES_LINES},{LEDGER},{BOOKER_TARGETS},{DISTRIBUTOR_TARGETS},{CALENDAR},{STOCK_ROWS},{DELIVERED_TONS},{PRIMARY_TONS},
+WITH {SALES_LINES},{LEDGER},{BOOKER_TARGETS},{DISTRIBUTOR_TARGETS},{_calendar(SALES_DAYS, PRIMARY_DAYS, TARGET_DAYS, STOCK_DAYS)},{STOCK_ROWS},{DELIVERED_TONS},{PRIMARY_TONS},
 btt AS (SELECT distribution_id, target_year AS year, target_month AS month, SUM(target_tonnage) AS v FROM bt GROUP BY ALL),
 dtt AS (SELECT distribution_id, target_year AS year, target_month AS month, SUM(target_tonnage) AS v FROM dt GROUP BY ALL),
 cs AS (SELECT r.distribution_id, b.year, b.month, SUM(tons) AS t FROM srows r JOIN bounds b ON r.sd = b.closing_day GROUP BY ALL),
@@ -195,7 +205,7 @@ LEFT JOIN clo USING (distribution_id, year, month)
 """
 
 PRIMARY_SECONDARY_DRIFT = f"""
-WITH {SALES_LINES},{LEDGER},{CALENDAR},{STOCK_ROWS},
+WITH {SALES_LINES},{LEDGER},{_calendar(SALES_DAYS, PRIMARY_DAYS, STOCK_DAYS)},{STOCK_ROWS},
 rin AS (SELECT distribution_id, product_id, CAST(year(invoice_date) AS INTEGER) AS year,
           CAST(month(invoice_date) AS INTEGER) AS month, SUM(total_pieces) AS v FROM ledger GROUP BY ALL),
 sout AS (SELECT distribution_id, product_id, year, month, SUM(total_pieces_delivered) AS v
@@ -221,7 +231,7 @@ LEFT JOIN cl USING (distribution_id, product_id, year, month)
 """
 
 STOCK_COVER_DAYS = f"""
-WITH {SALES_LINES},{CALENDAR},{STOCK_ROWS},
+WITH {SALES_LINES},{_calendar(STOCK_DAYS)},{STOCK_ROWS},
 cl AS (SELECT r.distribution_id, r.product_id, b.year, b.month, b.closing_day, SUM(pcs) AS p
        FROM srows r JOIN bounds b ON r.sd = b.closing_day GROUP BY ALL),
 sold AS (SELECT c.distribution_id, c.product_id, c.year, c.month, SUM(l.total_pieces_delivered) AS t
