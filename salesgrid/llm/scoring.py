@@ -31,7 +31,7 @@ FREQUENT_WORDS = 65_536
 SHARD_WORDS = 50_000
 TALLY_WORDS = 500_000  # distinct words a task counts before it passes them on
 DISCOUNT = 0.7
-SUMS = ["known", "base", "model", "spelled"]
+SUMS = ["known", "base", "model", "pooled"]
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -111,9 +111,10 @@ def score_documents(
     The model learns from the rows for which ``held_out`` is not true.  Returns
     the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those seen in
     training), ``train_tokens``, ``base_score`` (add-one unigram), ``score`` and
-    ``spelled_score``.  The base treats all unseen words as one outcome; so does
-    ``score``, which makes them comparable.  ``spelled_score`` also pays for the
-    spelling of unseen words: it is the probability of the exact word sequence.
+    ``pooled_score``.  ``score`` is the probability of the exact word sequence, with
+    unseen words spelled by the lattice.  The base treats all unseen words as one
+    outcome; so does ``pooled_score``, which makes these two comparable but says
+    nothing about how likely an unseen word is.
 
     ``vocabulary`` is the path of a byte-level vocabulary with word ends, read by
     the driver, by default one in the folder that TOKENIZER_DIR names.
@@ -150,8 +151,8 @@ def score_documents(
         "uses",
         (F.col("uses") > 0).cast("double").alias("known"),
         F.log10(F.col("uses") + 1.0).alias("base"),
-        F.when(F.col("uses") > 0, exact).otherwise(F.lit(unseen)).alias("model"),
-        exact.alias("spelled"),
+        exact.alias("model"),
+        F.when(F.col("uses") > 0, exact).otherwise(F.lit(unseen)).alias("pooled"),
     )
     frequent = table.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
     common, values = frequent["word"].to_numpy(np.int64), frequent[SUMS].to_numpy(np.float64)
@@ -232,7 +233,7 @@ def score_documents(
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + types + 1))).alias("base_score"),
         (F.col("model") + closing).alias("score"),
-        (F.col("spelled") + closing).alias("spelled_score"),
+        (F.col("pooled") + closing).alias("pooled_score"),
     )
 
 

@@ -142,7 +142,15 @@ def test_scores(docs, rows):
         base += np.log10((len(trained) + 1) / (total + types + 1))
         expected[i, len(words) + 1, sum(w in count for w in words) + 1, total, round(float(base), 4)] += 1
     assert Counter((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 4)) for r in found) == expected
-    assert all(r.spelled_score <= r.score + 1e-6 < 0 for r in found)
+    assert all(r.score <= r.pooled_score + 1e-6 < 0 for r in found)
+
+
+def test_unseen_words_are_scored_by_their_spelling(spark):
+    # Made-up texts; the last three have one word each that the others don't.
+    texts = ["the cat sat on the mat"] * 20 + ["the dog", "the xqzvkjwqpz", "the xqzvkjwqpzxqzvkjwqpz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") >= 20).collect()}
+    assert score[20] > score[21] + 1 > score[22] + 2
 
 
 def test_empty_tables(docs):
