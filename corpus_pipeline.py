@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.llm.lines import without_repeated_lines
 from salesgrid.llm.mixing import mixed_documents
-from salesgrid.llm.near_duplicates import without_near_duplicates
+from salesgrid.llm.near_duplicates import document_links, without_near_duplicates
 from salesgrid.llm.packing import packed_sequences
 from salesgrid.llm.storage import materialise
 from salesgrid.llm.toxicity import learn_toxicity, toxicity_scores
@@ -26,8 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share."""
-    cleaned = without_repeated_lines(docs).select("document.*", F.col("text").alias("_left"))
+    """Documents without the lines that ten or more of them share.
+
+    Near-copies count as one document here.  Otherwise a text with ten copies would
+    lose all its lines in each, and the next stage would have none to keep.
+    """
+    copies = materialise(document_links(docs).select("row_key", "component"), "pipeline-copies")
+    cleaned = without_repeated_lines(docs, copies=copies).select("document.*", F.col("text").alias("_left"))
     return cleaned.withColumns({"text": F.col("_left"), "n_chars": F.length("_left").cast("long")}).drop("_left")
 
 

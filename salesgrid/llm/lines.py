@@ -136,7 +136,7 @@ def _found_in_shards(hashed: DataFrame, counted: DataFrame, indexes: DataFrame,
     """``row_key`` and ``line`` (hash) of every line that has an entry in the
     tables.  ``hashed`` has the line hashes of each row, ``counted`` those of all
     rows with their counts."""
-    copies = counted.groupBy("shard").agg((F.floor(F.sum("documents") / TASK_PROBES) + 1).alias("copies"))
+    copies = counted.groupBy("shard").agg((F.floor(F.sum("uses") / TASK_PROBES) + 1).alias("copies"))
     indexes = materialise(indexes.join(copies, "shard"), "line-index-copies")
 
     def by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,12 +189,29 @@ def _cleaned(documents: Iterable[list[bytes]], drops: Iterator[bool]) -> pd.Data
     return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
 
+def _line_counts(hashed: DataFrame, copies: DataFrame | None) -> DataFrame:
+    """``uses`` of each line, and ``documents`` that have it, a group of copies being one."""
+    if copies is None:
+        lines = hashed.select(F.explode("lines").alias("line"))
+        return lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents")).withColumn("uses", F.col("documents"))
+    groups = copies.groupBy("row_key").agg(F.min("component").alias("component"))
+    return (
+        hashed.join(groups, "row_key", "left")
+        .select("component", F.explode("lines").alias("line"))
+        .groupBy("line", "component")
+        .agg(F.count(F.lit(1)).alias("uses"))
+        .groupBy("line")
+        .agg(F.count(F.lit(1)).alias("documents"), F.sum("uses").alias("uses"))
+    )
+
+
 def without_repeated_lines(
     docs: DataFrame,
     min_documents: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
     held_lines: int = HELD_LINES,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """Drop the lines of every document whose key is found in at least
     ``min_documents`` documents.
@@ -206,15 +223,16 @@ def without_repeated_lines(
     is an empty text.  Repeated rows count as documents of their own.  An empty
     table gives an empty result.
 
+    ``copies`` holds the ``document_links`` of the same rows, with bigint ids.  A group
+    of near-copies then counts as one document, so a text doesn't lose its lines
+    because it was copied often.
+
     With more than ``held_lines`` shared lines, tasks hold one shard of them
     instead of all; the result is the same.
     """
     row_key = F.xxhash64(id_col, text_col)
     hashed = _hashed_lines(docs.select(row_key.alias("row_key"), F.col(text_col).cast("binary").alias("body")))
-    counted = materialise(
-        hashed.select(F.explode("lines").alias("line")).groupBy("line").agg(F.count(F.lit(1)).alias("documents")),
-        "line-counts",
-    )
+    counted = materialise(_line_counts(hashed, copies), "line-counts")
     common = counted.where(F.col("documents") >= min_documents)
     n_common = common.count()
     shards = n_common // SHARD_LINES + 1

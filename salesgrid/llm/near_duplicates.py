@@ -200,7 +200,8 @@ def document_links(
     hashes: int = 3,
 ) -> DataFrame:
     """Like ``near_duplicates``, with a ``row_key`` that tells apart rows of
-    the same id with different texts."""
+    the same id with different texts, and the number of their ``component``, NULL
+    for texts without words."""
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("body")).select(
         "id", F.xxhash64("id", "body").alias("row_key"), F.col("body").cast("binary").alias("body")
     )
@@ -232,12 +233,19 @@ def document_links(
     grouped = classes.select("node", "digest", "id").join(joined, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     first = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
-    resolved = grouped.join(first, "component").select("digest", "component_id")
+    resolved = grouped.join(first, "component").select("digest", "component", "component_id")
     return (
         signed.select("id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest"))
         .join(resolved, "digest", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")))
-        .select("id", "row_key", "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select(
+            "id",
+            "row_key",
+            "n_shingles",
+            "component",
+            "component_id",
+            F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+        )
     )
 
 
