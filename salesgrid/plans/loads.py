@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
@@ -90,18 +91,19 @@ def primary_ledger_all(spark: SparkSession, source_dir: str) -> DataFrame:
 def stock_snapshot_daily_load(
     spark: SparkSession, source_dir: str, as_of="2025-01-01", target: str | None = None
 ) -> DataFrame:
-    """Load snapshots dated from the day before ``as_of`` onward into the
-    daily stock fact, replacing the days the run covers."""
+    """Load snapshots dated from the day before ``as_of`` onward, or all of them
+    when it is None, into the daily stock fact, replacing the days the run covers."""
     target = target or work_dir(spark, "fact_stock")
     src = Sources(spark, source_dir)
-    start = as_date(as_of) - dt.timedelta(days=1)
+    start = None if as_of is None else as_date(as_of) - dt.timedelta(days=1)
+    covered = _in_window("snapshot_date", start, None)
     rows = src.stock_snapshots.where(
-        F.col("snapshot_at") >= wall_clock(start)
+        F.col("snapshot_at").isNotNull() if start is None else F.col("snapshot_at") >= wall_clock(start)
     )
     fact = conform(FX.stock_fact(rows, src.product_master), FX.STOCK_COLUMNS)
     L.overwrite_partitions(fact, target, ["snapshot_date"])
-    L.drop_withdrawn_days(fact, target, "snapshot_date", F.col("snapshot_date") >= F.lit(start))
-    loaded = L.read_table(spark, target, parse_schema(FX.STOCK_COLUMNS)).where(F.col("snapshot_date") >= F.lit(start))
+    L.drop_withdrawn_days(fact, target, "snapshot_date", covered)
+    loaded = L.read_table(spark, target, parse_schema(FX.STOCK_COLUMNS)).where(covered)
     return conform(loaded, FX.STOCK_COLUMNS)
 
 
@@ -111,30 +113,48 @@ def stock_fact_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform(FX.stock_fact(src.stock_snapshots, src.product_master), FX.STOCK_COLUMNS)
 
 
-def target_month(as_of) -> tuple[int, int]:
+def target_month(as_of) -> tuple[int, int] | None:
     """(year, month) of the day before ``as_of``: a run on the 1st loads the
-    previous month."""
+    previous month.  None, for every month, when ``as_of`` is None."""
+    if as_of is None:
+        return None
     d = as_date(as_of) - dt.timedelta(days=1)
     return d.year, d.month
 
 
-def _month_filter(df: DataFrame, year: int, month: int) -> DataFrame:
-    return df.where((F.col("target_year") == year) & (F.col("target_month") == month))
+def _month_filter(df: DataFrame, month: tuple[int, int] | None) -> DataFrame:
+    if month is None:
+        return df.where("target_year is not null and target_month is not null")
+    return df.where((F.col("target_year") == month[0]) & (F.col("target_month") == month[1]))
+
+
+def _replace_months(fact: DataFrame, target: str, schema: StructType, month: tuple[int, int] | None) -> None:
+    """Replace one month's partition, or those of every month; emptied months are removed."""
+    keys = ["target_year", "target_month"]
+    rows = L.staged(fact)
+    if month is not None:
+        L.replace_partition(rows, target, schema, dict(zip(keys, month)))
+        return
+    L.overwrite_partitions(rows, target, keys)
+    loaded = L.read_table(fact.sparkSession, target, schema).select(*keys).distinct()
+    for gone in loaded.join(rows.select(*keys).distinct(), keys, "left_anti").collect():
+        L.replace_partition(rows.limit(0), target, schema, gone.asDict())
 
 
 def booker_targets_monthly_load(
     spark: SparkSession, source_dir: str, as_of="2026-01-01", target: str | None = None
 ) -> DataFrame:
     """Refresh booker targets for the month containing yesterday, replacing
-    that month's partition (an emptied month is removed)."""
+    that month's partition (an emptied month is removed).  With ``as_of`` None
+    every month is refreshed."""
     target = target or work_dir(spark, "fact_booker_targets")
     src = Sources(spark, source_dir)
-    year, month = target_month(as_of)
-    rows = FX.booker_targets(_month_filter(src.monthly_targets, year, month), src.product_master, src.batch_prices)
+    month = target_month(as_of)
+    rows = FX.booker_targets(_month_filter(src.monthly_targets, month), src.product_master, src.batch_prices)
     fact = conform(FX.booker_target_fact(rows, src.product_master), FX.BOOKER_TARGET_COLUMNS)
     schema = parse_schema(FX.BOOKER_TARGET_COLUMNS)
-    L.replace_partition(L.staged(fact), target, schema, {"target_year": year, "target_month": month})
-    loaded = _month_filter(L.read_table(spark, target, schema), year, month)
+    _replace_months(fact, target, schema, month)
+    loaded = _month_filter(L.read_table(spark, target, schema), month)
     return conform(loaded, FX.BOOKER_TARGET_COLUMNS)
 
 
@@ -142,15 +162,16 @@ def primary_targets_monthly_load(
     spark: SparkSession, source_dir: str, as_of="2026-01-01", target: str | None = None
 ) -> DataFrame:
     """Refresh distributor targets for yesterday's month with per-day
-    figures, replacing that month's partition."""
+    figures, replacing that month's partition.  With ``as_of`` None every month
+    is refreshed."""
     target = target or work_dir(spark, "fact_primary_targets")
     src = Sources(spark, source_dir)
-    year, month = target_month(as_of)
-    rows = FX.distributor_targets(_month_filter(src.monthly_targets, year, month), src.product_master)
+    month = target_month(as_of)
+    rows = FX.distributor_targets(_month_filter(src.monthly_targets, month), src.product_master)
     fact = conform(FX.primary_target_fact(rows, src.product_master), FX.PRIMARY_TARGET_COLUMNS)
     schema = parse_schema(FX.PRIMARY_TARGET_COLUMNS)
-    L.replace_partition(L.staged(fact), target, schema, {"target_year": year, "target_month": month})
-    loaded = _month_filter(L.read_table(spark, target, schema), year, month)
+    _replace_months(fact, target, schema, month)
+    loaded = _month_filter(L.read_table(spark, target, schema), month)
     return conform(loaded, FX.PRIMARY_TARGET_COLUMNS)
 
 

@@ -2,8 +2,9 @@
 
 Steps run in order: every dimension is rebuilt, every fact loads its window
 (sales, routes and failed visits the days up to yesterday, primary orders by
-creation date, stock from yesterday onward, targets for yesterday's month),
-then coverage and productivity are rebuilt.  Each step is idempotent on its
+creation date, stock from yesterday onward, targets for yesterday's month; a
+first run takes all stock and every target month), then coverage and
+productivity are rebuilt.  Each step is idempotent on its
 own, and a run log in the warehouse records finished steps, so a run that
 stopped resumes at the first unfinished step.
 """
@@ -24,9 +25,11 @@ from salesgrid.sources.tables import as_date
 RUN_LOG = "run_date date, step string, table_path string, row_count bigint, finished_at timestamp_ntz"
 
 
-def refresh_steps(as_of: dt.date, lo: dt.date) -> list[tuple[str, Callable[[SparkSession, str, str], DataFrame]]]:
-    """The ordered (step, job) list of one run; each job writes one table."""
+def refresh_steps(as_of: dt.date, lo: dt.date | None) -> list[tuple[str, Callable[[SparkSession, str, str], DataFrame]]]:
+    """The ordered (step, job) list of one run; each job writes one table.
+    Without ``lo`` the whole history is loaded."""
     hi = as_of - dt.timedelta(days=1)
+    since = None if lo is None else as_of
     return [
         ("dim_product", lambda s, d, t: dimensions.dim_product_refresh(s, d, t)),
         ("dim_batch", lambda s, d, t: dimensions.dim_batch_refresh(s, d, t)),
@@ -37,9 +40,9 @@ def refresh_steps(as_of: dt.date, lo: dt.date) -> list[tuple[str, Callable[[Spar
         ("dim_van", lambda s, d, t: dimensions.dim_van_refresh(s, d, t)),
         ("fact_secondary_sales", lambda s, d, t: loads.secondary_sales_daily_load(s, d, lo, hi, t)),
         ("fact_primary_orders", lambda s, d, t: loads.primary_orders_daily_load(s, d, lo, hi, t)),
-        ("fact_stock", lambda s, d, t: loads.stock_snapshot_daily_load(s, d, as_of, t)),
-        ("fact_booker_targets", lambda s, d, t: loads.booker_targets_monthly_load(s, d, as_of, t)),
-        ("fact_primary_targets", lambda s, d, t: loads.primary_targets_monthly_load(s, d, as_of, t)),
+        ("fact_stock", lambda s, d, t: loads.stock_snapshot_daily_load(s, d, since, t)),
+        ("fact_booker_targets", lambda s, d, t: loads.booker_targets_monthly_load(s, d, since, t)),
+        ("fact_primary_targets", lambda s, d, t: loads.primary_targets_monthly_load(s, d, since, t)),
         ("fact_route_plan", lambda s, d, t: loads.route_plan_daily_load(s, d, lo, hi, t)),
         ("fact_failed_visits", lambda s, d, t: loads.failed_visits_daily_load(s, d, lo, hi, t)),
         ("assigned_shops", lambda s, d, t: coverage.assigned_shops_build(s, d, t)),

@@ -20,3 +20,20 @@ def test_refresh_resumes_and_reruns_change_nothing(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{wh}/fact_secondary_sales").count() == sales_before
     window = L.secondary_sales_daily_load(spark, small_dir, target=f"{wh}/fact_secondary_sales")
     assert window.where(F.col("delivery_date") <= "2026-06-30").count() == sales_before
+
+
+def test_a_first_run_loads_all_stock_and_every_target_month(spark, small_dir, tmp_path):
+    steps = dict(nightly.refresh_steps(dt.date(2026, 7, 1), None))
+    stock = steps["fact_stock"](spark, small_dir, str(tmp_path / "stock"))
+    assert stock.count() == L.stock_fact_all(spark, small_dir).count()
+    targets = spark.read.parquet(f"{small_dir}/monthly_targets.parquet")
+    for step, level in (("fact_booker_targets", "booker"), ("fact_primary_targets", "distributor")):
+        path = str(tmp_path / step)
+        found = steps[step](spark, small_dir, path)
+        months = {tuple(r) for r in found.select("target_year", "target_month").distinct().collect()}
+        source = targets.where(F.lower(F.trim("target_level")) == level).select("target_year", "target_month")
+        assert len(months) > 1 and months == {tuple(r) for r in source.distinct().collect()}
+        # The next night replaces its own month only.
+        rows = found.count()
+        dict(nightly.refresh_steps(dt.date(2026, 7, 2), dt.date(2026, 6, 1)))[step](spark, small_dir, path)
+        assert spark.read.parquet(path).count() == rows
