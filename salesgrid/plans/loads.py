@@ -89,7 +89,7 @@ def primary_ledger_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stock_snapshot_daily_load(
-    spark: SparkSession, source_dir: str, as_of="2025-01-01", target: str | None = None
+    spark: SparkSession, source_dir: str, as_of=None, target: str | None = None
 ) -> DataFrame:
     """Load snapshots dated from the day before ``as_of`` onward, or all of them
     when it is None, into the daily stock fact, replacing the days the run covers."""

@@ -77,7 +77,7 @@ SELECT distribution_id, product_id, batch_code, stock_type, snapshot_date,
 FROM r GROUP BY distribution_id, product_id, batch_code, stock_type, snapshot_date
 """
 
-STOCK_SNAPSHOT_DAILY_LOAD = STOCK_FACT.replace("{window}", "CAST(s.snapshot_at AS DATE) >= DATE '2024-12-31'")
+STOCK_SNAPSHOT_DAILY_LOAD = STOCK_FACT.replace("{window}", "s.snapshot_at IS NOT NULL")
 STOCK_FACT_ALL = STOCK_FACT.replace("{window}", "TRUE")
 
 # The monthly loads default to a run on 2026-01-01, which loads December 2025.

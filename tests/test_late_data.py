@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesgrid import session
 from salesgrid.functions import coordinate
@@ -48,6 +49,14 @@ def test_stock_load_clears_withdrawn_days(spark, small_dir, tmp_path):
     assert _rows(stock_snapshot_daily_load(spark, left, target=target)) == fresh
 
 
+def test_stock_load_takes_old_snapshots(spark, small_dir, tmp_path):
+    products = spark.read.parquet(f"{small_dir}/product_master.parquet")
+    snapshots = spark.read.parquet(f"{small_dir}/stock_snapshots.parquet")
+    old = snapshots.withColumn("snapshot_at", F.expr("snapshot_at - interval 5 years"))
+    folder = _write(spark, tmp_path / "old", product_master=products, stock_snapshots=old.select(*snapshots.columns))
+    assert stock_snapshot_daily_load(spark, folder).count() == stock_snapshot_daily_load(spark, small_dir).count() > 0
+
+
 def test_a_wrong_clock_costs_no_other_visit(spark, small_dir, tmp_path):
     visits = spark.read.parquet(f"{small_dir}/visit_log.parquet").dropDuplicates(["visit_id"]).limit(40)
     early = visits.limit(1).selectExpr("* except (visit_id, visited_at)", "-1L as visit_id", "timestamp_ntz'2031-06-01 10:00:00' as visited_at")
