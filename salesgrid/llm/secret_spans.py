@@ -256,8 +256,12 @@ def learn_secrets(docs: DataFrame, text_col: str = "text", passages: int = 4000)
     start = F.pmod(order, F.greatest(F.length(text) - PASSAGE, F.lit(1)))
     named = F.lit(f"(?i){NAMED}|AKIA[A-Z0-9]{{16}}")
     hit = F.greatest(F.regexp_instr(text, named) - PASSAGE // 3, F.lit(1))
+    # Each of n parts of the hashes gives its smallest: the driver gets n rows at most, and
+    # tasks pass on no more.
     chosen = [
-        texts.select(order.alias("order"), F.substring(text, at, F.lit(PASSAGE)).alias("passage")).orderBy("order", "passage").limit(n)
+        texts.groupBy(F.pmod(order, F.lit(n)).alias("part"))
+        .agg(F.min_by(F.substring(text, at, F.lit(PASSAGE)), order).alias("passage"))
+        .orderBy("part")
         for texts, at, n in (
             (docs.where(F.length(text) > 0), start + 1, passages),
             (docs.where(F.regexp_like(text, named)), hit, passages // 2),
