@@ -1,11 +1,11 @@
-"""Loading the warehouse: full refreshes, new-member appends, windowed and
-idempotent fact loads, partition replacement and key checks.
+"""Loading the warehouse: new-member appends, windowed and idempotent fact loads,
+partition replacement and key checks.
 
 Tables are Parquet folders, facts partitioned by a date so that windowed
 loads, corrections and queries touch only their days.  Every load is safe to
 rerun: appends skip keys already present, and Spark publishes a job's files only
-when the job succeeds.  Replacements rewrite whole tables or partitions from a
-staged copy; one that is stopped while it copies must run again.
+when the job succeeds.  Tables that are replaced whole or by month are in
+``operators.versions``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesgrid.operators.conform import parse_schema
+from salesgrid.operators.versions import current_folder, replace_table
 from salesgrid.session import work_dir
 from salesgrid.sources.tables import wall_clock
 
@@ -60,25 +61,6 @@ def schema_of(df: DataFrame, columns: Sequence[str]) -> StructType:
     return StructType([df.schema[c] for c in columns])
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """``df`` written in full to the shared work folder and read back.  Rows that
-    fail to compute stop a load here, before it touches its table."""
-    path = work_dir(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def full_refresh(df: DataFrame, path: str) -> DataFrame:
-    """Replace the whole table at ``path`` with ``df`` and read it back.
-
-    The new version is complete in the work folder before the old one goes, so a
-    refresh that fails leaves the table as it was.  Only the copy into place is
-    not atomic: a session that ends during it must refresh again.
-    """
-    staged(df).write.mode("overwrite").parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
-
-
 def key_problems(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values that are NULL in any key column ('null') or occur in more
     than one row ('duplicate'), with their row counts.
@@ -118,76 +100,23 @@ def append_new_members(df: DataFrame, path: str, keys: Sequence[str]) -> DataFra
     """Append rows whose key is not yet in the table; existing rows stay
     untouched.  Running twice equals running once."""
     spark = df.sparkSession
-    existing = read_if_exists(spark, path, schema_of(df, keys))
-    if existing is not None:
-        existing = existing.distinct()
-        new = df.join(existing, null_safe_on(df, existing, keys), "left_anti")
-        new.write.mode("append").parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-    return read_table(spark, path, df.schema)
-
-
-def _partition_literal(value) -> str:
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(value)
-
-
-def _register_table(spark: SparkSession, path: str, schema: StructType, partition_cols: Sequence[str]) -> str:
-    """Name the Parquet folder in the session catalog (as an external table)
-    so that partitions can be overwritten by static specification."""
-    name = f"salesgrid_{uuid.uuid4().hex}"
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = ", ".join(f"`{c}`" for c in partition_cols)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
-    return name
-
-
-def _ordered_for_insert(df: DataFrame, schema: StructType, partition_cols: Sequence[str]) -> DataFrame:
-    data = [f.name for f in schema.fields if f.name not in partition_cols]
-    return df.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in data])
-
-
-def replace_partition(
-    df: DataFrame, path: str, schema: StructType, spec: dict[str, object]
-) -> None:
-    """Replace one partition (``spec`` fixes every partition column) with the
-    rows of ``df``.  With no rows the partition's data files are removed, so a
-    rerun that finds nothing leaves no stale month or day behind (Spark may
-    keep the emptied folder, which readers see as no partition at all)."""
-    spark = df.sparkSession
-    part_cols = list(spec)
-    name = _register_table(spark, path, schema, part_cols)
-    view = f"{name}_rows"
-    try:
-        _ordered_for_insert(df, schema, part_cols).createOrReplaceTempView(view)
-        spec_sql = ", ".join(f"`{k}` = {_partition_literal(v)}" for k, v in spec.items())
-        # A fully specified partition is replaced statically: its folder is
-        # removed first, so an empty result leaves no partition behind.
-        mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec_sql}) SELECT * FROM {view}")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-    finally:
-        spark.catalog.dropTempView(view)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    folder = current_folder(spark, path)
+    existing = read_if_exists(spark, folder, schema_of(df, keys))
+    if existing is None:
+        return replace_table(df, path)
+    existing = existing.distinct()
+    df.join(existing, null_safe_on(df, existing, keys), "left_anti").write.mode("append").parquet(folder)
+    return read_table(spark, folder, df.schema)
 
 
-def drop_partitions(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str, values: Iterable[object]
-) -> None:
-    """Empty the named partitions of a single-column-partitioned table."""
-    values = list(values)
-    if not values:
-        return
-    empty = spark.createDataFrame([], schema)
-    for v in values:
-        replace_partition(empty, path, schema, {partition_col: v})
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, values: Iterable[object]) -> None:
+    """Empty the named partitions of a table with one partition column.  Spark keeps
+    an emptied folder, which readers see as no partition at all."""
+    nothing = spark.createDataFrame([], "part int, rest int")
+    for value in values:
+        # Partitioned, a write without rows leaves no file.
+        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part")
+        writer.parquet(f"{path.rstrip('/')}/{partition_col}={value}")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -382,11 +311,11 @@ def load_changed_days(
     _log_ids(spark, path, ts, first_id, max(last or 0, first_id - 1))
     overwrite_partitions(changed, path, [day_col])
     present = {r[0] for r in changed.select(day_col).distinct().collect()}
-    drop_partitions(spark, path, schema, day_col, [d for d in days if d not in present])
+    empty_partitions(spark, path, day_col, [d for d in days if d not in present])
 
 
 def drop_withdrawn_days(df: DataFrame, path: str, day_col: str, window: Column) -> None:
     """Remove the loaded days of ``window`` that ``df`` has no rows for."""
     loaded = read_table(df.sparkSession, path, df.schema).where(window).select(day_col).distinct()
     gone = [r[0] for r in loaded.join(df.select(day_col).distinct(), day_col, "left_anti").collect()]
-    drop_partitions(df.sparkSession, path, df.schema, day_col, gone)
+    empty_partitions(df.sparkSession, path, day_col, gone)

@@ -72,7 +72,7 @@ def reload_range(
     if new_days:
         L.overwrite_partitions(stamped.select(*schema.fieldNames()), fact_path, ["delivery_date"])
         L.record_load(spark, fact_path, first_id, ts, obs, _window(lo, hi))
-    L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(old_days - new_days))
+    L.empty_partitions(spark, fact_path, "delivery_date", sorted(old_days - new_days))
     return conform(L.read_table(spark, fact_path, stored_fact()), FX.SALES_FACT_COLUMNS)
 
 
@@ -130,7 +130,7 @@ def merge_changes(
     if filled:
         L.overwrite_partitions(staged, fact_path, ["delivery_date"])
         L.record_load(spark, fact_path, first_id, ts, obs, in_days)
-    L.drop_partitions(spark, fact_path, schema, "delivery_date", sorted(days - filled))
+    L.empty_partitions(spark, fact_path, "delivery_date", sorted(days - filled))
     return conform(L.read_table(spark, fact_path, stored_fact()), FX.SALES_FACT_COLUMNS)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesgrid.operators import coverage as C
-from salesgrid.operators import loads as L
 from salesgrid.operators import sales as S
 from salesgrid.operators.conform import conform
+from salesgrid.operators.versions import replace_table
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources
 
@@ -49,7 +49,7 @@ def assigned_shops_build(spark: SparkSession, source_dir: str, target: str | Non
     """Write the assigned-shops table and read it back."""
     src = Sources(spark, source_dir)
     target = target or work_dir(spark, "assigned_shops")
-    table = L.full_refresh(conform(coverage_of(src), ASSIGNED_SHOPS), target)
+    table = replace_table(conform(coverage_of(src), ASSIGNED_SHOPS), target)
     return conform(table, ASSIGNED_SHOPS)
 
 
@@ -88,7 +88,7 @@ def productivity_monthly_build(spark: SparkSession, source_dir: str, target: str
     lines = S.sales_lines(src.sales_dump, src.product_master)
     out = conform(C.productivity_monthly(lines, coverage_of(src), src.visit_log), PRODUCTIVITY)
     target = target or work_dir(spark, "fact_productivity")
-    return conform(L.full_refresh(out, target), PRODUCTIVITY)
+    return conform(replace_table(out, target), PRODUCTIVITY)
 
 
 def coverage_mix(spark: SparkSession, source_dir: str) -> DataFrame:

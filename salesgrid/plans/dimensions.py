@@ -14,6 +14,7 @@ from salesgrid.operators import dimensions as D
 from salesgrid.operators import loads as L
 from salesgrid.operators import sales as S
 from salesgrid.operators.conform import conform
+from salesgrid.operators.versions import replace_table
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources
 
@@ -60,7 +61,7 @@ def _refresh(df: DataFrame, ddl: str, target: str, key: str | None) -> DataFrame
     shaped = conform(df, ddl)
     if key is not None:
         L.require_unique(shaped, [key], target)
-    return conform(L.full_refresh(shaped, target), ddl)
+    return conform(replace_table(shaped, target), ddl)
 
 
 def dim_product_refresh(
@@ -79,7 +80,7 @@ def dim_batch_refresh(spark: SparkSession, source_dir: str, target: str | None =
     src = Sources(spark, source_dir)
     target = target or work_dir(spark, "dim_batch")
     out = conform(D.dim_batch(src.batch_prices, src.product_master), DIM_BATCH)
-    table = L.full_refresh(out, target)
+    table = replace_table(out, target)
     L.key_problems(table, ["batch_key"]).write.mode("overwrite").parquet(f"{target.rstrip('/')}_key_report")
     return conform(table, DIM_BATCH)
 

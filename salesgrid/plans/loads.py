@@ -15,17 +15,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
 from salesgrid.operators.conform import conform, parse_schema
+from salesgrid.operators.versions import replace_partitions
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources, scan_window
 from salesgrid.sources.tables import as_date, wall_clock
 
 
-
 def _in_window(col: str, lo, hi):
     inside = F.col(col).isNotNull()
     if lo is not None:
@@ -128,17 +127,13 @@ def _month_filter(df: DataFrame, month: tuple[int, int] | None) -> DataFrame:
     return df.where((F.col("target_year") == month[0]) & (F.col("target_month") == month[1]))
 
 
-def _replace_months(fact: DataFrame, target: str, schema: StructType, month: tuple[int, int] | None) -> None:
-    """Replace one month's partition, or those of every month; emptied months are removed."""
-    keys = ["target_year", "target_month"]
-    rows = L.staged(fact)
-    if month is not None:
-        L.replace_partition(rows, target, schema, dict(zip(keys, month)))
-        return
-    L.overwrite_partitions(rows, target, keys)
-    loaded = L.read_table(fact.sparkSession, target, schema).select(*keys).distinct()
-    for gone in loaded.join(rows.select(*keys).distinct(), keys, "left_anti").collect():
-        L.replace_partition(rows.limit(0), target, schema, gone.asDict())
+MONTH_KEYS = ("target_year", "target_month")
+
+
+def _load_months(fact: DataFrame, target: str, month: tuple[int, int] | None) -> DataFrame:
+    """Replace one month, or every month, and return what was loaded.  Readers find
+    the old version of a month until the new one is complete."""
+    return _month_filter(replace_partitions(fact, target, MONTH_KEYS, month and [month]), month)
 
 
 def booker_targets_monthly_load(
@@ -152,10 +147,7 @@ def booker_targets_monthly_load(
     month = target_month(as_of)
     rows = FX.booker_targets(_month_filter(src.monthly_targets, month), src.product_master, src.batch_prices)
     fact = conform(FX.booker_target_fact(rows, src.product_master), FX.BOOKER_TARGET_COLUMNS)
-    schema = parse_schema(FX.BOOKER_TARGET_COLUMNS)
-    _replace_months(fact, target, schema, month)
-    loaded = _month_filter(L.read_table(spark, target, schema), month)
-    return conform(loaded, FX.BOOKER_TARGET_COLUMNS)
+    return conform(_load_months(fact, target, month), FX.BOOKER_TARGET_COLUMNS)
 
 
 def primary_targets_monthly_load(
@@ -169,10 +161,7 @@ def primary_targets_monthly_load(
     month = target_month(as_of)
     rows = FX.distributor_targets(_month_filter(src.monthly_targets, month), src.product_master)
     fact = conform(FX.primary_target_fact(rows, src.product_master), FX.PRIMARY_TARGET_COLUMNS)
-    schema = parse_schema(FX.PRIMARY_TARGET_COLUMNS)
-    _replace_months(fact, target, schema, month)
-    loaded = _month_filter(L.read_table(spark, target, schema), month)
-    return conform(loaded, FX.PRIMARY_TARGET_COLUMNS)
+    return conform(_load_months(fact, target, month), FX.PRIMARY_TARGET_COLUMNS)
 
 
 def route_plan_daily_load(

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from salesgrid.operators.versions import read_current
 from salesgrid.plans import nightly
 from salesgrid.plans import loads as L
 
@@ -36,4 +37,4 @@ def test_a_first_run_loads_all_stock_and_every_target_month(spark, small_dir, tm
         # The next night replaces its own month only.
         rows = found.count()
         dict(nightly.refresh_steps(dt.date(2026, 7, 2), dt.date(2026, 6, 1)))[step](spark, small_dir, path)
-        assert spark.read.parquet(path).count() == rows
+        assert read_current(spark, path, found.schema, L.MONTH_KEYS).count() == rows

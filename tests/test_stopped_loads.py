@@ -10,15 +10,6 @@ def _rows(spark, count):
     return spark.range(count).select(F.col("id").alias("key"), F.date_add(F.lit("2026-02-01").cast("date"), F.col("id").cast("int") % 2).alias("day"))
 
 
-def test_failed_refresh_leaves_the_table(spark, tmp_path):
-    path = str(tmp_path / "dim")
-    L.full_refresh(_rows(spark, 5), path)
-    broken = _rows(spark, 9).withColumn("key", F.when(F.col("key") == 7, F.raise_error(F.lit("bad row"))).otherwise(F.col("key")))
-    with pytest.raises(Exception, match="bad row"):
-        L.full_refresh(broken, path)
-    assert spark.read.parquet(path).count() == 5
-
-
 @pytest.mark.parametrize("changed_days", [True, False])
 def test_load_stopped_before_its_log_reuses_no_id(spark, tmp_path, monkeypatch, changed_days):
     path = str(tmp_path / "fact")
