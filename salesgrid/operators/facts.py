@@ -7,7 +7,7 @@ inner join, which also drops unknown products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesgrid.functions import cases, day_key, is_text, kilograms, loose_pieces, month_key_of, norm, surrogate_key, tons
@@ -339,9 +339,13 @@ FAILED_VISIT_COLUMNS = (
 )
 
 
+def is_failed_visit() -> Column:
+    return is_text("outcome", NON_PRODUCTIVE)
+
+
 def failed_visit_rows(visit_log: DataFrame) -> DataFrame:
     """No-sale visits, resent copies collapsed to one row per visit id."""
-    return visit_log.where(is_text("outcome", NON_PRODUCTIVE)).dropDuplicates(["visit_id"])
+    return visit_log.where(is_failed_visit()).dropDuplicates(["visit_id"])
 
 
 def failed_visit_fact(visits: DataFrame) -> DataFrame:

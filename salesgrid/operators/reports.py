@@ -180,6 +180,34 @@ def sales_by_batch_expiry(lines: DataFrame, batch_prices: DataFrame) -> DataFram
     )
 
 
+def wide_sales(
+    lines: DataFrame, distributors: DataFrame, products: DataFrame, outlets: DataFrame, bookers: DataFrame,
+    salesmen: DataFrame, vans: DataFrame, batch_prices: DataFrame,
+) -> DataFrame:
+    """Every sales line with the attributes of its dimension members and the rules for
+    booked, delivered and planned sales as flags.  The dimensions have unique ids, so no
+    line is repeated or lost; without a member its attributes are NULL."""
+    labelled = slice_fact(
+        lines.withColumn("_code", norm("batch_code")),
+        [
+            (distributors, "distribution_id", ["distribution_name", "level1", "level2", "level3"]),
+            (products, "product_id", ["category", "brand", "product_name"]),
+            (outlets, "customer_id", ["customer_name", "channel_name", "sub_channel"]),
+            (bookers, "order_booker_id", ["order_booker_name"]),
+            (salesmen, "salesman_id", ["salesman_name"]),
+            (vans, "van_id", ["vehicle_type"]),
+        ],
+    )
+    return labelled.join(batch_attributes(batch_prices), ["product_id", "_code"], "left").withColumns(
+        {
+            "total_tons": F.col("line_tons"),
+            "is_delivered": F.col("is_settled"),
+            "is_sale": F.coalesce("is_sales", F.lit(False)),
+            "is_planned": ~F.coalesce(is_unplanned_route(), F.lit(True)),
+        }
+    )
+
+
 def rollup_measures(distinct_col: str, alias: str):
     """Settled value and a distinct count over settled Sales lines, applied
     to rows pre-aggregated per distinct value (``_value``, ``_productive``)."""

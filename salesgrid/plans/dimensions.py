@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesgrid.functions import is_text
+from salesgrid.functions.text import DISTRIBUTOR_LEVEL
 from salesgrid.operators import dimensions as D
 from salesgrid.operators import loads as L
 from salesgrid.operators import sales as S
 from salesgrid.operators.conform import conform
+from salesgrid.operators.references import missing_members
 from salesgrid.operators.versions import replace_table
 from salesgrid.session import work_dir
 from salesgrid.sources import Sources
@@ -174,3 +177,36 @@ def warehouse_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return conform(out, "table_name string, key_value string, reason string, row_count bigint")
+
+
+def dimension_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids in the source tables without a member in their dimension.
+
+    Reports that slice by such a dimension leave these rows out, so ``row_count`` says
+    how much each missing member costs.  Members are those that the refresh of each
+    dimension would load today.
+    """
+    src = Sources(spark, source_dir)
+    booked = ~F.coalesce(is_text("target_level", DISTRIBUTOR_LEVEL), F.lit(False))
+    everywhere = {"distribution_id": "distributor", "product_id": "product"}
+    route = {"distribution_id": "distributor", "order_booker_id": "booker"}
+    sold_by = {"customer_id": "outlet", "salesman_id": "salesman", "van_id": "van"}
+    tables = {
+        "sales_dump": everywhere | route | sold_by,
+        "primary_lines": everywhere,
+        "stock_snapshots": everywhere,
+        # Distributor targets name no booker.
+        "monthly_targets": everywhere | {"order_booker_id": ("booker", booked)},
+        "route_plans": route | {"customer_id": "outlet"},
+        "visit_log": route,
+    }
+    members = {
+        "distributor": D.dim_distributor(src.distributors).select("distribution_id"),
+        "product": D.dim_product(src.product_master).select("product_id"),
+        "booker": D.dim_booker(src.field_staff).select("order_booker_id"),
+        "outlet": D.dim_outlet(src.outlets).select("customer_id"),
+        "salesman": D.dim_salesman(src.field_staff).select("salesman_id"),
+        "van": D.dim_van(src.vans).select("van_id"),
+    }
+    out = missing_members({name: (src.table(name), ids) for name, ids in tables.items()}, members)
+    return conform(out, "table_name string, column_name string, missing_id bigint, row_count bigint")

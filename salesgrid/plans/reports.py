@@ -10,8 +10,10 @@ from salesgrid.operators import reports as R
 from salesgrid.operators import sales as S
 from salesgrid.operators import visits as V
 from salesgrid.operators.conform import conform
+from salesgrid.operators.versions import replace_table
 from salesgrid.plans.coverage import coverage_of
 from salesgrid.plans.defaults import period, sales_days
+from salesgrid.session import work_dir
 from salesgrid.sources import Sources
 
 
@@ -198,3 +200,36 @@ def booker_daily_scorecard(
         "distribution_id bigint, order_booker_id bigint, date date, sales double, route double, time_gps double, "
         "mix double, score double, rank int",
     )
+
+
+WIDE_SALES = (
+    "invoice_code string, invoice_date date, delivery_date date, distribution_id bigint, customer_id bigint, "
+    "order_booker_id bigint, salesman_id bigint, van_id bigint, product_id bigint, total_pieces_delivered int, "
+    "total_tons double, net_amount decimal(18,4), is_booked boolean, is_delivered boolean, is_sale boolean, "
+    "is_planned boolean, distribution_name string, level1 string, level2 string, level3 string, category string, "
+    "brand string, product_name string, customer_name string, channel_name string, sub_channel string, "
+    "order_booker_name string, salesman_name string, vehicle_type string, expiry_date date"
+)
+
+
+def sales_report_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write one wide table of all sales lines with their dimensions, for dashboard and
+    pivot users who can't join, and return it.
+
+    Lines are written in order of delivery date and distributor, so a filter on these
+    skips most of the files.
+    """
+    src = Sources(spark, source_dir)
+    wide = R.wide_sales(
+        _lines(src),
+        D.dim_distributor(src.distributors),
+        D.dim_product(src.product_master),
+        D.dim_outlet(src.outlets),
+        D.dim_booker(src.field_staff),
+        D.dim_salesman(src.field_staff),
+        D.dim_van(src.vans),
+        src.batch_prices,
+    )
+    order = ["delivery_date", "distribution_id", "customer_id"]
+    ordered = conform(wide, WIDE_SALES).repartitionByRange(*order).sortWithinPartitions(*order)
+    return replace_table(ordered, target or work_dir(spark, "sales_report"))
