@@ -16,6 +16,7 @@ BOOKED_STATUSES = ("open", "pending", "settled")
 SALES = "sales"
 RETURN = "return"
 UNPLANNED_ROUTE = "unplaned route"  # the source's own spelling
+PRODUCTIVE = "productive"
 NON_PRODUCTIVE = "nonproductive"
 BOOKER_LEVEL = "booker"
 DISTRIBUTOR_LEVEL = "distributor"

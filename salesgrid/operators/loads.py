@@ -257,10 +257,28 @@ def load_new_keys(
     record_load(spark, path, first_id, ts, obs, window)
 
 
+def _line_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    return F.xxhash64(F.lit(seed), *[F.col(c).isNull() for c in columns], *columns)
+
+
+def differing_days(source: DataFrame, loaded: DataFrame, day_col: str) -> list[object]:
+    """Days on which ``loaded`` doesn't hold exactly the rows of ``source``, repeats
+    counted.
+
+    A day's checksums are sums of two hashes of its rows, positive on one side and
+    negative on the other: the order of rows doesn't matter, each repeat does, and equal
+    days come to zero.  Tasks pass on one row for each day, so no line is shuffled.
+    """
+    columns = source.columns
+    rows = source.withColumn("_side", F.lit(1)).unionByName(loaded.select(*columns).withColumn("_side", F.lit(-1)))
+    sums = [F.sum(F.col("_side") * _line_hash(columns, seed).cast("decimal(20,0)")) for seed in (1, 2)]
+    days = rows.groupBy(day_col).agg(F.struct(F.sum("_side"), *sums).alias("apart"))
+    return [r[0] for r in days.where("apart.col1 != 0 or apart.col2 != 0 or apart.col3 != 0").select(day_col).collect()]
+
+
 def _numbered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row with a hash of its columns and its number among equal rows."""
-    line = F.xxhash64(*[F.col(c).isNull() for c in columns], *columns)
-    df = df.withColumn("_line", line)
+    df = df.withColumn("_line", _line_hash(columns))
     return df.withColumn("_repeat", F.row_number().over(Window.partitionBy("_line").orderBy(F.lit(1))))
 
 
@@ -269,8 +287,8 @@ def load_changed_days(
 ) -> None:
     """Make the days of ``window`` hold exactly the rows of ``df``, repeats counted.
 
-    Days that already agree are left alone.  A day with late, amended or
-    withdrawn rows is rewritten; its unchanged rows keep their id and load time.
+    Days whose checksums agree are left alone.  Only those with late, amended or
+    withdrawn rows are compared line by line and rewritten; unchanged rows keep their id and load time.
     So a repeated load gives the table that a fresh load would.  The new version
     of all such days is staged in full, and its ids are logged, before any of them
     is replaced: a load that stops in between hands out no id twice.
@@ -285,21 +303,15 @@ def load_changed_days(
         stamped.hint("rebalance", day_col).write.mode("append").partitionBy(day_col).parquet(path)
         record_load(spark, path, first_id, ts, obs, window)
         return
-    keys = [day_col, "_line", "_repeat"]
-    source = _numbered(df, columns)
-    loaded = _numbered(existing.where(window), columns).select(*keys, "row_id", "loaded_at")
-    differing = (
-        source.select(*keys, F.lit(True).alias("_there"))
-        .join(loaded, keys, "full")
-        .where(F.col("_there").isNull() | F.col("row_id").isNull())
-        .groupBy(day_col)
-        .agg(F.count("_there").alias("_added"))
-    )
-    days = [r[day_col] for r in differing.select(day_col).collect()]  # one for each changed day
+    existing = existing.where(window)
+    days = differing_days(df, existing, day_col)
     if not days:
         return
+    keys, in_days = [day_col, "_line", "_repeat"], F.col(day_col).isin(days)
+    source = _numbered(df.where(in_days), columns)
+    loaded = _numbered(existing.where(in_days), columns).select(*keys, "row_id", "loaded_at")
     first_id = reserve_ids(spark, path, ts)
-    rows = source.where(F.col(day_col).isin(days)).join(loaded, keys, "left")
+    rows = source.join(loaded, keys, "left")
     staged_path = work_dir(spark, "staged_days")
     rows.select(
         *columns,

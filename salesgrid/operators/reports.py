@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from salesgrid.functions import norm, safe_div
 from salesgrid.operators.coverage import z
 from salesgrid.operators.ranking import ranked_running_sum
-from salesgrid.operators.sales import is_productive
-from salesgrid.operators.slicing import drill_across, hierarchy_rollup
+from salesgrid.operators.sales import is_productive, is_unplanned_route
+from salesgrid.operators.slicing import drill_across, hierarchy_rollup, slice_fact
 from salesgrid.sources.tables import as_date
 
 
@@ -125,10 +125,9 @@ def sales_by_dimension_slice(lines: DataFrame, distributors: DataFrame, vans: Da
     joins see one row per pair instead of every line, and a hot or NULL van
     key costs one partial row per task.
     """
-    active = distributors.where(F.col("active_flag") == 1).select("distribution_id")
+    active = distributors.where(F.col("active_flag") == 1)
     pairs = (
-        lines.where(F.col("is_settled"))
-        .join(active, "distribution_id", "left_semi")
+        slice_fact(lines.where(F.col("is_settled")), filters=[(active, "distribution_id")])
         .groupBy("van_id", "customer_id")
         .agg(
             F.sum("net_amount").alias("value"),
@@ -136,9 +135,7 @@ def sales_by_dimension_slice(lines: DataFrame, distributors: DataFrame, vans: Da
             F.count("*").alias("lines"),
         )
     )
-    labelled = pairs.join(vans.select("van_id", "vehicle_type"), "van_id", "left").join(
-        outlets.select("customer_id", "channel"), "customer_id", "left"
-    )
+    labelled = slice_fact(pairs, [(vans, "van_id", ["vehicle_type"]), (outlets, "customer_id", ["channel"])])
     return labelled.groupBy("vehicle_type", "channel").agg(
         F.sum("value").alias("value"), F.sum("pieces").alias("pieces"), F.sum("lines").alias("lines")
     )

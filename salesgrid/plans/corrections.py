@@ -1,13 +1,15 @@
 """Correcting loaded history and maintaining the sales fact's layout.
 
-The source system amends and deletes lines after they are loaded.  Two
+The source system amends and deletes lines after they are loaded.  Three
 corrections are offered:
 
 * a range reload deletes a delivery-date range from the fact and loads it
   afresh, dropping day partitions the source no longer fills;
 * change detection finds source lines that are new or amended against what
   was loaded (deletions are invisible to it), and a merge upserts them on
-  invoice and product, rewriting only the day partitions holding touched keys.
+  invoice and product, rewriting only the day partitions holding touched keys;
+* a repair of the whole history finds every day that differs, deletions included,
+  and reloads exactly these.
 
 Rows that a job both reads and overwrites are staged first with
 ``checkpoint()`` in the session's shared checkpoint folder, which also cuts
@@ -31,6 +33,12 @@ from salesgrid.sources import Sources, scan_window
 from salesgrid.sources.tables import as_date
 
 
+REPAIRED_DAYS = (
+    "delivery_date date, loaded_rows bigint, source_rows bigint, surplus_rows bigint, missing_rows bigint, "
+    "net_amount_change decimal(38,4)"
+)
+
+
 def stored_fact():
     """The sales fact as stored: its columns plus the row id and load time."""
     return parse_schema(FX.SALES_FACT_COLUMNS + ", row_id bigint, loaded_at timestamp_ntz")
@@ -134,6 +142,39 @@ def merge_changes(
     return conform(L.read_table(spark, fact_path, stored_fact()), FX.SALES_FACT_COLUMNS)
 
 
+def repair_history(
+    spark: SparkSession, source_dir: str, fact_path: str, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Bring every day of the sales fact in line with the source and return what was
+    wrong: for each repaired day the rows before and after, those that were too many
+    and too few, and the change in net amount.
+
+    Days are compared by checksum; only the lines of differing days are matched, in all
+    columns and with repeats counted.  A second run finds nothing to repair.
+    """
+    ensure_checkpoint_dir(spark)
+    source = source_fact_rows(spark, source_dir, None, None)
+    loaded = conform(L.read_table(spark, fact_path, stored_fact()), FX.SALES_FACT_COLUMNS)
+    in_days = F.col("delivery_date").isin(L.differing_days(source, loaded, "delivery_date"))
+    source, loaded = source.where(in_days), loaded.where(in_days)
+    sides = source.withColumn("side", F.lit(1)).unionAll(loaded.withColumn("side", F.lit(-1)))
+    lines = sides.groupBy(*source.columns).agg(
+        F.count_if(F.col("side") < 0).alias("loaded"), F.count_if(F.col("side") > 0).alias("source")
+    )
+    missing = F.col("source") - F.col("loaded")
+    report = lines.groupBy("delivery_date").agg(
+        F.sum("loaded").alias("loaded_rows"),
+        F.sum("source").alias("source_rows"),
+        F.sum(F.greatest(-missing, F.lit(0))).alias("surplus_rows"),
+        F.sum(F.greatest(missing, F.lit(0))).alias("missing_rows"),
+        F.coalesce(F.sum(missing * F.col("net_amount")), F.lit(0)).alias("net_amount_change"),
+    )
+    # Written before the repair, after which there is nothing left to find.
+    report = conform(report, REPAIRED_DAYS).checkpoint()
+    L.load_changed_days(source, fact_path, "delivery_date", in_days, loaded_at)
+    return report
+
+
 def rewrite_layout(spark: SparkSession, fact_path: str, target: str, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite the sales fact at ``target`` partitioned by delivery date,
     rows ordered within each file by status, type and distributor so that

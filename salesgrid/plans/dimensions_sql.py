@@ -142,3 +142,30 @@ WAREHOUSE_KEY_AUDIT = " UNION ALL ".join(
         ("sales_dump", ("invoice_code", "product_id")),
     )
 )
+
+# Id columns with the dimension that must hold them: its table, id and members.
+BOOKER = ("field_staff", "staff_id", "role = 'OrderBooker' AND designation_id = 1 AND user_id IS NOT NULL")
+SALESMAN = ("field_staff", "staff_id", "role = 'Salesman' AND user_id IS NOT NULL")
+PRODUCT = ("product_master", "product_id", "principal_id IS NOT NULL")
+DISTRIBUTOR, OUTLET, VAN = (("distributors", "distribution_id", "TRUE"), ("outlets", "customer_id", "TRUE"), ("vans", "van_id", "TRUE"))
+REFERENCES = {
+    "distribution_id": (DISTRIBUTOR, ("sales_dump", "primary_lines", "stock_snapshots", "monthly_targets", "route_plans", "visit_log")),
+    "product_id": (PRODUCT, ("sales_dump", "primary_lines", "stock_snapshots", "monthly_targets")),
+    "order_booker_id": (BOOKER, ("sales_dump", "monthly_targets", "route_plans", "visit_log")),
+    "customer_id": (OUTLET, ("sales_dump", "route_plans")),
+    "salesman_id": (SALESMAN, ("sales_dump",)),
+    "van_id": (VAN, ("sales_dump",)),
+}
+
+
+def _missing(table: str, column: str, dimension: str, key: str, members: str) -> str:
+    targets = table == "monthly_targets" and column == "order_booker_id"
+    rows = "lower(trim(target_level)) IS DISTINCT FROM 'distributor'" if targets else "TRUE"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, COUNT(*) AS row_count FROM {table} t
+WHERE {rows} AND NOT EXISTS (SELECT 1 FROM {dimension} m WHERE m.{key} = t.{column} AND {members}) GROUP BY {column}"""
+
+
+DIMENSION_ORPHAN_AUDIT = " UNION ALL ".join(
+    _missing(table, column, *dimension) for column, (dimension, tables) in REFERENCES.items() for table in tables
+)

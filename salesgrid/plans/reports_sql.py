@@ -245,3 +245,28 @@ c AS (SELECT distribution_id, order_booker_id, date,
 x AS (SELECT *, sales * 0.35 + route * 0.3 + time_gps * 0.2 + mix * 0.15 AS score FROM c)
 SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY distribution_id, date ORDER BY score DESC) AS INTEGER) AS rank FROM x
 """
+
+SALES_REPORT_TABLE = f"""
+WITH {SALES_LINES},
+codes AS (SELECT product_id, lower(trim(batch_code_name)) AS code, MIN(batch_code_id) AS id FROM batch_prices GROUP BY ALL),
+expiry AS (SELECT batch_code_id AS id, arg_min(struct_pack(e := expiry_date), tax_id).e AS expiry_date FROM batch_prices GROUP BY ALL),
+staff AS (SELECT staff_id, staff_name, role = 'Salesman' AS sells FROM field_staff
+          WHERE user_id IS NOT NULL AND (role = 'Salesman' OR (role = 'OrderBooker' AND designation_id = 1)))
+SELECT l.invoice_code, l.invoice_date, l.delivery_date, l.distribution_id, l.customer_id, l.order_booker_id, l.salesman_id,
+  l.van_id, l.product_id, l.total_pieces_delivered, l.line_tons AS total_tons, l.net_amount,
+  coalesce(l.is_booked, false) AS is_booked, coalesce(l.is_settled, false) AS is_delivered, coalesce(l.is_sales, false) AS is_sale,
+  coalesce(lower(trim(l.route_name)) NOT IN ('', 'unplaned route'), false) AS is_planned,
+  d.display_name AS distribution_name, d.level1_name AS level1, d.level2_name AS level2, d.level3_name AS level3,
+  p.category_title AS category, p.brand_title AS brand, p.product_name,
+  o.customer_name, o.channel AS channel_name, o.sub_channel, b.staff_name AS order_booker_name, s.staff_name AS salesman_name,
+  v.vehicle_type, e.expiry_date
+FROM lines l
+LEFT JOIN distributors d ON d.distribution_id = l.distribution_id
+LEFT JOIN product_master p ON p.product_id = l.product_id AND p.principal_id IS NOT NULL
+LEFT JOIN outlets o ON o.customer_id = l.customer_id
+LEFT JOIN staff b ON b.staff_id = l.order_booker_id AND NOT b.sells
+LEFT JOIN staff s ON s.staff_id = l.salesman_id AND s.sells
+LEFT JOIN vans v ON v.van_id = l.van_id
+LEFT JOIN codes c ON c.product_id = l.product_id AND c.code = lower(trim(l.batch_code))
+LEFT JOIN expiry e ON e.id = c.id
+"""

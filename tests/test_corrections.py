@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from salesgrid.operators.loads import differing_days
 from salesgrid.plans import corrections as C
 from salesgrid.plans.loads import load_sales_window
 from tests.rows import PRODUCT_MASTER, SALES_DUMP, product, sale
@@ -97,3 +98,22 @@ def test_empty_first_load_then_real_load(spark, tmp_path):
     _, new = _loaded(spark, tmp_path / "second")
     load_sales_window(spark, new, fact, FEB1, FEB2)
     assert _state(spark.read.parquet(fact)) == [("I1", "Settled"), ("I3", "Settled")]
+
+
+def test_repair_finds_and_reloads_exactly_the_differing_days(spark, tmp_path):
+    fact, new = _loaded(spark, tmp_path)
+    untouched = {r.invoice_code: r.row_id for r in spark.read.parquet(fact).collect()}["I0"]
+    found = {r.delivery_date: tuple(r)[1:] for r in C.repair_history(spark, new, fact).collect()}
+    # On 1 February I1 was amended and I3 is missing; 2 February has no lines any more.
+    assert found == {FEB1: (1, 2, 1, 2, 30), FEB2: (1, 0, 1, 0, -20)}
+    rows = spark.read.parquet(fact)
+    assert _state(rows) == [("I0", "Settled"), ("I1", "Settled"), ("I3", "Settled")]
+    assert {r.invoice_code: r.row_id for r in rows.collect()}["I0"] == untouched
+    assert C.repair_history(spark, new, fact).count() == 0
+
+
+def test_day_checksums_count_repeats_and_ignore_order(spark):
+    # Invented rows: the second day has the same lines in another number.
+    source = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "a"), (2, "b"), (3, None)], "day int, line string")
+    loaded = spark.createDataFrame([(1, "b"), (1, "a"), (2, "a"), (2, "b"), (2, "b"), (3, None), (4, "a")], "day int, line string")
+    assert sorted(differing_days(source, loaded, "day")) == [2, 4]

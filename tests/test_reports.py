@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
+from salesgrid.operators.sales import sales_lines
 from salesgrid.plans import reports as jobs
 from salesgrid.plans import reports_sql as sql
+from salesgrid.sources import Sources
 from tests.compare import assert_same
 
 CASES = [
@@ -21,6 +24,7 @@ CASES = [
     (jobs.salesman_van_delivery, sql.SALESMAN_VAN_DELIVERY),
     (jobs.return_rate_by_outlet, sql.RETURN_RATE_BY_OUTLET),
     (jobs.booker_daily_scorecard, sql.BOOKER_DAILY_SCORECARD),
+    (jobs.sales_report_table, sql.SALES_REPORT_TABLE),
 ]
 
 
@@ -48,3 +52,10 @@ def test_approx_outlet_reach_is_close_to_exact(spark, mid_dir):
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= max(1, 0.05 * n)
+
+
+def test_the_wide_table_keeps_every_line_and_amount(spark, mid_dir):
+    wide = jobs.sales_report_table(spark, mid_dir)
+    src = Sources(spark, mid_dir)
+    total = [F.count(F.lit(1)), F.sum("net_amount")]
+    assert wide.agg(*total).first() == sales_lines(src.sales_dump, src.product_master).agg(*total).first()
