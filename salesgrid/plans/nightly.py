@@ -3,8 +3,8 @@
 Steps run in order: every dimension is rebuilt, every fact loads its window
 (sales, routes and failed visits the days up to yesterday, primary orders by
 creation date, stock from yesterday onward, targets for yesterday's month; a
-first run takes all stock and every target month), then coverage and
-productivity are rebuilt.  Each step is idempotent on its
+first run takes all stock and every target month), then the months of coverage
+and productivity that the window touches are rebuilt.  Each step is idempotent on its
 own, and a run log in the warehouse records finished steps, so a run that
 stopped resumes at the first unfinished step.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from salesgrid.operators import loads as L
 from salesgrid.plans import coverage, dimensions, loads
 from salesgrid.session import work_dir
+from salesgrid.sources import Sources
 from salesgrid.sources.tables import as_date
 
 RUN_LOG = "run_date date, step string, table_path string, row_count bigint, finished_at timestamp_ntz"
@@ -45,8 +47,8 @@ def refresh_steps(as_of: dt.date, lo: dt.date | None) -> list[tuple[str, Callabl
         ("fact_primary_targets", lambda s, d, t: loads.primary_targets_monthly_load(s, d, since, t)),
         ("fact_route_plan", lambda s, d, t: loads.route_plan_daily_load(s, d, lo, hi, t)),
         ("fact_failed_visits", lambda s, d, t: loads.failed_visits_daily_load(s, d, lo, hi, t)),
-        ("assigned_shops", lambda s, d, t: coverage.assigned_shops_build(s, d, t)),
-        ("fact_productivity", lambda s, d, t: coverage.productivity_monthly_build(s, d, t)),
+        ("assigned_shops", lambda s, d, t: coverage.assigned_shops_build(s, d, t, lo, hi)),
+        ("fact_productivity", lambda s, d, t: coverage.productivity_monthly_build(s, d, t, lo, hi)),
     ]
 
 
@@ -82,14 +84,24 @@ def run_refresh(
     return L.read_table(spark, log_path).where(F.col("run_date") == F.lit(as_of_d))
 
 
+def day_after_last(src: Sources) -> dt.date:
+    """The day after the last delivery, order, plan or visit on record; today without any."""
+    recorded = [("sales_dump", "delivery_date"), ("primary_lines", "created_on"), ("route_plans", "created_on"), ("visit_log", "visited_at")]
+    days = [src.table(name).agg(F.max(F.to_date(day)).alias("day")) for name, day in recorded]
+    last = reduce(DataFrame.unionAll, days).agg(F.max("day")).first()[0]
+    return dt.date.today() if last is None else last + dt.timedelta(days=1)
+
+
 def nightly_warehouse_refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse: str | None = None,
-    as_of="2026-07-01",
+    as_of=None,
     lookback_days: int | None = None,
 ) -> DataFrame:
     """Run the nightly refresh; by default a first run that back-fills the
-    whole history into a fresh warehouse folder."""
+    whole history into a fresh warehouse folder.  Without ``as_of`` the run date is
+    the day after the last one that the sources record."""
     warehouse = warehouse or work_dir(spark, "warehouse")
+    as_of = as_of or day_after_last(Sources(spark, source_dir))
     return run_refresh(spark, source_dir, warehouse, as_of, lookback_days)

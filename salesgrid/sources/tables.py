@@ -9,6 +9,7 @@ its filters into the Parquet reader.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,20 +75,31 @@ def scan_window(df: DataFrame, col: str, lo: str | dt.date | None, hi: str | dt.
     The filter is a half-open range on the bare column, so Parquet row-group
     statistics and partition pruning both apply.
     """
-    c: Column = F.col(col)
-    kind = dict(df.dtypes)[col]
-
-    def bound(day: dt.date) -> Column:
-        return wall_clock(day, kind) if kind.startswith("timestamp") else F.lit(day)
-
-    df = df.where(c.isNotNull())
+    df = df.where(F.col(col).isNotNull())
     if lo is not None:
-        df = df.where(c >= bound(as_date(lo)))
+        df = df.where(F.col(col) >= _bound(df, col, as_date(lo)))
     if hi is not None:
-        df = df.where(c < bound(as_date(hi) + dt.timedelta(days=1)))
+        df = df.where(F.col(col) < _bound(df, col, as_date(hi) + dt.timedelta(days=1)))
     return df
 
 
+def _bound(df: DataFrame, col: str, day: dt.date) -> Column:
+    kind = dict(df.dtypes)[col]
+    return wall_clock(day, kind) if kind.startswith("timestamp") else F.lit(day)
+
+
+def scan_months(df: DataFrame, col: str, months: Iterable[int]) -> DataFrame:
+    """Rows dated in one of ``months``, numbers such as 202602; neighbouring months
+    share a range on the bare column, as in ``scan_window``."""
+    inside, starts = F.lit(False), sorted(dt.date(m // 100, m % 100, 1) for m in months)
+    while starts:
+        first = last = starts.pop(0)
+        while (last := (last + dt.timedelta(days=31)).replace(day=1)) in starts:
+            starts.remove(last)
+        inside |= (F.col(col) >= _bound(df, col, first)) & (F.col(col) < _bound(df, col, last))
+    return df.where(inside)
+
+
 class Sources:
     """Lazy handles on the extracts of one source folder."""
 
@@ -95,6 +107,14 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
 
+    def of_months(self, months: Iterable[int]) -> Sources:
+        """The same extracts with only those sales, plans and visits that fall in
+        ``months``, by the day of delivery or visit."""
+        part = Sources(self.spark, self.source_dir)
+        for name, day in (("sales_dump", "delivery_date"), ("route_plans", "visit_date"), ("visit_log", "visited_at")):
+            setattr(part, name, scan_months(self.table(name), day, months))
+        return part
+
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
 
