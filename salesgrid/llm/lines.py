@@ -1,20 +1,20 @@
 """Removing lines that many documents share.
 
 Every line has a key: its text without white space at the ends and with A-Z in
-lower case.  The keys' hashes are counted over all documents.  Those found in
-enough documents go into sharded minimal perfect hash tables, which place each
-hash in a compact array of fingerprints and one of counts, about 13 bytes a
-line in all.  Documents probe these arrays; no line text is shuffled or joined.
-
-As long as the tables are small, every task holds all of them and texts stay
-where they are read.  Beyond that, the hashes of a document's lines go to the
-shards, packed, and its lines to drop come back to it.  A shard with a very common
-line gets many probes, which are spread over several copies of its arrays.
+lower case.  The keys' hashes are counted over all documents and go, each with its
+count, into sharded minimal perfect hash tables: compact arrays of fingerprints and
+of counts, about 13 bytes a line in all.
+
+The hashes of a document's lines go to the shards, packed, and probe these arrays.  The
+counts decide which lines are dropped, and only these come back to the document.  So a
+text moves once, to meet its list, and no line is joined or shuffled as text.  A shard
+with a very common line gets many probes, which are spread over several copies of its
+arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -30,8 +30,6 @@ from salesgrid.sources.tables import read_source
 # Line hashes in one shard, and probes (line uses) that one task answers, about.
 SHARD_LINES = 100_000
 TASK_PROBES = 500_000
-# Shared lines up to which every task holds all tables, 13 MB in all.
-HELD_LINES = 1_000_000
 
 
 class LineIndex:
@@ -132,12 +130,12 @@ def _line_indexes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _found_in_shards(hashed: DataFrame, counted: DataFrame, indexes: DataFrame, shards: int) -> DataFrame:
-    """``row_key`` and ``line`` (hash) of every line that has an entry in the
-    tables.  ``hashed`` has the line hashes of each row, ``counted`` those of all
-    rows with their counts."""
+def _repeated_lines(hashed: DataFrame, counted: DataFrame, shards: int, min_documents: int) -> DataFrame:
+    """``row_key`` and ``line`` (hash) of every line that enough documents have.
+    ``hashed`` has the line hashes of each row, ``counted`` those of all rows with their
+    counts and shards."""
     copies = counted.groupBy("shard").agg((F.floor(F.sum("uses") / TASK_PROBES) + 1).alias("copies"))
-    indexes = materialise(indexes.join(copies, "shard"), "line-index-copies")
+    indexes = materialise(_line_indexes(counted).join(copies, "shard"), "line-indexes")
 
     def by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,7 +167,7 @@ def _found_in_shards(hashed: DataFrame, counted: DataFrame, indexes: DataFrame,
         found = {"row_key": np.zeros(0, np.int64), "line": np.zeros(0, np.int64)}
         if len(asked) and len(arrays):
             line = np.frombuffer(b"".join(asked["lines"]), np.int64)
-            common = LineIndex.stored(arrays.iloc[0]).lookup(line.view(np.uint64)) > 0
+            common = LineIndex.stored(arrays.iloc[0]).lookup(line.view(np.uint64)) >= min_documents
             found = {"row_key": np.frombuffer(b"".join(asked["rows"]), np.int64)[common], "line": line[common]}
         return pd.DataFrame(found)
 
@@ -180,15 +178,6 @@ def _found_in_shards(hashed: DataFrame, counted: DataFrame, indexes: DataFrame,
     )
 
 
-def _cleaned(documents: Iterable[list[bytes]], drops: Iterator[bool]) -> pd.DataFrame:
-    """What is left of each document; ``drops`` has a value for each line of all."""
-    out = []
-    for lines in documents:
-        left = [line for line, drop in zip(lines, drops) if not drop]
-        out.append((b"\n".join(left).decode(), len(lines), len(lines) - len(left)))
-    return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
-
-
 def _line_counts(hashed: DataFrame, copies: DataFrame | None) -> DataFrame:
     """``uses`` of each line, and ``documents`` that have it, a group of copies being one."""
     if copies is None:
@@ -210,7 +199,6 @@ def without_repeated_lines(
     min_documents: int = 10,
     id_col: str = "doc_id",
     text_col: str = "text",
-    held_lines: int = HELD_LINES,
     copies: DataFrame | None = None,
 ) -> DataFrame:
     """Drop the lines of every document whose key is found in at least
@@ -226,49 +214,29 @@ def without_repeated_lines(
     ``copies`` holds the ``document_links`` of the same rows, with bigint ids.  A group
     of near-copies then counts as one document, so a text doesn't lose its lines
     because it was copied often.
-
-    With more than ``held_lines`` shared lines, tasks hold one shard of them
-    instead of all; the result is the same.
     """
     row_key = F.xxhash64(id_col, text_col)
     hashed = _hashed_lines(docs.select(row_key.alias("row_key"), F.col(text_col).cast("binary").alias("body")))
     counted = materialise(_line_counts(hashed, copies), "line-counts")
-    common = counted.where(F.col("documents") >= min_documents)
-    n_common = common.count()
-    shards = n_common // SHARD_LINES + 1
-    shard = F.pmod("line", F.lit(shards)).alias("shard")
-    indexes = materialise(_line_indexes(common.select("*", shard)), "line-indexes")
-    kept_type = "text string, n_lines bigint, n_dropped bigint"
-
-    if n_common <= held_lines:
-        tables = [(row["shard"], LineIndex.stored(row)) for row in indexes.collect()]  # at most held_lines lines
-
-        @F.pandas_udf(kept_type)
-        def clean(texts: pd.Series) -> pd.DataFrame:
-            documents = [(text or b"").split(b"\n") for text in texts]
-            keys = np.array([line_key(line) for lines in documents for line in lines], np.uint64)
-            home, drops = keys.view(np.int64) % shards, np.zeros(len(keys), bool)
-            for number, table in tables:
-                here = np.flatnonzero(home == number)
-                drops[here] = table.lookup(keys[here]) > 0
-            return _cleaned(documents, iter(drops.tolist()))
-
-        body = F.col(text_col).cast("binary")
-        return docs.select(F.struct("*").alias("document"), clean(body).alias("cleaned")).select("document", "cleaned.*")
-
-    found = _found_in_shards(hashed, counted.select("*", shard), indexes, shards)
+    shards = counted.count() // SHARD_LINES + 1
+    found = _repeated_lines(hashed, counted.withColumn("shard", F.pmod("line", F.lit(shards))), shards, min_documents)
     dropped = materialise(found.groupBy("row_key").agg(F.collect_set("line").alias("dropped")), "line-drops")
 
-    @F.pandas_udf(kept_type)
-    def clean_by_list(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
-        documents = [(text or b"").split(b"\n") for text in texts]
-        gone = [set() if drop is None else set(drop.view(np.uint64).tolist()) for drop in drops]
-        return _cleaned(documents, (line_key(line) in g for lines, g in zip(documents, gone) for line in lines))
+    @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
+    def clean(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, drop in zip(texts, drops):
+            lines = (text or b"").split(b"\n")
+            gone = set() if drop is None else set(drop.view(np.uint64).tolist())
+            left = [line for line in lines if line_key(line) not in gone] if gone else lines
+            out.append((b"\n".join(left).decode(), len(lines), len(lines) - len(left)))
+        return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
     return (
         docs.select(row_key.alias("row_key"), F.struct("*").alias("document"))
-        .join(dropped, "row_key", "left")
-        .select("document", clean_by_list(F.col("document")[text_col].cast("binary"), "dropped").alias("cleaned"))
+        # Merged at every size: costs measured on a small table then hold for a large one.
+        .join(dropped.hint("merge"), "row_key", "left")
+        .select("document", clean(F.col("document")[text_col].cast("binary"), "dropped").alias("cleaned"))
         .select("document", "cleaned.*")
     )
 

@@ -14,6 +14,9 @@ block of the result has the target mixture.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from salesgrid.llm.storage import materialise
 from salesgrid.sources.tables import read_source
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROUNDS = 8  # of narrowing the exponent to a 64th, down to 2^-48
 
 
 def token_count(text: str) -> Column:
@@ -29,26 +33,17 @@ def token_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long") + 1
 
 
-def _bisected(shares: Column, accepts, rising: bool) -> Column:
-    """The exponent in [0, 1] at the edge of ``accepts``; ``rising``: larger
-    exponents are accepted, so the smallest of them is wanted."""
-
-    def halve(bounds: Column, _: Column) -> Column:
-        middle = (bounds["lo"] + bounds["hi"]) / 2
-        lower, upper = F.struct(bounds["lo"].alias("lo"), middle.alias("hi")), F.struct(
-            middle.alias("lo"), bounds["hi"].alias("hi")
-        )
-        return F.when(accepts(shares, middle), lower if rising else upper).otherwise(upper if rising else lower)
-
-    start = F.struct(F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(50)), start, halve, lambda b: b["hi"] if rising else b["lo"])
-
-
-def _entropy(shares: Column, exponent: Column) -> Column:
-    powers = F.transform(shares, lambda s: F.pow(s, exponent))
-    total = F.aggregate(powers, F.lit(0.0), lambda a, p: a + p)
-    logs = F.aggregate(shares, F.lit(0.0), lambda a, s: a + F.pow(s, exponent) * exponent * F.log(s))
-    return F.log(total) - logs / total
+def _edge(accepts: Callable[[list[float]], list[bool]], rising: bool) -> float:
+    """The exponent in [0, 1] at the edge of what ``accepts`` allows.  With ``rising``,
+    larger exponents are accepted and the smallest of these is wanted, else the largest
+    of the smaller ones.  One call tries the bounds of 64 parts, as six bisections do."""
+    lo, hi = 0.0, 1.0
+    for _ in range(ROUNDS):
+        points = [lo + (hi - lo) * i / 64 for i in range(65)]
+        allowed = sum(accepts(points[1:-1]))
+        part = 63 - allowed if rising else allowed
+        lo, hi = points[part], points[part + 1]
+    return hi if rising else lo
 
 
 def source_weights(
@@ -58,33 +53,52 @@ def source_weights(
     """Weights and repetitions of each source from its ``tokens``.
 
     Without a budget, the result is as large as it must be for each source to
-    appear in full at least once.  ``target_entropy`` is in nats and takes the
-    place of the repetition limit; one that no exponent reaches gives equal
-    weights.  All sources' totals meet in one row, a number for each source.
+    appear in full at least once.  A budget that would repeat even the natural mixture
+    more often than ``max_repetitions`` is cut to that many repetitions of everything.
+    ``target_entropy`` is in nats and takes the place of the repetition limit; one that
+    no exponent reaches gives equal weights.
+
+    The sums that an exponent needs are aggregated over the sources: the driver gets
+    64 of them at a time, however many sources there are.
     """
-    shares = F.transform("all", lambda t: t / F.aggregate("all", F.lit(0.0), lambda a, x: a + x))
+    total, fewest, most = totals.agg(F.sum("tokens"), F.min("tokens"), F.max("tokens")).first()
+    total = float(total or 1)
+    smallest, largest = (fewest or 1) / total, (most or 1) / total
+    share = F.col("tokens") / F.lit(total)
+
+    def sums(exponents: list[float]) -> list[tuple[float, float]]:
+        """Of the powers of all shares, and of these times their logarithms."""
+        power = F.pow(share, "exponent")
+        rows = (
+            totals.select("tokens", F.explode(F.array(*map(F.lit, exponents))).alias("exponent"))
+            .groupBy("exponent")
+            .agg(F.sum(power).alias("norm"), F.sum(power * F.col("exponent") * F.log(share)).alias("logs"))
+        )
+        found = {r["exponent"]: (r["norm"], r["logs"]) for r in rows.collect()}
+        return [found.get(e, (1.0, 0.0)) for e in exponents]
+
     if target_entropy is not None:
-        exponent = _bisected(F.col("shares"), lambda s, e: _entropy(s, e) >= target_entropy, rising=False)
+        exponent = _edge(lambda es: [log(n) - x / n >= target_entropy for n, x in sums(es)], rising=False)
+    elif budget_tokens is None:
+        exponent = _edge(lambda es: [(largest / smallest) ** (1 - e) <= max_repetitions for e in es], rising=True)
     else:
-        spread = F.log(F.array_max("shares") / F.array_min("shares"))
-        exponent = _bisected(F.col("shares"), lambda s, e: (1 - e) * spread <= F.log(F.lit(float(max_repetitions))), True)
-    mixture = (
-        totals.agg(F.collect_list(F.col("tokens").cast("double")).alias("all"))
-        .select(F.aggregate("all", F.lit(0.0), lambda a, x: a + x).alias("total"), shares.alias("shares"))
-        .withColumn("exponent", exponent)
-        .withColumn(
-            "norm", F.aggregate(F.transform("shares", lambda s: F.pow(s, F.col("exponent"))), F.lit(0.0), lambda a, p: a + p)
-        )
-        .withColumn("least", F.pow(F.array_max("shares"), F.col("exponent") - 1) / F.col("norm"))
-        .select("total", "exponent", "norm", "least")
-    )
-    share = F.col("tokens") / F.col("total")
-    # Whole passes stay whole in spite of rounding.
-    budget = F.lit(float(budget_tokens)) if budget_tokens is not None else F.col("total") / F.col("least")
+        budget_tokens = min(budget_tokens, max_repetitions * total)
+
+        def within(exponents: list[float]) -> list[bool]:
+            # The smallest source is repeated most.
+            return [
+                smallest ** (e - 1) / norm * budget_tokens <= max_repetitions * total
+                for e, (norm, _) in zip(exponents, sums(exponents))
+            ]
+
+        exponent = _edge(within, rising=True)
+    norm = sums([exponent])[0][0]
+    budget = total * norm * largest ** (1 - exponent) if budget_tokens is None else float(budget_tokens)
     return (
-        totals.join(F.broadcast(mixture))  # one row
-        .withColumn("weight", F.pow(share, F.col("exponent")) / F.col("norm"))
-        .withColumn("repetitions", F.round(F.col("weight") * budget / F.col("tokens") , 9))
+        totals.withColumn("exponent", F.lit(exponent))
+        .withColumn("weight", F.pow(share, "exponent") / norm)
+        # Whole passes stay whole in spite of rounding.
+        .withColumn("repetitions", F.round(F.col("weight") * budget / F.col("tokens"), 9))
         .select("origin", "tokens", "exponent", "weight", "repetitions")
     )
 
@@ -115,7 +129,7 @@ def mixed_documents(
     light = materialise(
         docs.select(origin.alias("origin"), row_hash.alias("row"), token_count(text_col).alias("tokens")), "mixing-tokens"
     )
-    totals = light.groupBy("origin").agg(F.sum("tokens").alias("tokens"))
+    totals = materialise(light.groupBy("origin").agg(F.sum("tokens").alias("tokens")), "mixing-totals")
     weights = materialise(source_weights(totals, max_repetitions, target_entropy, budget_tokens), "mixing-weights")
 
     # The last pass of a source ends at the document that reaches its budget.

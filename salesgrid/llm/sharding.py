@@ -2,8 +2,9 @@
 
 Proportional stratified interleaving: the rows of each source are shuffled with
 a seed and ranked; a row's rank divided by the size of its source spreads every
-source evenly over [0, 1).  Sorted by that fraction and cut into equal parts,
-each shard holds every source in its overall proportion.
+source evenly over [0, 1).  Each source starts at an offset of its own, so sources of
+one row are spread too.  Sorted by that fraction and cut into equal parts, each shard
+holds every source in its overall proportion.
 """
 
 from __future__ import annotations
@@ -54,7 +55,9 @@ def stratified_shards(
     per_source = rows.groupBy("source").agg(F.count(F.lit(1)).alias("source_rows"))
     ranked = preceding_sum(rows, n, ["source"], "shuffled", F.lit(1), "rank", ties=["id", "text_crc32"])
     spread = materialise(
-        ranked.join(per_source, "source").withColumn("fraction", (F.col("rank") + 0.5) / F.col("source_rows")),
+        ranked.join(per_source, "source").withColumn(
+            "fraction", (F.col("rank") + unit_hash(F.lit(seed), "source")) / F.col("source_rows")
+        ),
         "shard-fractions",
     )
     placed = preceding_sum(spread, n, [], "fraction", F.lit(1), "position", ties=["source"])

@@ -35,5 +35,5 @@ def test_a_text_with_many_copies_stays_once_and_whole(spark, docs, texts):
 
 def test_sharded_tables_count_copies_once_too(docs):
     copies = document_links(docs)
-    dropped = without_repeated_lines(docs, copies=copies, held_lines=0).select("document.doc_id", "n_dropped").collect()
+    dropped = without_repeated_lines(docs, copies=copies).select("document.doc_id", "n_dropped").collect()
     assert {r.doc_id: r.n_dropped for r in dropped} == {i: int(i >= 30) for i in range(45)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesgrid.llm.lines import without_repeated_lines
-from salesgrid.llm.mixing import mixed_documents
+from salesgrid.llm.mixing import mixed_documents, source_weights
 from salesgrid.llm.near_duplicates import near_duplicates, without_near_duplicates
 from salesgrid.llm.packing import packed_sequences
 from salesgrid.llm.scoring import score_documents
@@ -72,15 +72,14 @@ def test_one_document_of_each_group_stays(docs):
     assert ids == [-1, *range(21), 40, 41, 42, 43, 45]
 
 
-@pytest.mark.parametrize("held_lines", [1_000_000, 0])
-def test_repeated_lines(docs, rows, held_lines):
+def test_repeated_lines(docs, rows):
     keys = [[x.strip(b" \t\n\r\v\f").lower() for x in (t or "").encode().split(b"\n")] for _, t, _ in rows]
     count = Counter(k for line in keys for k in set(line))
     expected = Counter()
     for (i, text, _), line in zip(rows, keys):
         left = [x for x, k in zip((text or "").split("\n"), line) if not k or count[k] < 10]
         expected[i, "\n".join(left), len(line), len(line) - len(left)] += 1
-    found = without_repeated_lines(docs, held_lines=held_lines).select("document.doc_id", "text", "n_lines", "n_dropped")
+    found = without_repeated_lines(docs).select("document.doc_id", "text", "n_lines", "n_dropped")
     assert Counter(map(tuple, found.collect())) == expected
 
 
@@ -97,6 +96,42 @@ def test_shards_share_the_mixture(docs, rows):
     assert max(hot) - min(hot) <= 2
 
 
+def test_sources_of_one_row_are_spread_over_all_shards(spark):
+    # Invented documents: one large source, and many with a single document each.
+    rows = [(i, "t", "large" if i < 200 else f"site{i}") for i in range(1000)]
+    found = stratified_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=10).collect()
+    large = Counter(r.shard for r in found if r.doc_id < 200)
+    assert len(found) == 1000 and len(large) == 10 and max(large.values()) < 60
+
+
+def _weights(tokens, exponent):
+    powers = {s: (t / sum(tokens.values())) ** exponent for s, t in tokens.items()}
+    return {s: p / sum(powers.values()) for s, p in powers.items()}
+
+
+@pytest.mark.parametrize("budget", [500, 3_000, 50_000, 10**9])
+def test_no_source_is_repeated_beyond_the_limit(spark, budget):
+    tokens = {1: 9000, 2: 900, 3: 90, 4: 10}
+    totals = spark.createDataFrame(list(tokens.items()), "origin long, tokens long")
+    found = {r.origin: r for r in source_weights(totals, max_repetitions=3.0, budget_tokens=budget).collect()}
+    assert max(r.repetitions for r in found.values()) <= 3
+    # The flattest mixture within the limit, by trying exponents in plain Python.
+    whole = min(budget, 3 * sum(tokens.values()))
+    fits = [e / 10_000 for e in range(10_001) if max(w * whole / tokens[s] for s, w in _weights(tokens, e / 10_000).items()) <= 3 + 1e-9]
+    expected = _weights(tokens, min(fits))
+    assert all(r.weight == pytest.approx(expected[s], rel=2e-3) for s, r in found.items())
+    assert sum(r.repetitions * tokens[s] for s, r in found.items()) == pytest.approx(whole, rel=1e-6)
+
+
+def test_the_mixture_reaches_an_entropy(spark):
+    tokens = {1: 9000, 2: 900, 3: 90}
+    totals = spark.createDataFrame(list(tokens.items()), "origin long, tokens long")
+    found = source_weights(totals, target_entropy=0.9).collect()
+    assert -sum(r.weight * np.log(r.weight) for r in found) == pytest.approx(0.9, abs=1e-6)
+    expected = _weights(tokens, found[0].exponent)
+    assert all(r.weight == pytest.approx(expected[r.origin], rel=1e-9) for r in found)
+
+
 def test_mixture_repeats_small_sources_within_the_limit(docs, rows):
     found = mixed_documents(docs, max_repetitions=2.0).select("document.*", "repetitions", F.col("position")).collect()
     uses = Counter(r.doc_id for r in found)
@@ -159,7 +194,6 @@ def test_empty_tables(docs):
         near_duplicates(none),
         without_near_duplicates(none),
         without_repeated_lines(none),
-        without_repeated_lines(none, held_lines=-1),
         stratified_shards(none),
         mixed_documents(none),
         packed_sequences(none),
