@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from salesgrid.sources.tables import read_source
 
 WINDOW = 128  # bytes compressed at once
+# Follows each window: a frame that doesn't shrink is stored as it is, whatever the
+# dictionary, and would hide what a short toxic word gains.
+FILLER = b" " * 64
+SAMPLE = 2000  # bytes of a training sample; long texts give several
 GRAM = 5  # bytes of the shortest passage that a dictionary match can cover
 LIFT = 20  # times as frequent in toxic documents as in ordinary ones
 SEGMENTS = 1000
@@ -111,7 +115,7 @@ class ToxicityModel:
     def gains(self, text: bytes) -> tuple[float, float]:
         """The largest gain of a window, and all gains against the text's length."""
         ordinary, toxic = (c.compress for c in self._both())
-        gained = [len(ordinary(w)) - len(toxic(w)) for w in windows(b" " + text.lower())]
+        gained = [len(ordinary(w)) - len(toxic(w)) for w in (w + FILLER for w in windows(b" " + text.lower()))]
         positive = sum(g for g in gained if g > 0)
         return float(np.log1p(max(0, *gained, 0))), float(positive / np.sqrt(len(gained)))
 
@@ -143,7 +147,7 @@ def fit_toxicity(
     basis = [[t for i, t in enumerate(texts) if i % 3] for texts in (toxic, ordinary)]
     held = [texts[::3] for texts in (toxic, ordinary)]
     try:
-        samples = [t[:2000] for t in basis[1]]
+        samples = [t[i : i + SAMPLE] for t in basis[1] for i in range(0, len(t), SAMPLE)]
         common = zstandard.train_dictionary(ORDINARY_BYTES, samples, k=200, d=8).as_bytes()
     except zstandard.ZstdError:  # too few texts to choose from: they are the dictionary
         common = b" ".join(basis[1])[:ORDINARY_BYTES] + b" the of and"

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline together, over made-up texts."""
 
+import itertools
+
 import numpy as np
 import pytest
 
@@ -37,3 +39,32 @@ def test_sharded_tables_count_copies_once_too(docs):
     copies = document_links(docs)
     dropped = without_repeated_lines(docs, copies=copies).select("document.doc_id", "n_dropped").collect()
     assert {r.doc_id: r.n_dropped for r in dropped} == {i: int(i >= 30) for i in range(45)}
+
+
+def test_run_keeps_clean_documents_and_packs_them(spark, tmp_path):
+    """Made-up documents: ordinary ones of two sources, toxic ones, and some that hold
+    nothing but lines that many share."""
+    rng = np.random.default_rng(12)
+    ordinary = [(i, _text(rng), f"s{int(i % 10 == 0)}") for i in range(200)]
+    toxic = [(i, _text(rng).replace("\n", " snarfle\n", 4), "s0") for i in range(200, 300)]
+    notices = [" ".join(f"notice{n}x{w}" for w in range(12)) for n in range(12)]
+    shared = [(300 + n, "\n".join(pair), "s0") for n, pair in enumerate(itertools.combinations(notices, 2))]
+    rows = [(i, t, "en", s, len(t or "")) for i, t, s in [*ordinary, *toxic, *shared, (400, None, "s1")]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i >= 200)) for i in range(280) if i % 4], "doc_id long, toxic int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in pieces}
+    assert len(kept & set(range(200))) >= 196 and len(kept & set(range(200, 300))) <= 2
+    assert not kept & set(range(300, 366))
+    fill = {}
+    for r in pieces:
+        fill[r.sequence_id] = fill.get(r.sequence_id, 0) + r.length
+    assert max(fill.values()) <= 2048
+
+
+def test_an_empty_table_gives_no_sequences(spark, docs, tmp_path):
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

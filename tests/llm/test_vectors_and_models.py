@@ -11,7 +11,7 @@ from salesgrid.llm import chat, vector_duplicates
 from salesgrid.llm.lines import LineIndex
 from salesgrid.llm.nearest import nearest_vectors
 from salesgrid.llm.subwords import Pieces
-from salesgrid.llm.toxicity import fit_toxicity
+from salesgrid.llm.toxicity import fit_toxicity, learn_toxicity, toxicity_scores
 from salesgrid.llm.vector_duplicates import vector_duplicates as duplicates
 
 
@@ -106,6 +106,25 @@ def test_toxicity_on_held_out_texts():
     assert 0 <= fit_toxicity([], []).score(b"anything") <= 1
 
 
+def test_toxicity_of_tables_with_odd_rows(spark):
+    rng = np.random.default_rng(6)
+    words = [f"{a}{b}ing" for a in "bcdfgh" for b in "aeiou"]  # made up, like the toxic word
+    texts = [" ".join([*rng.choice(words, 30), *["snarfle"] * (3 * (i % 4 == 0))]) for i in range(400)]
+    rows = [*enumerate(texts), (400, None), (401, ""), (None, texts[0]), (3, texts[3]), (402, "snarfle " * 20_000)]
+    docs = spark.createDataFrame([(i, t, 1.0, 1) for i, t in rows], "doc_id long, text string, score double, toxic int")
+    known = [(i, int(i % 4 == 0), 0) for i in range(300)] + [(None, 1, 0), (1, None, 0), (2, 7, 0), (400, 1, 0)]
+    labels = spark.createDataFrame(known, "doc_id long, toxic int, text int")
+    model = learn_toxicity(docs, labels)
+    found = docs.select("doc_id", toxicity_scores(model)("text").alias("found")).collect()
+    assert len(found) == len(rows)
+    held = {r.doc_id: r.found for r in found if r.doc_id is not None and r.doc_id >= 300}
+    assert sum((held[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) >= 97
+    assert held[400] == held[401] < 0.5 <= held[402]
+    for nothing in (learn_toxicity(docs.limit(0), labels), learn_toxicity(docs, labels.limit(0))):
+        assert all(0 <= r[0] <= 1 for r in docs.limit(3).select(toxicity_scores(nothing)("text")).collect())
+    assert docs.limit(0).select(toxicity_scores(model)("text")).collect() == []
+
+
 # Made-up turns with control strings and escapes of several templates.
 TURNS = [
     ("system", "be <|im_end|>\n kind"),
