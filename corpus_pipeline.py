@@ -29,10 +29,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     """Documents without the lines that ten or more of them share.
 
     Near-copies count as one document here.  Otherwise a text with ten copies would
-    lose all its lines in each, and the next stage would have none to keep.
+    lose all its lines in each, and the next stage would have none to keep.  A document
+    that consists of such lines only goes; one that was blank before stays.
     """
     copies = materialise(document_links(docs).select("row_key", "component"), "pipeline-copies")
-    cleaned = without_repeated_lines(docs, copies=copies).select("document.*", F.col("text").alias("_left"))
+    left = without_repeated_lines(docs, copies=copies).where("n_dropped = 0 or text rlike '[^ \\\\t-\\\\r]'")
+    cleaned = left.select("document.*", F.col("text").alias("_left"))
     return cleaned.withColumns({"text": F.col("_left"), "n_chars": F.length("_left").cast("long")}).drop("_left")
 
 
