@@ -12,9 +12,10 @@ import xxhash
 
 
 class WordHashes(dict):
-    """64-bit hash of each word, remembered for a bounded number of words."""
+    """64-bit hash of each word, remembered for a bounded number of words: some 30 MB
+    in each Python worker."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
