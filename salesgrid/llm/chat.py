@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,13 +77,27 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
+# The declarative mappings, by the fingerprint of the fields that they read.
+MAPPINGS = {fingerprint(layout.paths): layout for layout in LAYOUTS}
+KNOWN_PATHS = frozenset[str]().union(*(layout.paths for layout in LAYOUTS))
+
+
 def layout_of(schema: StructType) -> Layout:
-    """The first layout whose fields the table has; other fields don't matter."""
+    """The mapping for a table's fields.  Fields that no layout reads don't matter.
+    A table whose remaining fields are no layout's exactly has those of another one
+    mixed in; then their combinations are looked up, and the first layout in the
+    order of ``LAYOUTS`` counts."""
     present = field_paths(schema)
-    for layout in LAYOUTS:
-        if fingerprint(present & layout.paths) == fingerprint(layout.paths):
-            return layout
-    raise ValueError(f"no known conversation layout has its fields among {sorted(present)}")
+    known = sorted(present & KNOWN_PATHS)
+    exact = MAPPINGS.get(fingerprint(known))
+    if exact:
+        return exact
+    sizes = {len(layout.paths) for layout in LAYOUTS}
+    keys = {fingerprint(fields) for size in sizes for fields in combinations(known, size)}
+    found = [layout for key, layout in MAPPINGS.items() if key in keys]
+    if not found:
+        raise ValueError(f"no known conversation layout has its fields among {sorted(present)}")
+    return found[0]
 
 
 def canonical_turns(df: DataFrame, id_col: str = "conv_id") -> DataFrame:

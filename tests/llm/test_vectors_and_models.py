@@ -1,6 +1,7 @@
 """Vector operators against brute force, subword and toxicity models on
 made-up words, and the chat formatter's round trip."""
 
+import hashlib
 import itertools
 from collections import Counter
 
@@ -147,6 +148,20 @@ def test_chat_round_trip(spark):
     assert chat.format_conversations(df.limit(0)).collect() == []
 
 
+def test_chat_digests_match_plain_python(spark):
+    rows = [(n, i, role, text) for n in (1, 2) for i, (role, text) in enumerate(TURNS[n - 1 :])]
+    rows += [(3, 0, None, "asked"), (3, 1, "assistant", ""), (4, 5, "user", "x" * 50_000), (4, 5, "assistant", "tie"), rows[0]]
+    expected = {}
+    for conversation in (1, 2, 3, 4):
+        turns = sorted((turn, role or "", text or "") for c, turn, role, text in rows if c == conversation)
+        said = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (said, learned)]
+        expected[conversation] = (len(turns), digests[0], len(learned), digests[1])
+    found = chat.conversation_digests(spark.createDataFrame(rows[::-1], "conv_id int, turn int, role string, text string"))
+    assert {r[0]: tuple(r)[1:5] for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize(
     ("schema", "row"),
     [
@@ -154,6 +169,7 @@ def test_chat_round_trip(spark):
         ("conversations array<struct<from string, value string, extra int>>", [("human", "q", 1), ("gpt", "a", 2)]),
         ("instruction string, input string, output string", ("q", None, "a")),
         ("prompt string, completion string", ("q", "a")),
+        ("prompt string, completion string, role string, output string", ("q", "a", "x", "y")),
     ],
 )
 def test_layouts_give_the_same_turns(spark, schema, row):
