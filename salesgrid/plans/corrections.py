@@ -27,6 +27,7 @@ from salesgrid.operators import dimensions as D
 from salesgrid.operators import facts as FX
 from salesgrid.operators import loads as L
 from salesgrid.operators.conform import conform, parse_schema
+from salesgrid.operators.layout import write_for_lookups
 from salesgrid.plans.loads import load_sales_window
 from salesgrid.session import ensure_checkpoint_dir, work_dir
 from salesgrid.sources import Sources, scan_window
@@ -176,7 +177,7 @@ def repair_history(
 
 
 def rewrite_layout(spark: SparkSession, fact_path: str, target: str, max_rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite the sales fact at ``target`` partitioned by delivery date,
+    """Rewrite the sales fact to the new folder ``target`` partitioned by delivery date,
     rows ordered within each file by status, type and distributor so that
     Parquet statistics skip row groups for the usual filters.
 
@@ -188,8 +189,7 @@ def rewrite_layout(spark: SparkSession, fact_path: str, target: str, max_rows_pe
     (
         fact.hint("rebalance", "delivery_date")
         .sortWithinPartitions("delivery_date", "status", "type", "distribution_id")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", max_rows_per_file)
+        .write.option("maxRecordsPerFile", max_rows_per_file)
         .partitionBy("delivery_date")
         .parquet(target)
     )
@@ -208,6 +208,31 @@ def sales_fact_layout_rewrite(
     return conform(out, FX.SALES_FACT_COLUMNS)
 
 
+LOOKUP_COLUMNS = ("delivery_date", "customer_id", "order_booker_id", "product_id")
+
+
+def sales_lookup_layout(
+    spark: SparkSession,
+    source_dir: str,
+    fact_path: str | None = None,
+    target: str | None = None,
+    rows_per_file: int = 5_000_000,
+) -> DataFrame:
+    """A copy of the sales fact for questions about one outlet, booker or product over
+    a long time, which the fact by day can only answer by opening every day.
+
+    Its files are ordered so that a filter on any of these columns, or on the delivery
+    date, skips most of them (``operators.layout``).  ``target`` is a new folder.
+    Without a fact path, the fact is first loaded from the source over the whole history.
+    """
+    if fact_path is None:
+        fact_path = work_dir(spark, "fact_secondary_sales")
+        load_sales_window(spark, source_dir, fact_path, None, None)
+    target = target or work_dir(spark, "fact_secondary_sales_lookup")
+    write_for_lookups(L.read_table(spark, fact_path, stored_fact()), target, LOOKUP_COLUMNS, rows_per_file)
+    return conform(L.read_table(spark, target, stored_fact()), FX.SALES_FACT_COLUMNS)
+
+
 OUTLET_MEMBERS = (
     "customer_key bigint, customer_id bigint, distribution_key bigint, customer_name string, status string, "
     "active_status boolean"
