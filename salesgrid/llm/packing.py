@@ -98,8 +98,9 @@ def packed_sequences(
         sequence, offset = pack(group["length"].to_numpy(), capacity, attention)
         return group.assign(sequence_id=group["group"] + groups * sequence, offset=offset).drop(columns="group")
 
+    # Dealt by place in the written table, so that repeated rows spread over all groups.
     return (
-        pieces.withColumn("group", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(groups)))
+        pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
         .repartition(groups, "group")
         .groupBy("group")
         .applyInPandas(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from salesgrid.llm import packing
 from salesgrid.llm.lines import without_repeated_lines
 from salesgrid.llm.mixing import mixed_documents, source_weights
 from salesgrid.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -165,6 +166,14 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, rows):
     assert sum(places.values()) > 0.9 * 256 * len(places)
 
 
+def test_repeated_rows_spread_over_packing_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    same = spark.createDataFrame([(1, "one text")] * 800, "doc_id long, text string")
+    found = packed_sequences(same, capacity=64).collect()
+    groups = Counter(r.sequence_id % 8 for r in found)
+    assert len(found) == 800 and len(groups) == 8 and max(groups.values()) < 200
+
+
 def test_scores(docs, rows):
     found = score_documents(docs, F.col("doc_id") % 3 == 0).collect()
     trained = [t for i, t, _ in rows if i is None or i % 3]
