@@ -26,7 +26,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, statement):
     assert_same(job(spark, odd_dir), odd_dir, statement)
 
 
-@pytest.mark.parametrize("job,statement", CASES[2:], ids=[c[0].__name__ for c in CASES[2:]])
+@pytest.mark.parametrize("job,statement", [CASES[0], CASES[2]], ids=[c[0].__name__ for c in [CASES[0], CASES[2]]])
 def test_extracts_in_folders_of_part_files(spark, small_dir, tmp_path, job, statement):
     for name in ("product_master", "outlets", "sales_dump", "visit_log"):
         table = spark.read.parquet(f"{small_dir}/{name}.parquet")
