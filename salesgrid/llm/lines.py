@@ -101,16 +101,18 @@ def line_key(line: bytes) -> int:
     return xxhash.xxh3_64_intdigest(key) or 1 if key else 0
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
+def _line_hashes(text: bytes | None) -> np.ndarray:
+    """The distinct hashes of a text's lines, those with an empty key left out."""
+    keys = np.unique(np.array([line_key(x) for x in (text or b"").split(b"\n")], np.uint64)).view(np.int64)
+    return keys[keys != 0]
+
+
+def _hashed_lines(bodies: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [
-                np.unique(np.array([line_key(x) for x in (text or b"").split(b"\n")], np.uint64)).view(np.int64)
-                for text in batch["body"]
-            ]
-            yield pd.DataFrame({"row_key": batch["row_key"], "lines": [k[k != 0] for k in keys]})
+            yield pd.DataFrame({"row_key": batch["row_key"], "lines": [_line_hashes(t) for t in batch["body"]]})
 
-    return docs.mapInPandas(hashed, "row_key bigint, lines array<bigint>")
+    return bodies.mapInPandas(hashed, "row_key bigint, lines array<bigint>")
 
 
 def _line_indexes(lines: DataFrame) -> DataFrame:
@@ -130,19 +132,21 @@ def _line_indexes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_lines(hashed: DataFrame, counted: DataFrame, shards: int, min_documents: int) -> DataFrame:
+def _repeated_lines(bodies: DataFrame, counted: DataFrame, shards: int, min_documents: int) -> DataFrame:
     """``row_key`` and ``line`` (hash) of every line that enough documents have.
-    ``hashed`` has the line hashes of each row, ``counted`` those of all rows with their
-    counts and shards."""
+    ``bodies`` has the text of each row, ``counted`` the line hashes of all rows with their
+    counts and shards.  Texts are hashed again here: a step of its own for that would keep
+    a second Python worker for each task."""
     copies = counted.groupBy("shard").agg((F.floor(F.sum("uses") / TASK_PROBES) + 1).alias("copies"))
     indexes = materialise(_line_indexes(counted).join(copies, "shard"), "line-indexes")
 
     def by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes = batch["lines"].map(len).to_numpy()
+            lines = [_line_hashes(t) for t in batch["body"]]
+            sizes = np.array([len(x) for x in lines], np.int64)
             if not sizes.sum():
                 continue
-            line = np.concatenate(batch["lines"].to_numpy()).astype(np.int64)
+            line = np.concatenate(lines)
             row = np.repeat(batch["row_key"].to_numpy(), sizes)
             shard = line % shards
             order = np.argsort(shard, kind="stable")
@@ -156,7 +160,7 @@ def _repeated_lines(hashed: DataFrame, counted: DataFrame, shards: int, min_docu
             )
 
     probes = (
-        hashed.mapInPandas(by_shard, "shard bigint, lines binary, rows binary")
+        bodies.mapInPandas(by_shard, "shard bigint, lines binary, rows binary")
         .join(indexes.select("shard", "copies"), "shard")
         .withColumn("copy", F.pmod(F.xxhash64("lines", "rows"), "copies"))
         .drop("copies")
@@ -216,10 +220,10 @@ def without_repeated_lines(
     because it was copied often.
     """
     row_key = F.xxhash64(id_col, text_col)
-    hashed = _hashed_lines(docs.select(row_key.alias("row_key"), F.col(text_col).cast("binary").alias("body")))
-    counted = materialise(_line_counts(hashed, copies), "line-counts")
+    bodies = docs.select(row_key.alias("row_key"), F.col(text_col).cast("binary").alias("body"))
+    counted = materialise(_line_counts(_hashed_lines(bodies), copies), "line-counts")
     shards = counted.count() // SHARD_LINES + 1
-    found = _repeated_lines(hashed, counted.withColumn("shard", F.pmod("line", F.lit(shards))), shards, min_documents)
+    found = _repeated_lines(bodies, counted.withColumn("shard", F.pmod("line", F.lit(shards))), shards, min_documents)
     dropped = materialise(found.groupBy("row_key").agg(F.collect_set("line").alias("dropped")), "line-drops")
 
     @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
@@ -232,6 +236,8 @@ def without_repeated_lines(
             out.append((b"\n".join(left).decode(), len(lines), len(lines) - len(left)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
+    # Otherwise a later filter on the result would clean every text a second time.
+    clean = clean.asNondeterministic()
     return (
         docs.select(row_key.alias("row_key"), F.struct("*").alias("document"))
         # Merged at every size: costs measured on a small table then hold for a large one.

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from salesgrid.llm import lines
 from salesgrid.llm.lines import without_repeated_lines
 from salesgrid.llm.near_duplicates import document_links
+from salesgrid.llm.storage import materialise
 
 
 def _text(rng):
@@ -41,6 +43,23 @@ def test_sharded_tables_count_copies_once_too(docs):
     assert {r.doc_id: r.n_dropped for r in dropped} == {i: int(i >= 30) for i in range(45)}
 
 
+def test_line_removal_needs_one_python_worker_for_each_task(docs, monkeypatch):
+    plans = []
+
+    def recorded(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialise(df, purpose)
+
+    monkeypatch.setattr(lines, "materialise", recorded)
+    without_repeated_lines(docs)
+    assert max(plan.count("MapInPandas") for plan in plans) == 1
+
+
+def test_a_filter_on_what_is_left_cleans_no_text_twice(spark, docs):
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_run_keeps_clean_documents_and_packs_them(spark, tmp_path):
     """Made-up documents: ordinary ones of two sources, toxic ones, and some that hold
     nothing but lines that many share."""
