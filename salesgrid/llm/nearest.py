op6_nearest_neighbours: rank rows by their pivots with less CPU

Symptom: the search for nearest neighbours took 1384 CPU seconds for each GB of embeddings, most of it in Python.
Evidence: for each query and block, 1.9 ms went into adding up pivot lists entry by entry and 0.5 ms into sorting 32-bit sums. In the JVM, sorting equal vectors together normalised both whole vectors at every comparison.
Fix: a pivot's list now holds one small number for every row, so lists are added as whole arrays and sorted as 16-bit numbers; only rows that reach the k-th score are sorted by score; a hash is compared before the vectors.
Effect: at 0.6 GB of input CPU 285 -> 245 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6424 -> 2279 s, shuffle 2.46 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 215 -> 77 s, peak JVM execution memory of a task 187 -> 153 MB; with hot keys, at 0.6 GB of input CPU 252 -> 208 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,13 +30,14 @@ class PermutationIndex:
     """Inverted lists of one block of vectors."""
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray, prefix: int):
-        self.pivots, self.prefix, self.count = pivots, min(prefix, len(pivots)), len(vectors)
-        order = self.nearest_pivots(vectors)
-        place = np.tile(np.arange(self.prefix, dtype=np.int16), (len(vectors), 1))
-        by_pivot = np.argsort(order, axis=None, kind="stable")
-        bounds = np.searchsorted(order.ravel()[by_pivot], np.arange(len(pivots) + 1))
-        self.rows = [by_pivot[a:b] // self.prefix for a, b in zip(bounds, bounds[1:])]
-        self.places = [place.ravel()[by_pivot[a:b]] for a, b in zip(bounds, bounds[1:])]
+        self.pivots, self.prefix = pivots, min(prefix, len(pivots))
+        # Holds the sum of as many places as a prefix has.  NumPy sorts 16-bit numbers in linear time.
+        kind = np.min_scalar_type(self.prefix**2)
+        # Each place of a prefix, for every row: NumPy compares whole arrays faster than an array and a number.
+        self.steps = np.repeat(np.arange(self.prefix, dtype=kind)[:, None], len(vectors), axis=1)
+        # A list for each pivot: its place in the order of every row, or the prefix's length where it is outside.
+        self.places = np.full((len(pivots), len(vectors)), self.prefix, kind)
+        np.put_along_axis(self.places, self.nearest_pivots(vectors).T, self.steps, axis=0)
 
     def nearest_pivots(self, vectors: np.ndarray) -> np.ndarray:
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -46,12 +47,9 @@ class PermutationIndex:
         """All rows by their footrule distance to an order of pivots.  A pivot
         outside a prefix counts as if it came right after it; each pivot that
         both prefixes hold brings them closer."""
-        shared = np.zeros(self.count, np.int32)
-        for place, pivot in enumerate(order):
-            there = self.places[pivot]
-            # Apart |a - b| instead of (prefix - a) + (prefix - b).
-            shared[self.rows[pivot]] += 2 * (self.prefix - np.maximum(there, place))
-        return np.argsort(-shared, kind="stable")
+        there = self.places[order]
+        # Apart |a - b| instead of (prefix - a) + (prefix - b), so 2 * (prefix - max(a, b)) closer.
+        return np.argsort(np.maximum(there, self.steps, out=there).sum(axis=0, dtype=there.dtype), kind="stable")
 
 
 def best_of(candidates: np.ndarray, batch: int, k: int, score, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +60,24 @@ def best_of(candidates: np.ndarray, batch: int, k: int, score, ids: np.ndarray)
     for start in range(0, len(candidates), batch):
         part = candidates[start : start + batch]
         rows, values = np.concatenate([best, part]), np.concatenate([scores, score(part)])
-        top = np.lexsort((ids[rows], -values))[:k]
+        # Only rows that reach the k-th score are sorted; NaN counts as the lowest one.
+        last = min(k, len(values)) - 1
+        near = np.flatnonzero(~(-values > np.partition(-values, last)[last]))
+        top = near[np.lexsort((ids[rows[near]], -values[near]))[:k]]
         if start and (top < len(best)).all():
             break
         best, scores = rows[top], values[top]
     return best, scores
 
 
+def first_copies(rows: DataFrame, most: int) -> DataFrame:
+    """``id`` and ``vector`` without repeated rows; of equal vectors those with the ``most`` smallest ids."""
+    # Spark normalises the zeros of a whole vector at each comparison, so the sort compares hashes first.
+    copies = Window.partitionBy("hash", "vector").orderBy("id")
+    hashed = rows.distinct().withColumn("hash", F.xxhash64("vector"))
+    return hashed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= most).drop("hash", "copy")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -101,9 +110,7 @@ def nearest_vectors(
         )
 
     # Of equal vectors only the first k + 1 ids can be among a query's k nearest.
-    copies = Window.partitionBy("vector").orderBy("id")
-    rows = prepared(vectors).distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    rows = materialise(rows.drop("copy"), "nearest-rows")
+    rows = materialise(first_copies(prepared(vectors), k + 1), "nearest-rows")
     asked = materialise(prepared(queries).distinct(), "nearest-queries")
     sample = rows.orderBy(F.xxhash64("vector"), "id").limit(pivots).collect()
     by_size: dict[int, list] = {}
@@ -119,7 +126,7 @@ def nearest_vectors(
         )
 
     def search(indexed: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = {"query_id": [], "id": [], "score": []}
         sizes = wanted["vector"].map(len)
         for size in sorted(set(sizes)):
             base = indexed[indexed["vector"].map(len) == size].sort_values("id")
@@ -142,8 +149,9 @@ def nearest_vectors(
 
                 batch = count if index else len(data)
                 best, score = best_of(near[ids[near] != query], batch, k, cosine, ids)
-                found.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": score}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                for name, values in (("query_id", np.full(len(best), query)), ("id", ids[best]), ("score", score)):
+                    found[name].append(values)
+        return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in found.items()})
 
     found = (
         dealt(rows, "block", blocks, "chunk", chunks)

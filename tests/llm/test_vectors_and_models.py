@@ -10,7 +10,7 @@ import pytest
 
 from salesgrid.llm import chat, vector_duplicates
 from salesgrid.llm.lines import LineIndex
-from salesgrid.llm.nearest import nearest_vectors
+from salesgrid.llm.nearest import PermutationIndex, best_of, first_copies, nearest_vectors
 from salesgrid.llm.subwords import Pieces
 from salesgrid.llm.toxicity import fit_toxicity, learn_toxicity, toxicity_scores
 from salesgrid.llm.vector_duplicates import vector_duplicates as duplicates
@@ -70,6 +70,37 @@ def test_nearest_vectors_find_the_true_neighbours(spark, vectors):
     assert nearest_vectors(df.limit(0), df.limit(0)).collect() == []
 
 
+def test_rows_are_ranked_by_the_footrule_of_their_pivots():
+    rng = np.random.default_rng(5)
+    vectors, pivots, prefix = rng.normal(size=(200, 8)), rng.normal(size=(20, 8)), 6
+    vectors[100:] = vectors[:100]  # equal rows keep their order
+    index = PermutationIndex(vectors, pivots, prefix)
+    places = np.full((200, 20), prefix)
+    for row, order in enumerate(index.nearest_pivots(vectors)):
+        places[row, order] = range(prefix)
+    for row in range(0, 200, 20):
+        # Outside both prefixes a pivot adds nothing, outside one as if it came right after it.
+        apart = np.abs(places - places[row]).sum(axis=1)
+        assert index.ranked(index.nearest_pivots(vectors)[row]).tolist() == np.argsort(apart, kind="stable").tolist()
+    assert index.places.itemsize <= 2  # sorted in linear time
+
+
+def test_best_rows_with_equal_and_missing_scores():
+    scores, ids = np.array([0.5, np.nan, 0.9, 0.5, 0.5, np.nan]), np.array([9, 1, 5, 3, 4, 0])
+    for k, expected in ((2, [5, 3]), (3, [5, 3, 4]), (5, [5, 3, 4, 9, 0]), (9, [5, 3, 4, 9, 0, 1])):
+        assert ids[best_of(np.arange(6), 6, k, scores.__getitem__, ids)[0]].tolist() == expected
+
+
+def test_first_copies_of_equal_vectors(spark):
+    rows = [(i, [0.0 if i % 2 else -0.0, 1.0]) for i in (7, 3, 5, 4, 4, 9)] + [(1, [2.0, 2.0]), (1, [2.0, 1.0])]
+    found = first_copies(spark.createDataFrame(rows, "id long, vector array<double>"), 3)
+    assert sorted((r.id, r.vector) for r in found.collect()) == [
+        (1, [2.0, 1.0]), (1, [2.0, 2.0]), (3, [0.0, 1.0]), (4, [0.0, 1.0]), (5, [0.0, 1.0])
+    ]
+    sorts = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if " Sort [" in x]
+    assert sorts and all("Sort [hash#" in x for x in sorts)
+
+
 def test_line_index_finds_members_only():
     rng = np.random.default_rng(1)
     hashes = np.unique(rng.integers(0, 2**64, 5000, np.uint64))
