@@ -116,19 +116,20 @@ def _hashed_lines(bodies: DataFrame) -> DataFrame:
 
 
 def _line_indexes(lines: DataFrame) -> DataFrame:
-    """One row of arrays for each shard."""
+    """One row of arrays for each shard, and the ``copies`` that its probes need."""
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("line")
         index = LineIndex.build(group["line"].to_numpy().view(np.uint64), group["documents"].to_numpy())
         arrays = [index.widths, np.packbits(index.bits), index.fingerprints, index.counts.astype(np.uint32)]
+        copies = group["uses"].sum() // TASK_PROBES + 1
         return pd.DataFrame(
-            [[group["shard"].iloc[0], *[a.tobytes() for a in arrays]]],
-            columns=["shard", "widths", "bits", "fingerprints", "counts"],
+            [[group["shard"].iloc[0], copies, *[a.tobytes() for a in arrays]]],
+            columns=["shard", "copies", "widths", "bits", "fingerprints", "counts"],
         )
 
     return lines.groupBy("shard").applyInPandas(
-        build, "shard bigint, widths binary, bits binary, fingerprints binary, counts binary"
+        build, "shard bigint, copies bigint, widths binary, bits binary, fingerprints binary, counts binary"
     )
 
 
@@ -137,8 +138,7 @@ def _repeated_lines(bodies: DataFrame, counted: DataFrame, shards: int, min_docu
     ``bodies`` has the text of each row, ``counted`` the line hashes of all rows with their
     counts and shards.  Texts are hashed again here: a step of its own for that would keep
     a second Python worker for each task."""
-    copies = counted.groupBy("shard").agg((F.floor(F.sum("uses") / TASK_PROBES) + 1).alias("copies"))
-    indexes = materialise(_line_indexes(counted).join(copies, "shard"), "line-indexes")
+    indexes = materialise(_line_indexes(counted), "line-indexes")
 
     def by_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,7 +161,8 @@ def _repeated_lines(bodies: DataFrame, counted: DataFrame, shards: int, min_docu
 
     probes = (
         bodies.mapInPandas(by_shard, "shard bigint, lines binary, rows binary")
-        .join(indexes.select("shard", "copies"), "shard")
+        # Two numbers for every SHARD_LINES lines, so the far larger probes needn't move for them.
+        .join(F.broadcast(indexes.select("shard", "copies")), "shard")
         .withColumn("copy", F.pmod(F.xxhash64("lines", "rows"), "copies"))
         .drop("copies")
     )

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesgrid.llm import packing
+from salesgrid.llm import lines, packing
 from salesgrid.llm.lines import without_repeated_lines
 from salesgrid.llm.mixing import mixed_documents, source_weights
 from salesgrid.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -73,7 +73,10 @@ def test_one_document_of_each_group_stays(docs):
     assert ids == [-1, *range(21), 40, 41, 42, 43, 45]
 
 
-def test_repeated_lines(docs, rows):
+@pytest.mark.parametrize("shard_lines, task_probes", [(100_000, 500_000), (20, 30)])
+def test_repeated_lines(docs, rows, monkeypatch, shard_lines, task_probes):
+    monkeypatch.setattr(lines, "SHARD_LINES", shard_lines)
+    monkeypatch.setattr(lines, "TASK_PROBES", task_probes)
     keys = [[x.strip(b" \t\n\r\v\f").lower() for x in (t or "").encode().split(b"\n")] for _, t, _ in rows]
     count = Counter(k for line in keys for k in set(line))
     expected = Counter()
@@ -84,6 +87,21 @@ def test_repeated_lines(docs, rows):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_line_hashes_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(lines, "TASK_PROBES", 10)
+    bodies = spark.createDataFrame([(i, f"shared\nline {i}".encode()) for i in range(30)], "row_key long, body binary")
+    counted = lines._line_counts(lines._hashed_lines(bodies), None).withColumn("shard", F.pmod("line", F.lit(3)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = lines._repeated_lines(bodies, counted, 3, 10)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan[: plan.index("MapInPandas")].count("- Exchange ") == 1
+    assert sorted(r.row_key for r in found.collect()) == [*range(30)]
+
+
 def test_shards_share_the_mixture(docs, rows):
     found = stratified_shards(docs, shards=4).collect()
     assert Counter((r.doc_id, r["size"], r.text_crc32) for r in found) == Counter(
