@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions import norm
 from salesgrid.functions.text import SALES
-from salesgrid.operators.reports import pre_aggregate, rollup_measures
-from salesgrid.operators.slicing import hierarchy_rollup
+from salesgrid.operators.reports import distinct_rollup, pre_aggregate
 
 
 def booker_daily_sales(bookers: DataFrame, lines: DataFrame, lo=None, hi=None) -> DataFrame:
@@ -60,7 +59,7 @@ def outlet_channel_rollup(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     levels = ["channel", "sub_channel", "element"]
     per_outlet = pre_aggregate(lines.where(F.col("is_settled")), [], "customer_id")
     named = per_outlet.join(outlets.select("customer_id", *levels), "customer_id", "left")
-    return hierarchy_rollup(named, levels, rollup_measures("customer_id", "productive_outlets"))
+    return distinct_rollup(named, levels, "customer_id", "productive_outlets")
 
 
 def undelivered_order_backlog(sales_dump: DataFrame, product_master: DataFrame) -> DataFrame:

sales_hierarchy_rollup: count outlets without a copy for each level

Symptom: the rollup shuffled 93 MB for 0.07 GB of sales lines.
Evidence: 68 MB of it were the rows of each outlet and product, copied for all four levels so that outlets could be counted anew at each.
Fix: rows are sorted by outlet and path, and an outlet is marked where it first appears at each level. The marks are added up by path, and the rollup only sees these sums. The calendar, territory and outlet channel rollups share this code.
Effect: at 1 GB of input CPU 306 -> 220 s, shuffle 1.01 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 1880 -> 711 s, shuffle 4.51 -> 3.04 GB, spill 2.54 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 59 -> 14 s, peak JVM execution memory of a task 1275 -> 302 MB; with hot keys, at 1 GB of input CPU 218 -> 236 s, shuffle 0.73 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 319 -> 118 MB.

@@ -205,32 +205,47 @@ def wide_sales(
     )
 
 
-def rollup_measures(distinct_col: str, alias: str):
-    """Settled value and a distinct count over settled Sales lines, applied
-    to rows pre-aggregated per distinct value (``_value``, ``_productive``)."""
-    return [
-        F.sum("_value").alias("value"),
-        F.count_distinct(F.when(F.col("_productive"), F.col(distinct_col))).alias(alias),
-    ]
+def rollup_measures(counts: Sequence[str]):
+    """Settled value, and the sum of each of the columns ``counts``."""
+    return [F.sum("_value").alias("value"), *(F.sum(c).alias(c) for c in counts)]
 
 
 def pre_aggregate(settled: DataFrame, keys: Sequence[str], distinct_col: str) -> DataFrame:
     """Settled lines reduced to one row per hierarchy path and distinct value,
-    with their value and whether any of them is a Sales line.  The rollup's
-    expansion (one copy per level) then applies to this much smaller table."""
+    with their value (``_value``) and whether any of them is a Sales line
+    (``_productive``)."""
     return settled.groupBy(*keys, distinct_col).agg(
         F.sum("net_amount").alias("_value"), F.bool_or("is_sales").alias("_productive")
     )
 
 
+def distinct_rollup(rows: DataFrame, levels: Sequence[str], distinct_col: str, alias: str) -> DataFrame:
+    """Settled value and a distinct count over settled Sales lines at each level
+    of a hierarchy, from pre-aggregated ``rows``.
+
+    With the rows of a distinct value sorted by their path, a row is the value's
+    first in a group if its path up to that level differs from the row before.
+    Only first rows count, so the rollup adds up one row per path instead of
+    copying every distinct value for each level.
+    """
+    by_path = Window.partitionBy(distinct_col, "_productive").orderBy(*levels)
+    first = [F.row_number().over(by_path) == 1]
+    for level in levels:
+        first.append(first[-1] | ~F.lag(level).over(by_path).eqNullSafe(F.col(level)))
+    counted = F.col("_productive") & F.col(distinct_col).isNotNull()
+    counts = {f"_count_{depth}": counted & is_first for depth, is_first in enumerate(first)}
+    paths = rows.withColumns(counts).groupBy(*levels)
+    paths = paths.agg(F.sum("_value").alias("_value"), *(F.count_if(c).alias(c) for c in counts))
+    rolled = hierarchy_rollup(paths, levels, rollup_measures([*counts]))
+    return rolled.select(*levels, "value", F.get(F.array(*counts), F.col("level")).alias(alias), "level")
+
+
 def sales_hierarchy_rollup(lines: DataFrame) -> DataFrame:
     """Settled value and productive outlets with subtotals by category,
     brand and product, and a grand total."""
     levels = ["category", "brand", "product_id"]
     settled = lines.where(F.col("is_settled")).withColumnsRenamed({"category_title": "category", "brand_title": "brand"})
-    return hierarchy_rollup(
-        pre_aggregate(settled, levels, "customer_id"), levels, rollup_measures("customer_id", "productive_outlets")
-    )
+    return distinct_rollup(pre_aggregate(settled, levels, "customer_id"), levels, "customer_id", "productive_outlets")
 
 
 def territory_sales_rollup(lines: DataFrame, distributors: DataFrame) -> DataFrame:
@@ -244,8 +259,8 @@ def territory_sales_rollup(lines: DataFrame, distributors: DataFrame) -> DataFra
     )
     per_outlet = pre_aggregate(lines.where(F.col("is_settled")), ["distribution_id"], "customer_id")
     named = per_outlet.join(levels, "distribution_id", "left")
-    return hierarchy_rollup(
-        named, ["level1", "level2", "level3", "distribution_id"], rollup_measures("customer_id", "productive_outlets")
+    return distinct_rollup(
+        named, ["level1", "level2", "level3", "distribution_id"], "customer_id", "productive_outlets"
     )
 
 
@@ -256,9 +271,7 @@ def calendar_sales_rollup(lines: DataFrame) -> DataFrame:
         {"quarter": F.quarter("delivery_date"), "date": F.col("delivery_date")}
     )
     levels = ["year", "quarter", "month", "date"]
-    return hierarchy_rollup(
-        pre_aggregate(settled, levels, "invoice_code"), levels, rollup_measures("invoice_code", "productive_calls")
-    )
+    return distinct_rollup(pre_aggregate(settled, levels, "invoice_code"), levels, "invoice_code", "productive_calls")
 
 
 def total_outlets(outlets: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_small_product_dimension_is_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize(
+    "job", [reports.sales_hierarchy_rollup, reports.calendar_sales_rollup], ids=lambda j: j.__name__
+)
+def test_rollups_do_not_shuffle_distinct_values_for_each_level(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "grouping_id" in line]
+    assert shuffles and not any("customer_id" in line or "invoice_code" in line for line in shuffles)
+
+
 def test_loads_partition_the_fact_by_day(spark, small_dir, tmp_path):
     target = str(tmp_path / "fact")
     loads.secondary_sales_daily_load(spark, small_dir, "2026-01-01", "2026-01-31", target)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesgrid.operators.reports import distinct_rollup, pre_aggregate
 from salesgrid.operators.sales import sales_lines
 from salesgrid.plans import reports as jobs
 from salesgrid.plans import reports_sql as sql
@@ -38,6 +39,30 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, statement):
     assert_same(job(spark, odd_dir), odd_dir, statement)
 
 
+def test_rollup_counts_each_outlet_once_a_level(spark):
+    lines = [  # category, brand, outlet, amount, whether it is a sale
+        ("A", "x", 1, 10, True), ("A", "x", 1, 10, True), ("A", "y", 1, 5, True), ("B", "x", 1, 1, True),
+        ("A", "y", 2, 7, False), ("B", "x", 2, 2, True), ("B", None, 2, 3, True), (None, None, 2, 4, None),
+        (None, None, 3, None, True), ("A", "x", None, 8, True), ("C", "z", None, None, None),
+    ]
+    levels = ["category", "brand"]
+    df = spark.createDataFrame(lines, "category string, brand string, outlet long, net_amount long, is_sales boolean")
+    found = distinct_rollup(pre_aggregate(df, levels, "outlet"), levels, "outlet", "outlets")
+    assert found.columns == [*levels, "value", "outlets", "level"]
+    groups = {}
+    for category, brand, outlet, amount, sale in lines:
+        for key in ((None, None, 0), (category, None, 1), (category, brand, 2)):
+            amounts, outlets = groups.setdefault(key, ([], set()))
+            amounts += [] if amount is None else [amount]
+            outlets |= {outlet} if sale and outlet is not None else set()
+    expected = {key: (sum(amounts) if amounts else None, len(outlets)) for key, (amounts, outlets) in groups.items()}
+    rows = found.collect()
+    assert len(rows) == len(expected)
+    assert {(r.category, r.brand, r.level): (r.value, r.outlets) for r in rows} == expected
+    none = distinct_rollup(pre_aggregate(df.limit(0), levels, "outlet"), levels, "outlet", "outlets")
+    assert none.collect() == []
+
+
 def test_approx_outlet_reach_is_close_to_exact(spark, mid_dir):
     approx = {(r[0], r[1], r[2]): r[3] for r in jobs.approx_outlet_reach(spark, mid_dir).collect()}
     from tests.compare import rows_of_sql
